@@ -230,7 +230,7 @@ def _flag_ctes(bmi_in_units: bool) -> str:
     bmi_test = (
         "JOIN unit_factors u ON u.code = q.code "
         "WHERE abs(q.value) < 1e12 AND u.canonical_code = 'g/m2' "
-        "AND CAST(q.value AS DECIMAL(18,6)) * u.factor > 30000"
+        "AND TRY_CAST(q.value AS DECIMAL(18,6)) * u.factor > 30000"
         if bmi_in_units
         else "WHERE q.value > 30"
     )
