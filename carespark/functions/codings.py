@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carespark.schemas import CODING, data_type
 
 SNOMED = "http://snomed.info/sct"
 LOINC = "http://loinc.org"
 
-CODING_TYPE = data_type(CODING)
-
 
 def coding(system: str | None, code: str | None, display: str | None = None) -> Column:
     """A Coding literal with the standard six fields."""

@@ -61,7 +61,9 @@ def classify(lines: DataFrame, value: str = "value") -> DataFrame:
     return out.withColumns(cols)
 
 
-def meta_columns(doc: Column = F.col("_doc")) -> dict[str, Column]:
+def meta_columns(doc: Column | None = None) -> dict[str, Column]:
+    """``version_id`` and ``last_updated`` read from a parsed line (``_doc``)."""
+    doc = F.col("_doc") if doc is None else doc
     return {
         "version_id": F.try_variant_get(doc, "$.meta.versionId", "string"),
         "last_updated": F.try_variant_get(doc, "$.meta.lastUpdated", "string"),
