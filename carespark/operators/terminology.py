@@ -125,21 +125,60 @@ class Concept:
     label: str
 
 
+# Expansions already computed in this application, keyed by the content of
+# the edges and the targets.  Terminology is reference data that many queries
+# expand the same way; the fingerprint (row count and an order-independent
+# hash of every edge) makes a changed table a different key.
+_EXPANSIONS: dict[tuple, tuple[DataFrame, int]] = {}
+
+
+def edges_fingerprint(edges: DataFrame) -> tuple[int, int]:
+    """(rows, order-independent hash) of the distinct edges."""
+    e = edges_of(edges)
+    h = F.xxhash64("system", "child", "parent")
+    row = e.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
+def _expand(edges: DataFrame, concepts: list[Concept], upward: bool) -> tuple[DataFrame, int]:
+    """Codes at or below (above) each concept, labelled; cached per concept.
+
+    Concepts not yet expanded in this application are searched together in
+    one pass; each concept's codes are then kept for later callers.
+    """
+    spark = edges.sparkSession
+    base = (spark.sparkContext.applicationId, upward, edges_fingerprint(edges))
+    missing = [c for c in concepts if base + (c.system, c.code) not in _EXPANSIONS]
+    if missing:
+        tokens = [Concept(c.system, c.code, f"{c.system}|{c.code}") for c in missing]
+        start = _concept_frame(edges, tokens)
+        reached, n = _reach(_as_start(start), edges, upward=upward)
+        found = cut_lineage(_with_targets(start, reached))
+        for c in tokens:
+            codes = found.where(F.col("label") == F.lit(c.label)).select("system", "code")
+            _EXPANSIONS[base + (c.system, c.code)] = (codes, n + len(tokens))
+    parts = []
+    total = 0
+    for c in concepts:
+        codes, n = _EXPANSIONS[base + (c.system, c.code)]
+        parts.append(codes.withColumn("label", F.lit(c.label)))
+        total += n
+    return _union_all(parts).distinct() if len(parts) > 1 else parts[0], total
+
+
 def at_or_below(edges: DataFrame, concepts: list[Concept]) -> tuple[DataFrame, int]:
     """Codes at or below each target concept: (system, code, label).
 
     Searches downward from the targets only, so the cost follows the size of
     the targeted branches, not of the whole hierarchy.  Each target includes
-    itself even when it has no edges.
+    itself even when it has no edges.  The returned count bounds the rows.
     """
-    return at_or_below_frame(edges, _concept_frame(edges, concepts))
+    return _expand(edges, concepts, upward=False)
 
 
 def at_or_above(edges: DataFrame, concepts: list[Concept]) -> tuple[DataFrame, int]:
     """Codes at or above each target concept: (system, code, label)."""
-    start = _concept_frame(edges, concepts)
-    reached, n = _reach(_as_start(start), edges, upward=True)
-    return _with_targets(start, reached), n + len(concepts)
+    return _expand(edges, concepts, upward=True)
 
 
 def at_or_below_frame(edges: DataFrame, targets: DataFrame) -> tuple[DataFrame, int]:
@@ -147,8 +186,7 @@ def at_or_below_frame(edges: DataFrame, targets: DataFrame) -> tuple[DataFrame,
 
     The returned count is an upper bound of the rows (targets plus found).
     """
-    targets = cut_lineage(targets.select("system", "code", "label"))
-    n_targets = targets.count()
+    targets, n_targets = counted_checkpoint(targets.select("system", "code", "label"))
     reached, n = _reach(_as_start(targets), edges, upward=False)
     return _with_targets(targets, reached), n + n_targets
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carespark.operators.merge import changed_rows, merge_by_id
 from carespark.plans.risk import build_risk_view
 from carespark.schemas import RESOURCE_TABLES, resource_schema
-from carespark.session import fresh_dir, run_id
+from carespark.session import cut_lineage, fresh_dir, run_id
 from carespark.sources import manifests as mf
 from carespark.sources.catalog import ensure_schema, replace_table, table_exists
 from carespark.sources.ndjson import (
@@ -119,6 +119,7 @@ class MergeReport:
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
     batch_ids: dict[str, DataFrame] = field(default_factory=dict)
+    updates: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def merge_batch(
@@ -127,12 +128,13 @@ def merge_batch(
     types: list[str] = MERGED_TYPES,
 ) -> MergeReport:
     """Merge the batch's surviving lines into each type's current rows."""
-    best = survivors(accepted(lines))
+    best = cut_lineage(survivors(accepted(lines)))
     report = MergeReport()
     for rtype in types:
         upd = decode(best.where(F.col("resource_type") == F.lit(rtype)), rtype)
         report.tables[rtype] = merge_by_id(current.get(rtype), upd)
         report.batch_ids[rtype] = upd.select("id")
+        report.updates[rtype] = upd
     return report
 
 
@@ -181,10 +183,8 @@ def merge_by_catalog(
     report = merge_batch(lines, current, types)
     for rtype in types:
         name = f"{schema}.{RESOURCE_TABLES[rtype]}"
-        exists = table_exists(spark, name)
-        if exists:
-            upd = decode(survivors(accepted(lines)).where(F.col("resource_type") == F.lit(rtype)), rtype)
-            if changed_rows(current[rtype], upd).limit(1).count() == 0:
+        if table_exists(spark, name):
+            if changed_rows(current[rtype], report.updates[rtype]).limit(1).count() == 0:
                 continue
         report_table = report.tables[rtype]
         if report_table is None:
