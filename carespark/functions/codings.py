@@ -41,3 +41,15 @@ def loinc(code: str) -> Column:
 def first_coding(concept: Column) -> Column:
     """The first Coding of a CodeableConcept, NULL when it has none."""
     return F.get(concept.getField("coding"), 0)
+
+
+def coding_keys(concept: str) -> Column:
+    """(system, code) of each coding of a CodeableConcept column.
+
+    Built from the two leaf arrays so that the Parquet scan reads only
+    ``coding.system`` and ``coding.code``; NULL when the concept or its
+    coding list is NULL.
+    """
+    return F.arrays_zip(
+        F.col(f"{concept}.coding.system"), F.col(f"{concept}.coding.code")
+    ).cast("array<struct<system:string,code:string>>")

@@ -268,9 +268,11 @@ def matching_codings(
     A resource with several matching codings yields several rows; callers
     aggregate.  NULL or empty coding arrays yield no rows.
     """
-    exploded = df.select(*keep, F.explode(codings).alias("_c")).select(
+    # explode_outer keeps Spark from inferring a not-null filter on the whole
+    # coding array, which would stop the scan from reading only the fields used.
+    exploded = df.select(*keep, F.explode_outer(codings).alias("_c")).select(
         *keep, F.col("_c.system").alias("_sys"), F.col("_c.code").alias("_code")
-    )
+    ).where(F.col("_sys").isNotNull() & F.col("_code").isNotNull())
     m = small_side(
         matches.select(F.col("system").alias("_msys"), F.col("code").alias("_mcode"), "label"), match_rows
     )

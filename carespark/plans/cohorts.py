@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespark.functions.codings import coding_keys
+
 from carespark.functions.codings import SNOMED
 from carespark.functions.references import patient_key
 from carespark.operators.reverse import known_patient_rows
@@ -29,7 +31,7 @@ from carespark.operators.terminology import (
     value_set,
 )
 from carespark.plans.risk import COVID_VACCINES, HEART_DISEASE, KIDNEY_DISEASE
-from carespark.sources.tables import read_table
+from carespark.sources.tables import read_conditions, read_immunizations, read_table
 
 # Root of the hierarchy whose direct children are the top-level branches.
 HIERARCHY_ROOT = "100000001"
@@ -42,7 +44,7 @@ def conditions_below(conditions: DataFrame, edges: DataFrame, concept: Concept)
     targets, n = at_or_below(edges, [concept])
     rows = conditions.select(
         "id", F.col("subject.reference").alias("reference"), F.col("code.text").alias("text"),
-        F.col("code.coding").alias("coding"),
+        coding_keys("code").alias("coding"),
     )
     return matching_codings(rows, F.col("coding"), targets, ["id", "reference", "text"], n).drop(
         "label"
@@ -52,22 +54,22 @@ def conditions_below(conditions: DataFrame, edges: DataFrame, concept: Concept)
 def heart_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions coded as heart disease or any of its descendants."""
     return conditions_below(
-        read_table(spark, data_dir, "conditions"), read_table(spark, data_dir, "concept_edges"), HEART_DISEASE
+        read_conditions(spark, data_dir), read_table(spark, data_dir, "concept_edges"), HEART_DISEASE
     )
 
 
 def kidney_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions coded as chronic kidney disease or any of its descendants."""
     return conditions_below(
-        read_table(spark, data_dir, "conditions"), read_table(spark, data_dir, "concept_edges"), KIDNEY_DISEASE
+        read_conditions(spark, data_dir), read_table(spark, data_dir, "concept_edges"), KIDNEY_DISEASE
     )
 
 
 def covid_immunizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Immunizations with a vaccine coding in the COVID-19 vaccine value set."""
-    imm = read_table(spark, data_dir, "immunizations").select(
+    imm = read_immunizations(spark, data_dir).select(
         "id", F.col("patient.reference").alias("reference"), F.col("vaccineCode.text").alias("text"),
-        F.col("vaccineCode.coding").alias("coding"),
+        coding_keys("vaccineCode").alias("coding"),
     )
     members = value_set(read_table(spark, data_dir, "valueset_members"), COVID_VACCINES)
     return matching_codings(imm, F.col("coding"), members, ["id", "reference", "text"]).drop(
@@ -77,10 +79,10 @@ def covid_immunizations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def immunization_member_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every immunization with a flag for COVID-19 value-set membership."""
-    imm = read_table(spark, data_dir, "immunizations")
+    imm = read_immunizations(spark, data_dir)
     members = value_set(read_table(spark, data_dir, "valueset_members"), COVID_VACCINES)
     hits = matching_codings(
-        imm.select("id", F.col("vaccineCode.coding").alias("coding")), F.col("coding"), members, ["id"]
+        imm.select("id", coding_keys("vaccineCode").alias("coding")), F.col("coding"), members, ["id"]
     ).select("id", F.lit(True).alias("is_covid"))
     every = imm.select("id", F.lit(False).alias("is_covid"))
     return every.unionByName(hits).groupBy("id").agg(F.bool_or("is_covid").alias("is_covid"))
@@ -107,7 +109,7 @@ def conditions_subsuming(spark: SparkSession, data_dir: str, concept: Concept =
     """Conditions coded at or above ``concept``; code is the smallest matching code."""
     edges = read_table(spark, data_dir, "concept_edges")
     targets, n = at_or_above(edges, [concept])
-    cond = read_table(spark, data_dir, "conditions").select("id", F.col("code.coding").alias("coding"))
+    cond = read_conditions(spark, data_dir).select("id", coding_keys("code").alias("coding"))
     exploded = cond.select("id", F.explode("coding").alias("c")).select(
         "id", F.col("c.system").alias("system"), F.col("c.code").alias("code")
     )
@@ -128,8 +130,8 @@ def unknown_condition_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     known = concepts_of(read_table(spark, data_dir, "concept_edges")).where(F.col("system") == SNOMED)
     codes = (
-        read_table(spark, data_dir, "conditions")
-        .select("id", F.explode("code.coding").alias("c"))
+        read_conditions(spark, data_dir)
+        .select("id", F.explode(coding_keys("code")).alias("c"))
         .where((F.col("c.system") == SNOMED) & F.col("c.code").isNotNull())
         .select("id", F.col("c.code").alias("code"))
         .distinct()
@@ -152,8 +154,8 @@ def condition_prevalence_by_branch(spark: SparkSession, data_dir: str) -> DataFr
     )
     members, n = at_or_below_frame(edges, branches)
     patients = read_table(spark, data_dir, "patients")
-    cond = read_table(spark, data_dir, "conditions").select(
-        patient_key(F.col("subject.reference")).alias("patient_id"), F.col("code.coding").alias("coding")
+    cond = read_conditions(spark, data_dir).select(
+        patient_key(F.col("subject.reference")).alias("patient_id"), coding_keys("code").alias("coding")
     )
     hits = matching_codings(cond, F.col("coding"), members, ["patient_id"], n)
     hits = known_patient_rows(hits, patients).select("label", "patient_id").distinct()

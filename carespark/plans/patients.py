@@ -10,7 +10,7 @@ from carespark.functions.references import patient_key
 from carespark.operators.reverse import known_patient_rows
 from carespark.plans.risk import area_code
 from carespark.schemas import RESOURCE_TABLES
-from carespark.sources.tables import read_table
+from carespark.sources.tables import read_conditions, read_observations, read_table
 
 # Child tables, their resource type and the column holding the patient link.
 PATIENT_LINKS = [
@@ -69,7 +69,7 @@ def patient_condition_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     patient's list is bounded by the code vocabulary, not by its row count.
     """
     patients = read_table(spark, data_dir, "patients").select("id")
-    cond = read_table(spark, data_dir, "conditions").select(
+    cond = read_conditions(spark, data_dir).select(
         patient_key(F.col("subject.reference")).alias("patient_id"), F.col("code.coding.code").alias("codes")
     ).where(F.col("patient_id").isNotNull())
     counts = cond.groupBy("patient_id").agg(F.count(F.lit(1)).alias("conditions"))
@@ -124,7 +124,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations per known patient id: (patient_id, observations)."""
     per = (
-        read_table(spark, data_dir, "observations")
+        read_observations(spark, data_dir)
         .select(patient_key(F.col("subject.reference")).alias("patient_id"))
         .where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
@@ -146,7 +146,7 @@ def approx_patients_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("area_code").isNotNull())
     )
     observed = (
-        read_table(spark, data_dir, "observations")
+        read_observations(spark, data_dir)
         .select(patient_key(F.col("subject.reference")).alias("patient_id"))
         .where(F.col("patient_id").isNotNull())
         .distinct()

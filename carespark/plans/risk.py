@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespark.functions.codings import coding_keys
+
 from carespark.functions.codings import LOINC, SNOMED
 from carespark.functions.collections import first_present, item_at
 from carespark.functions.references import patient_key
 from carespark.operators.quantities import canonicalize, in_range
 from carespark.operators.reverse import attach_flags, flags_by_patient
 from carespark.operators.terminology import Concept, at_or_below, matching_codings, value_set
-from carespark.sources.tables import read_table
+from carespark.sources.tables import read_conditions, read_immunizations, read_observations, read_table
 
 HEART_DISEASE = Concept(SNOMED, "56265001", "HD")
 KIDNEY_DISEASE = Concept(SNOMED, "709044004", "CKD")
@@ -56,7 +58,7 @@ def risk_flags(
     targets, n_targets = at_or_below(concept_edges, [HEART_DISEASE, KIDNEY_DISEASE, BODY_MASS_INDEX])
     false = F.lit(False)
 
-    cond = conditions.select(patient_key(F.col("subject.reference")).alias("patient_id"), F.col("code.coding").alias("coding"))
+    cond = conditions.select(patient_key(F.col("subject.reference")).alias("patient_id"), coding_keys("code").alias("coding"))
     cond_hits = matching_codings(
         cond, F.col("coding"), targets.where(F.col("label").isin("HD", "CKD")), ["patient_id"], n_targets
     ).select(
@@ -69,8 +71,8 @@ def risk_flags(
 
     obs = observations.select(
         patient_key(F.col("subject.reference")).alias("patient_id"),
-        F.col("code.coding").alias("coding"),
-        F.col("valueQuantity").alias("q"),
+        coding_keys("code").alias("coding"),
+        F.struct(F.col("valueQuantity.value").alias("value"), F.col("valueQuantity.code").alias("code")).alias("q"),
     )
     value = F.col("q.value")
     if compare_units:
@@ -88,7 +90,7 @@ def risk_flags(
     )
 
     imm = immunizations.select(
-        patient_key(F.col("patient.reference")).alias("patient_id"), F.col("vaccineCode.coding").alias("coding")
+        patient_key(F.col("patient.reference")).alias("patient_id"), coding_keys("vaccineCode").alias("coding")
     )
     imm_hits = matching_codings(imm, F.col("coding"), value_set(valueset_members, COVID_VACCINES, "VAX"), ["patient_id"]).select(
         "patient_id", false.alias("hasHD"), false.alias("hasCKD"), false.alias("hasBMIOver30"),
@@ -135,8 +137,12 @@ def build_risk_view_raw(
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    names = ["patients", "conditions", "observations", "immunizations", "concept_edges", "valueset_members", "unit_factors"]
-    return {n: read_table(spark, data_dir, n) for n in names}
+    names = ["patients", "concept_edges", "valueset_members", "unit_factors"]
+    tables = {n: read_table(spark, data_dir, n) for n in names}
+    tables["conditions"] = read_conditions(spark, data_dir)
+    tables["observations"] = read_observations(spark, data_dir)
+    tables["immunizations"] = read_immunizations(spark, data_dir)
+    return tables
 
 
 def covid_view(spark: SparkSession, data_dir: str) -> DataFrame:

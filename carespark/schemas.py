@@ -96,3 +96,15 @@ def resource_schema(resource_type: str) -> StructType:
 def data_type(ddl: str) -> DataType:
     """Parse a nested type such as ``struct<...>`` (fromDDL wants fields)."""
     return StructType.fromDDL(f"x {ddl}")["x"].dataType
+
+
+# Narrow read schemas: the fields the analyses use.  Reading a Parquet table
+# with one of these reads only those nested leaves (e.g. the system and code
+# of each coding), whatever the shape of the expressions above the scan.
+CODING_KEYS = "struct<coding:array<struct<system:string,code:string>>,text:string>"
+CONDITION_READ = f"id string, subject {REFERENCE}, code {CODING_KEYS}"
+OBSERVATION_READ = (
+    f"id string, subject {REFERENCE}, code {CODING_KEYS}, "
+    "valueQuantity struct<value:decimal(32,6),unit:string,code:string>, effectiveDateTime string"
+)
+IMMUNIZATION_READ = f"id string, patient {REFERENCE}, vaccineCode {CODING_KEYS}"

@@ -9,16 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark.schemas import RESOURCE_TABLES
+from carespark.schemas import CONDITION_READ, IMMUNIZATION_READ, OBSERVATION_READ, RESOURCE_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily scan one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Lazily scan one table of a data folder.
+
+    ``schema`` (DDL) narrows the read to the named, possibly nested, fields.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def read_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions with only id, subject and the (system, code) of codings."""
+    return read_table(spark, data_dir, "conditions", CONDITION_READ)
+
+
+def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations with id, subject, coding keys, quantity and effective time."""
+    return read_table(spark, data_dir, "observations", OBSERVATION_READ)
+
+
+def read_immunizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immunizations with id, patient and the (system, code) of vaccine codings."""
+    return read_table(spark, data_dir, "immunizations", IMMUNIZATION_READ)
 
 
 def resource_table(spark: SparkSession, data_dir: str, resource_type: str) -> DataFrame:
