@@ -36,6 +36,11 @@ def attach_flags(parents: DataFrame, flags: DataFrame, flag_names: list[str], ke
 
 
 def known_patient_rows(children: DataFrame, patients: DataFrame, key: str = "patient_id") -> DataFrame:
-    """Child rows whose patient key names a patients id (semi-join)."""
+    """Rows whose patient key names a patients id (semi-join).
+
+    Callers aggregate per patient first, so each side carries at most one
+    row per patient and a patient with a large share of the child rows does
+    not gather them in one task.
+    """
     ids = patients.select(F.col("id").alias("_pid"))
     return children.join(ids, children[key] == ids._pid, "left_semi")

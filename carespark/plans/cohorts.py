@@ -98,11 +98,10 @@ def heart_disease_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with a heart-disease condition, and how many such conditions."""
     patients = read_table(spark, data_dir, "patients")
     hd = heart_conditions(spark, data_dir).withColumn("patient_id", patient_key(F.col("reference")))
-    return (
-        known_patient_rows(hd, patients)
-        .groupBy("patient_id")
-        .agg(F.count(F.lit(1)).alias("conditions"))
+    per_patient = hd.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("conditions")
     )
+    return known_patient_rows(per_patient, patients)
 
 
 def conditions_subsuming(spark: SparkSession, data_dir: str, concept: Concept = SUBSUMING_CONCEPT) -> DataFrame:
@@ -158,7 +157,8 @@ def condition_prevalence_by_branch(spark: SparkSession, data_dir: str) -> DataFr
         patient_key(F.col("subject.reference")).alias("patient_id"), coding_keys("code").alias("coding")
     )
     hits = matching_codings(cond, F.col("coding"), members, ["patient_id"], n)
-    hits = known_patient_rows(hits, patients).select("label", "patient_id").distinct()
+    hits = hits.where(F.col("patient_id").isNotNull()).select("label", "patient_id").distinct()
+    hits = known_patient_rows(hits, patients)
     counts = hits.groupBy("label").agg(F.count(F.lit(1)).alias("patients"))
     return (
         small_side(branches.select(F.col("label").alias("branch_code")))
