@@ -25,3 +25,12 @@ def versioned_id(resource_type: Column | str, resource_id: Column) -> Column:
     """The ``Type/id`` key that references of children are compared with."""
     rtype = F.lit(resource_type) if isinstance(resource_type, str) else resource_type
     return F.concat(rtype, F.lit("/"), resource_id)
+
+
+def register_patient_key(spark, name: str = "patient_key") -> None:
+    """SQL function ``patient_key(reference)``: the patient id a reference names."""
+    pattern = PATIENT_REFERENCE_PATTERN.replace("\\", "\\\\")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(reference STRING) RETURNS STRING "
+        f"RETURN nullif(regexp_extract(trim(reference), '{pattern}', 1), '')"
+    )

@@ -64,31 +64,47 @@ def _sql_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
-def register_code_set_function(spark: SparkSession, name: str, tokens: list[str]) -> None:
-    """Create SQL function ``name(codings ARRAY<Coding>) -> BOOLEAN`` for a code set."""
+# Coding arrays read with only their keys (see schemas.CODING_KEYS).
+CODING_KEYS_ARRAY_SQL_TYPE = "ARRAY<STRUCT<system:STRING,code:STRING>>"
+
+
+def register_code_set_function(
+    spark: SparkSession, name: str, tokens: list[str], coding_type: str = CODING_ARRAY_SQL_TYPE
+) -> None:
+    """Create SQL function ``name(codings) -> BOOLEAN`` testing a code set.
+
+    ``coding_type`` is the SQL type of the argument: full Codings by default,
+    or ``CODING_KEYS_ARRAY_SQL_TYPE`` for codings read with keys only.
+    """
     values = ", ".join(_sql_literal(t) for t in tokens) or "NULL"
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(codings {CODING_ARRAY_SQL_TYPE}) RETURNS BOOLEAN "
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(codings {coding_type}) RETURNS BOOLEAN "
         f"RETURN coalesce(exists(codings, c -> concat(c.system, '|', c.code) IN ({values})), false)"
     )
 
 
-def register_subsumed_by(spark: SparkSession, name: str, edges: DataFrame, concept: Concept) -> None:
+def register_subsumed_by(
+    spark: SparkSession, name: str, edges: DataFrame, concept: Concept, coding_type: str = CODING_ARRAY_SQL_TYPE
+) -> None:
     """SQL function: some coding is at or below ``concept``."""
     codes, n = at_or_below(edges, [concept])
-    register_code_set_function(spark, name, _tokens(codes, n))
+    register_code_set_function(spark, name, _tokens(codes, n), coding_type)
 
 
-def register_subsumes(spark: SparkSession, name: str, edges: DataFrame, concept: Concept) -> None:
+def register_subsumes(
+    spark: SparkSession, name: str, edges: DataFrame, concept: Concept, coding_type: str = CODING_ARRAY_SQL_TYPE
+) -> None:
     """SQL function: some coding is at or above ``concept``."""
     codes, n = at_or_above(edges, [concept])
-    register_code_set_function(spark, name, _tokens(codes, n))
+    register_code_set_function(spark, name, _tokens(codes, n), coding_type)
 
 
-def register_member_of(spark: SparkSession, name: str, members: DataFrame, url: str) -> None:
+def register_member_of(
+    spark: SparkSession, name: str, members: DataFrame, url: str, coding_type: str = CODING_ARRAY_SQL_TYPE
+) -> None:
     """SQL function: some coding belongs to value set ``url``."""
     codes = value_set(members, url)
     n = codes.count()
     if n == 0:
         raise ValueError(f"unknown value set: {url}")
-    register_code_set_function(spark, name, _tokens(codes, n))
+    register_code_set_function(spark, name, _tokens(codes, n), coding_type)

@@ -150,11 +150,51 @@ def covid_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_risk_view(**_inputs(spark, data_dir))
 
 
+# The SQL twin in Spark SQL: left joins from every patient to the distinct
+# patient keys of matching children; a match becomes a flag.  Each subquery
+# is aggregated to one row per patient before it is joined.
+RISK_VIEW_SPARK_SQL = """
+SELECT p.id, p.gender, p.birthDate, get(p.address, 0).postalCode AS postalCode,
+       NOT isnull(hd.pid) AS hasHD,
+       NOT isnull(ckd.pid) AS hasCKD,
+       NOT isnull(bmi.pid) AS hasBMIOver30,
+       NOT isnull(vax.pid) AS isCovidVaccinated
+FROM {patients} p
+LEFT OUTER JOIN (SELECT DISTINCT patient_key(subject.reference) AS pid FROM {conditions}
+                 WHERE is_heart_disease(code.coding)) hd ON p.id = hd.pid
+LEFT OUTER JOIN (SELECT DISTINCT patient_key(subject.reference) AS pid FROM {conditions}
+                 WHERE is_kidney_disease(code.coding)) ckd ON p.id = ckd.pid
+LEFT OUTER JOIN (SELECT DISTINCT patient_key(subject.reference) AS pid FROM {observations}
+                 WHERE is_body_mass_index(code.coding) AND valueQuantity.value > 30) bmi ON p.id = bmi.pid
+LEFT OUTER JOIN (SELECT DISTINCT patient_key(patient.reference) AS pid FROM {immunizations}
+                 WHERE is_covid_vaccine(vaccineCode.coding)) vax ON p.id = vax.pid
+"""
+
+
+def register_view_functions(spark: SparkSession, edges: DataFrame, members: DataFrame) -> None:
+    """SQL functions the SQL twin calls, over codings read with keys only."""
+    from carespark.functions.references import register_patient_key
+    from carespark.functions.terminology import CODING_KEYS_ARRAY_SQL_TYPE, register_member_of, register_subsumed_by
+
+    register_patient_key(spark)
+    keys = CODING_KEYS_ARRAY_SQL_TYPE
+    register_subsumed_by(spark, "is_heart_disease", edges, HEART_DISEASE, keys)
+    register_subsumed_by(spark, "is_kidney_disease", edges, KIDNEY_DISEASE, keys)
+    register_subsumed_by(spark, "is_body_mass_index", edges, BODY_MASS_INDEX, keys)
+    register_member_of(spark, "is_covid_vaccine", members, COVID_VACCINES, keys)
+
+
 def covid_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twin of the risk view as the SQL notebook computes it (all patients)."""
+    """Twin of the risk view in Spark SQL: every patient, postal code of
+    address 0, BMI compared as a raw number."""
     t = _inputs(spark, data_dir)
-    t.pop("unit_factors")
-    return build_risk_view_raw(**t)
+    register_view_functions(spark, t["concept_edges"], t["valueset_members"])
+    names = {}
+    for name in ["patients", "conditions", "observations", "immunizations"]:
+        view = f"risk_sql_{name}"
+        t[name].createOrReplaceTempView(view)
+        names[name] = view
+    return spark.sql(RISK_VIEW_SPARK_SQL.format(**names))
 
 
 def score(view: DataFrame) -> DataFrame:
