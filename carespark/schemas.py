@@ -84,12 +84,22 @@ RESOURCE_TABLES = {
 }
 
 
-def resource_schema(resource_type: str) -> StructType:
-    """The fixed schema of one resource type."""
+def resource_schema(resource_type: str, max_nesting_level: int | None = None) -> StructType:
+    """The fixed schema of one resource type.
+
+    ``max_nesting_level`` keeps recursive items down to that level (0 is the
+    top item list); deeper items are not decoded.
+    """
     try:
         ddl = RESOURCE_DDL[resource_type]
     except KeyError:
         raise ValueError(f"unsupported resource type: {resource_type}") from None
+    if max_nesting_level is not None:
+        levels = max_nesting_level + 1
+        if resource_type == "Questionnaire":
+            ddl = ddl.replace(questionnaire_item_type(), questionnaire_item_type(levels))
+        elif resource_type == "QuestionnaireResponse":
+            ddl = ddl.replace(response_item_type(), response_item_type(levels))
     return StructType.fromDDL(ddl)
 
 

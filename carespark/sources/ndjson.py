@@ -83,9 +83,9 @@ def rejected(lines: DataFrame) -> DataFrame:
     return classify(lines).where(F.col("reason").isNotNull()).drop("_doc", "id", "resource_type")
 
 
-def decode(lines: DataFrame, resource_type: str, value: str = "value") -> DataFrame:
+def decode(lines: DataFrame, resource_type: str, value: str = "value", max_nesting_level: int | None = None) -> DataFrame:
     """Typed rows of one resource type (fixed schema, exact decimals)."""
-    schema = resource_schema(resource_type)
+    schema = resource_schema(resource_type, max_nesting_level)
     parsed = lines.withColumn("_r", F.from_json(F.col(value), schema))
     return parsed.select("_r.*")
 
@@ -138,3 +138,23 @@ def write_ndjson(lines: DataFrame, dest: str) -> str:
         "resource_type", "file", "line_no"
     )
     return write_stage_then_swap(ordered.select("value", "resource_type"), dest, ["resource_type"])
+
+
+def read_ndjson(
+    spark, folder: str, resource_type: str, mode: str = "FAILFAST", max_nesting_level: int | None = None
+) -> DataFrame:
+    """Typed rows of one type from a folder of ``<Type>.<nnnn>.ndjson`` files.
+
+    The file name gives the type; a type may span several files, found at any
+    depth.  The dot after the type keeps ``Questionnaire`` files apart from
+    ``QuestionnaireResponse`` files.  Malformed lines fail the read by
+    default (``mode`` as for Spark's JSON reader).  Adds ``id_versioned``.
+    """
+    df = (
+        spark.read.schema(resource_schema(resource_type, max_nesting_level))
+        .option("pathGlobFilter", f"{resource_type}.*")
+        .option("recursiveFileLookup", "true")
+        .option("mode", mode)
+        .json(folder)
+    )
+    return df.withColumn("id_versioned", versioned_id(resource_type, F.col("id")))
