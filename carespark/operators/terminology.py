@@ -102,18 +102,63 @@ def concept_closure(edges: DataFrame) -> DataFrame:
     every code of a system is also its own ancestor.  Concepts on a cycle are
     each other's ancestors.
     """
-    start = concepts_of(edges).select("system", F.col("code").alias("origin"), "code")
-    reached, _ = _reach(start, edges, upward=True)
-    pairs = reached.select("system", F.col("code").alias("ancestor"), F.col("origin").alias("descendant"))
+    pairs = strict_reach(edges, upward=True).select(
+        "system", F.col("code").alias("ancestor"), F.col("origin").alias("descendant")
+    )
     selves = concepts_of(edges).select("system", F.col("code").alias("ancestor"), F.col("code").alias("descendant"))
     return pairs.unionByName(selves).distinct()
 
 
 def strict_reach(edges: DataFrame, upward: bool) -> DataFrame:
-    """(system, origin, code) for codes reached in one or more steps."""
-    start = concepts_of(edges).select("system", F.col("code").alias("origin"), "code")
-    reached, _ = _reach(start, edges, upward=upward)
-    return reached
+    """(system, origin, code) for codes reached from origin in one or more steps.
+
+    Upward, ``code`` is an ancestor of ``origin``; downward, a descendant.
+    Computed once per application and edge content (see :func:`all_pairs`).
+    """
+    spark = edges.sparkSession
+    key = (spark.sparkContext.applicationId, "all-pairs", edges_fingerprint(edges))
+    if key not in _EXPANSIONS:
+        _EXPANSIONS[key] = all_pairs(edges)
+    up, _ = _EXPANSIONS[key]
+    if upward:
+        return up
+    return up.select("system", F.col("code").alias("origin"), F.col("origin").alias("code"))
+
+
+def all_pairs(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, int]:
+    """Every (system, origin, code) with ``code`` above ``origin``, by path doubling.
+
+    Starting from the edges, each round composes the pairs found in the
+    previous round with all known pairs on either side, so after round k
+    every path of up to 2^k edges is known; the search ends when a round
+    finds nothing new (cycles included).  Each round is one checkpointed,
+    counted job; the known pairs are broadcast while their checked count is
+    small and shuffled beyond.
+    """
+    e = edges_of(edges).select("system", F.col("child").alias("origin"), F.col("parent").alias("code"))
+    delta, total = counted_checkpoint(e)
+    parts = [delta]
+    for _ in range(max_rounds):
+        known = _union_all(parts)
+        k = small_side(known.select(F.col("system").alias("ks"), F.col("origin").alias("ko"), F.col("code").alias("kc")), total)
+        d = delta.select(F.col("system").alias("ds"), F.col("origin").alias("do"), F.col("code").alias("dc"))
+        after = d.join(k, (d.ds == k.ks) & (d.dc == k.ko)).select(
+            F.col("ds").alias("system"), F.col("do").alias("origin"), F.col("kc").alias("code")
+        )
+        before = d.join(k, (d.ds == k.ks) & (d.do == k.kc)).select(
+            F.col("ds").alias("system"), F.col("ko").alias("origin"), F.col("dc").alias("code")
+        )
+        composed = after.unionByName(before)
+        new = composed.distinct().join(small_side(known, total), ["system", "origin", "code"], "left_anti")
+        delta, n = counted_checkpoint(new)
+        if n == 0:
+            break
+        parts.append(delta)
+        total += n
+    else:
+        raise RuntimeError("closure did not converge")
+    out, total = counted_checkpoint(_union_all(parts))
+    return out, total
 
 
 @dataclass(frozen=True)
