@@ -188,8 +188,9 @@ def edges_fingerprint(edges: DataFrame) -> tuple[int, int]:
 def _expand(edges: DataFrame, concepts: list[Concept], upward: bool) -> tuple[DataFrame, int]:
     """Codes at or below (above) each concept, labelled; cached per concept.
 
-    Concepts not yet expanded in this application are searched together in
-    one pass; each concept's codes are then kept for later callers.
+    Looks the concepts up in the hierarchy's closure (computed once per
+    application and edge content by path doubling), so any later set of
+    targets costs one small job.  Each concept includes itself.
     """
     spark = edges.sparkSession
     base = (spark.sparkContext.applicationId, upward, edges_fingerprint(edges))
@@ -197,11 +198,13 @@ def _expand(edges: DataFrame, concepts: list[Concept], upward: bool) -> tuple[Da
     if missing:
         tokens = [Concept(c.system, c.code, f"{c.system}|{c.code}") for c in missing]
         start = _concept_frame(edges, tokens)
-        reached, n = _reach(_as_start(start), edges, upward=upward)
-        found = cut_lineage(_with_targets(start, reached))
+        pairs = strict_reach(edges, upward=upward)
+        t = F.broadcast(start.select(F.col("system").alias("_s"), F.col("code").alias("_c"), "label"))
+        reached = pairs.join(t, (pairs.system == t._s) & (pairs.origin == t._c)).select("system", "code", "label")
+        found, n = counted_checkpoint(start.unionByName(reached).distinct())
         for c in tokens:
             codes = found.where(F.col("label") == F.lit(c.label)).select("system", "code")
-            _EXPANSIONS[base + (c.system, c.code)] = (codes, n + len(tokens))
+            _EXPANSIONS[base + (c.system, c.code)] = (codes, n)
     parts = []
     total = 0
     for c in concepts:
