@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.operators.joins import small_side
 from carespark.sources.ndjson import write_stage_then_swap
 
 
@@ -66,10 +67,12 @@ def ingest_lines(manifests: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     ).withColumn(
         "landed_file", F.format_string("%s.%04d.ndjson", F.col("type"), F.col("_n"))
     )
-    picked = lines.join(
-        listed.select(F.col("url").alias("file"), F.col("type").alias("resource_type"), "landed_file"),
-        "file",
-    ).select("resource_type", "file", "line_no", "value", "landed_file")
+    # One row per listed file: broadcast after a size check, so lines are
+    # matched map-side and a file holding many lines is not shuffled to one task.
+    files = small_side(
+        listed.select(F.col("url").alias("file"), F.col("type").alias("resource_type"), "landed_file")
+    )
+    picked = lines.join(files, "file").select("resource_type", "file", "line_no", "value", "landed_file")
     missing = listed.join(lines.select(F.col("file").alias("url")).distinct(), "url", "left_anti").select(
         "url", "type"
     )
