@@ -29,37 +29,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (a few bytes) on the cluster file system."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
