@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.functions.codings import coding_keys
-
-from carespark.functions.codings import SNOMED
+from carespark.functions.codings import SNOMED, coding_keys
 from carespark.functions.references import patient_key
+from carespark.operators.joins import small_side
 from carespark.operators.reverse import known_patient_rows
 from carespark.operators.terminology import (
     Concept,
     at_or_above,
     at_or_below,
+    at_or_below_frame,
     concept_closure,
     concepts_of,
     edges_of,
@@ -112,8 +112,6 @@ def conditions_subsuming(spark: SparkSession, data_dir: str, concept: Concept =
     exploded = cond.select("id", F.explode("coding").alias("c")).select(
         "id", F.col("c.system").alias("system"), F.col("c.code").alias("code")
     )
-    from carespark.operators.joins import small_side
-
     t = small_side(targets.select("system", "code"), n)
     return exploded.join(t, ["system", "code"], "left_semi").groupBy("id").agg(F.min("code").alias("code"))
 
@@ -125,8 +123,6 @@ def valueset_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_condition_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """SNOMED codes used by conditions that the hierarchy does not know."""
-    from carespark.operators.joins import small_side
-
     known = concepts_of(read_table(spark, data_dir, "concept_edges")).where(F.col("system") == SNOMED)
     codes = (
         read_conditions(spark, data_dir)
@@ -141,9 +137,6 @@ def unknown_condition_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_prevalence_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patients with a condition in each top-level branch (zeros kept)."""
-    from carespark.operators.terminology import at_or_below_frame
-    from carespark.operators.joins import small_side
-
     edges = read_table(spark, data_dir, "concept_edges")
     branches = (
         edges_of(edges)

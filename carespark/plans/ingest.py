@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.operators.merge import changed_rows, merge_by_id
-from carespark.plans.risk import build_risk_view
+from carespark.plans.risk import US_RISK_VIEW_SQL, build_risk_view
 from carespark.schemas import RESOURCE_TABLES, resource_schema
 from carespark.session import cut_lineage, fresh_dir, run_id
 from carespark.sources import manifests as mf
@@ -24,7 +24,6 @@ from carespark.sources.ndjson import (
     accepted,
     classify,
     decode,
-    meta_columns,
     parse_instant,
     rejected,
     survivors,
@@ -256,7 +255,6 @@ def covid_view_etl(spark: SparkSession, data_dir: str, fhir_schema: str | None =
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
-from carespark.plans.risk import US_RISK_VIEW_SQL  # noqa: E402
 
 _TYPE_SQL = "regexp_extract(file, '([^/.]*)[^/]*$', 1)"
 _ACCEPTED_SQL = (

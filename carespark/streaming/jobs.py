@@ -36,7 +36,7 @@ from carespark.plans.risk import (
 )
 from carespark.sources import bundles as bd
 from carespark.sources.catalog import ensure_schema, replace_table, table_exists
-from carespark.sources.ndjson import accepted, classify, meta_columns, parse_instant
+from carespark.sources.ndjson import accepted, classify, parse_instant
 
 BUNDLE_KEEP = ["path", "modified"]
 
