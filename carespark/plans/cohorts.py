@@ -135,9 +135,12 @@ def unknown_condition_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown.groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def condition_prevalence_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patients with a condition in each top-level branch (zeros kept)."""
-    edges = read_table(spark, data_dir, "concept_edges")
+def branch_members(edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Top-level branches (children of the hierarchy root) and their codes.
+
+    Returns the branches (system, code, label), the codes at or below each
+    branch labelled with the branch code, and a bound of the latter's rows.
+    """
     branches = (
         edges_of(edges)
         .where((F.col("system") == SNOMED) & (F.col("parent") == HIERARCHY_ROOT))
@@ -145,6 +148,33 @@ def condition_prevalence_by_branch(spark: SparkSession, data_dir: str) -> DataFr
         .distinct()
     )
     members, n = at_or_below_frame(edges, branches)
+    return branches, members, n
+
+
+def condition_onset_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions per top-level branch and onset year.
+
+    The year is read from the first four characters of ``onsetDateTime``,
+    so partial dates (``1985``, ``1985-07``) count; conditions without an
+    onset form the NULL year.  A condition in several branches counts in
+    each, once.
+    """
+    branches, members, n = branch_members(read_table(spark, data_dir, "concept_edges"))
+    cond = read_conditions(spark, data_dir).select(
+        "id",
+        F.substring("onsetDateTime", 1, 4).try_cast("int").alias("onset_year"),
+        coding_keys("code").alias("coding"),
+    )
+    hits = matching_codings(cond, F.col("coding"), members, ["id", "onset_year"], n).distinct()
+    return hits.groupBy(F.col("label").alias("branch_code"), "onset_year").agg(
+        F.count(F.lit(1)).alias("conditions")
+    )
+
+
+def condition_prevalence_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients with a condition in each top-level branch (zeros kept)."""
+    edges = read_table(spark, data_dir, "concept_edges")
+    branches, members, n = branch_members(edges)
     patients = read_table(spark, data_dir, "patients")
     cond = read_conditions(spark, data_dir).select(
         patient_key(F.col("subject.reference")).alias("patient_id"), coding_keys("code").alias("coding")
@@ -303,3 +333,15 @@ SELECT a.system, a.origin AS code, count(DISTINCT a.code) AS cycle_size
 FROM reach a JOIN reach b ON b.system = a.system AND b.origin = a.code AND b.code = a.origin
 WHERE EXISTS (SELECT 1 FROM reach s WHERE s.system = a.system AND s.origin = a.origin AND s.code = a.origin)
 GROUP BY a.system, a.origin"""
+
+CONDITION_ONSET_BY_YEAR_SQL = f"""WITH RECURSIVE branches AS (
+  SELECT DISTINCT child AS branch FROM concept_edges WHERE system = '{SNOMED}' AND parent = '{HIERARCHY_ROOT}'),
+below(branch, code) AS (
+  SELECT branch, branch FROM branches
+  UNION
+  SELECT b.branch, e.child FROM below b JOIN concept_edges e ON e.system = '{SNOMED}' AND e.parent = b.code),
+hits AS (
+  SELECT DISTINCT b.branch, u.id, TRY_CAST(substring(u.onset, 1, 4) AS INT) AS onset_year
+  FROM (SELECT id, onsetDateTime AS onset, unnest(code.coding) AS cd FROM conditions) u
+  JOIN below b ON u.cd.system = '{SNOMED}' AND u.cd.code = b.code)
+SELECT branch AS branch_code, onset_year, count(*) AS conditions FROM hits GROUP BY 1, 2"""

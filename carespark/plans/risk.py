@@ -236,6 +236,15 @@ def risk_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccination_by_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US patients of the risk view counted by risk score and vaccination."""
+    return (
+        score(covid_view(spark, data_dir))
+        .groupBy("risk_score", F.col("isCovidVaccinated").alias("vaccinated"))
+        .agg(F.count(F.lit(1)).alias("patients"))
+    )
+
+
 def area_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per three-character area: patients, vaccinated, flag counts, high risk."""
     view = score(covid_view(spark, data_dir)).where(F.col("postalCode").isNotNull())
@@ -337,3 +346,8 @@ AREA_RISK_SUMMARY_SQL = f"""SELECT substring(postalCode, 1, 3) AS area_code, cou
 FROM ({US_RISK_VIEW_SQL}) v
 WHERE postalCode IS NOT NULL
 GROUP BY 1"""
+
+VACCINATION_BY_RISK_SCORE_SQL = f"""SELECT CAST({_SCORE_SQL} AS INT) AS risk_score, isCovidVaccinated AS vaccinated,
+       count(*) AS patients
+FROM ({US_RISK_VIEW_SQL}) v
+GROUP BY 1, 2"""

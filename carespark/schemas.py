@@ -112,7 +112,7 @@ def data_type(ddl: str) -> DataType:
 # with one of these reads only those nested leaves (e.g. the system and code
 # of each coding), whatever the shape of the expressions above the scan.
 CODING_KEYS = "struct<coding:array<struct<system:string,code:string>>,text:string>"
-CONDITION_READ = f"id string, subject {REFERENCE}, code {CODING_KEYS}"
+CONDITION_READ = f"id string, subject {REFERENCE}, code {CODING_KEYS}, onsetDateTime string"
 OBSERVATION_READ = (
     f"id string, subject {REFERENCE}, code {CODING_KEYS}, "
     "valueQuantity struct<value:decimal(32,6),unit:string,code:string>, effectiveDateTime string"
