@@ -149,7 +149,10 @@ def all_pairs(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, in
             F.col("ds").alias("system"), F.col("ko").alias("origin"), F.col("dc").alias("code")
         )
         composed = after.unionByName(before)
-        new = composed.distinct().join(small_side(known, total), ["system", "origin", "code"], "left_anti")
+        fresh = composed.distinct()
+        new = fresh.join(
+            k, (fresh.system == k.ks) & (fresh.origin == k.ko) & (fresh.code == k.kc), "left_anti"
+        )
         delta, n = counted_checkpoint(new)
         if n == 0:
             break
@@ -177,8 +180,45 @@ class Concept:
 _EXPANSIONS: dict[tuple, tuple[DataFrame, int]] = {}
 
 
+_FINGERPRINTS: dict[tuple, tuple[int, int]] = {}
+
+
+def _file_state(edges: DataFrame) -> tuple | None:
+    """Plan hash plus (path, length, modification time) of every input file.
+
+    None when the frame is not a plain file scan.
+    """
+    files = edges.inputFiles()
+    if not files:
+        return None
+    spark = edges.sparkSession
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    state = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        state.append((f, st.getLen(), st.getModificationTime()))
+    return (edges.semanticHash(), tuple(state))
+
+
 def edges_fingerprint(edges: DataFrame) -> tuple[int, int]:
-    """(rows, order-independent hash) of the distinct edges."""
+    """(rows, order-independent hash) of the distinct edges.
+
+    For a file scan the result is kept per plan and file state, so an
+    unchanged table is not rescanned; a rewritten file changes the state.
+    """
+    state = _file_state(edges)
+    key = (edges.sparkSession.sparkContext.applicationId, state)
+    if state is not None and key in _FINGERPRINTS:
+        return _FINGERPRINTS[key]
+    result = _scan_fingerprint(edges)
+    if state is not None:
+        _FINGERPRINTS[key] = result
+    return result
+
+
+def _scan_fingerprint(edges: DataFrame) -> tuple[int, int]:
     e = edges_of(edges)
     h = F.xxhash64("system", "child", "parent")
     row = e.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")).first()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tempfile
 import json
 from decimal import Decimal
 
@@ -183,3 +184,13 @@ def test_instants(spark):
     )
     got = [r.t for r in df.select(parse_instant(F.col("s")).cast("long").alias("t")).collect()]
     assert got[0] == got[1] == got[2] == got[3] and got[4] is None
+
+
+def test_expansion_follows_rewritten_edges(spark):
+    folder = tempfile.mkdtemp(prefix="carespark-edges-", dir="/tmp") + "/edges"
+    edges(spark, [(SNOMED, "a", "top", None)]).write.parquet(folder)
+    first, _ = at_or_below(spark.read.parquet(folder), [Concept(SNOMED, "top", "T")])
+    assert {r.code for r in first.collect()} == {"top", "a"}
+    edges(spark, [(SNOMED, "a", "top", None), (SNOMED, "b", "a", None)]).write.mode("overwrite").parquet(folder)
+    second, _ = at_or_below(spark.read.parquet(folder), [Concept(SNOMED, "top", "T")])
+    assert {r.code for r in second.collect()} == {"top", "a", "b"}
