@@ -48,13 +48,12 @@ def questionnaire_outline_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return outline(read_table(spark, data_dir, "questionnaires"), with_text=True)
 
 
-def questionnaire_depth_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Questionnaires with items deeper than the supported nesting level."""
-    q = read_table(spark, data_dir, "questionnaires")
-    levels = item_levels(q)
-    items = all_items(q, levels, ["linkId"])
-    per = q.select("id", F.transform(items, lambda x: x.level).alias("lv"))
-    first_dropped = MAX_NESTING_LEVEL + 1
+def depth_overflow(questionnaires: DataFrame, max_level: int = MAX_NESTING_LEVEL) -> DataFrame:
+    """Per questionnaire with items below ``max_level``: how many, and the deepest level."""
+    levels = item_levels(questionnaires)
+    items = all_items(questionnaires, levels, ["linkId"])
+    per = questionnaires.select("id", F.transform(items, lambda x: x.level).alias("lv"))
+    first_dropped = max_level + 1
     return per.select(
         "id",
         F.size(F.filter("lv", lambda v: v >= first_dropped)).cast("bigint").alias("dropped_items"),
@@ -62,6 +61,11 @@ def questionnaire_depth_overflow(spark: SparkSession, data_dir: str) -> DataFram
     ).where(F.col("dropped_items") > 0)
 
 
+def questionnaire_depth_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questionnaires with items deeper than the supported nesting level."""
+    return depth_overflow(read_table(spark, data_dir, "questionnaires"))
+
+
 def standard_answers(responses: DataFrame) -> DataFrame:
     """Per response: id, subject and the four standard answers as columns."""
     level1 = level1_items(F.col("item"))

@@ -194,3 +194,18 @@ def test_expansion_follows_rewritten_edges(spark):
     edges(spark, [(SNOMED, "a", "top", None), (SNOMED, "b", "a", None)]).write.mode("overwrite").parquet(folder)
     second, _ = at_or_below(spark.read.parquet(folder), [Concept(SNOMED, "top", "T")])
     assert {r.code for r in second.collect()} == {"top", "a", "b"}
+
+
+def test_depth_overflow_counts_deep_items(spark):
+    from carespark.plans.questionnaires import depth_overflow
+
+    def chain(depth):
+        item = {"linkId": f"1.{depth}"}
+        for level in range(depth - 1, -1, -1):
+            item = {"linkId": f"1.{level}", "item": [item, {"linkId": f"x.{level}"}] if level == 5 else [item]}
+        return [item]
+
+    qs = resources(spark, "Questionnaire", [{"id": "deep", "item": chain(6)}, {"id": "shallow", "item": chain(3)}, {"id": "none"}])
+    got = [tuple(r) for r in depth_overflow(qs).collect()]
+    assert got == [("deep", 2, 6)]
+    assert [tuple(r) for r in depth_overflow(qs, max_level=4).orderBy("id").collect()] == [("deep", 3, 6)]
