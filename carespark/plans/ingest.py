@@ -9,6 +9,7 @@ tables and saved as a table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,16 +181,22 @@ def merge_by_catalog(
             b = base.get(rtype)
             current[rtype] = b.select(*[F.col(c) for c in resource_schema(rtype).fieldNames()]) if b is not None else None
     report = merge_batch(lines, current, types)
+
+    def write(rtype: str) -> None:
+        name = f"{schema}.{RESOURCE_TABLES[rtype]}"
+        if table_exists(spark, name) and changed_rows(current[rtype], report.updates[rtype]).limit(1).count() == 0:
+            return
+        if report.tables[rtype] is not None:
+            replace_table(report.tables[rtype], name, lake_root)
+
+    # The tables are independent: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(types)) as pool:
+        list(pool.map(write, types))
     for rtype in types:
         name = f"{schema}.{RESOURCE_TABLES[rtype]}"
         if table_exists(spark, name):
-            if changed_rows(current[rtype], report.updates[rtype]).limit(1).count() == 0:
-                continue
-        report_table = report.tables[rtype]
-        if report_table is None:
-            continue
-        replace_table(report_table, name, lake_root)
-        report.tables[rtype] = spark.table(name)
+            spark.catalog.refreshTable(name)
+            report.tables[rtype] = spark.table(name)
     return report
 
 
