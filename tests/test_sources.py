@@ -54,3 +54,26 @@ def test_nesting_limit(spark):
     assert depth(resource_schema("Questionnaire")["item"].dataType) == 7
     assert depth(resource_schema("Questionnaire", max_nesting_level=5)["item"].dataType) == 6
     assert depth(resource_schema("QuestionnaireResponse", max_nesting_level=1)["item"].dataType) == 2
+
+
+def test_stage_then_swap_keeps_the_previous_destination(spark):
+    from carespark.sources.ndjson import write_ndjson
+
+    root = tempfile.mkdtemp(prefix="carespark-land-", dir="/tmp")
+    dest = os.path.join(root, "export")
+    first = spark.createDataFrame(
+        [("x/Patient.0000.ndjson", 0, '{"id": "a"}'), ("x/Condition.0000.ndjson", 0, '{"id": "c"}')],
+        "file string, line_no bigint, value string",
+    )
+    write_ndjson(first, dest)
+    second = spark.createDataFrame(
+        [("x/Patient.0001.ndjson", 0, '{"id": "b"}'), ("x/Patient.0001.ndjson", 1, '{"id": "d"}')],
+        "file string, line_no bigint, value string",
+    )
+    write_ndjson(second, dest)
+    back = spark.read.text(dest)
+    assert sorted((r.resource_type, r.value) for r in back.collect()) == [("Patient", '{"id": "b"}'), ("Patient", '{"id": "d"}')]
+    kept = [n for n in os.listdir(root) if n.startswith("export.replaced-")]
+    assert len(kept) == 1
+    assert spark.read.text(os.path.join(root, kept[0])).count() == 2
+    assert not [n for n in os.listdir(root) if ".staging-" in n]
