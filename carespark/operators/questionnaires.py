@@ -92,3 +92,25 @@ def answer_at(level1_items: Column, link_id: str) -> Column:
 def level1_items(items: Column) -> Column:
     """Items of top-level items, in order (``item.item``)."""
     return F.flatten(F.array_compact(items.getField("item")))
+
+
+def pivot_first_answers(responses: DataFrame, questions: dict[str, str]) -> DataFrame:
+    """First answers of level-1 questions as columns, through a pivot.
+
+    The shuffle-based alternative to in-row lookups: level-1 items are
+    exploded with their positions, and a pivot over the listed linkIds (given
+    values, so no discovery pass) keeps per response the first non-null
+    ``valueString`` in document order.  ``questions`` maps output column to
+    linkId.  Every response yields a row.
+    """
+    top = responses.select("id", F.col("subject.reference").alias("subject"), F.posexplode_outer("item").alias("p0", "i0"))
+    rows = top.select("id", "subject", "p0", F.posexplode_outer("i0.item").alias("p1", "i1")).select(
+        "id", "subject",
+        F.col("i1.linkId").alias("linkId"),
+        first_present(F.col("i1.answer.valueString")).alias("value"),
+        F.struct("p0", "p1").alias("position"),
+    )
+    ordered = rows.withColumn("position", F.when(F.col("value").isNotNull(), F.col("position")))
+    links = list(questions.values())
+    pivoted = ordered.groupBy("id", "subject").pivot("linkId", links).agg(F.min_by("value", "position"))
+    return pivoted.select("id", "subject", *[F.col(f"`{link}`").alias(name) for name, link in questions.items()])

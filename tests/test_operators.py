@@ -209,3 +209,16 @@ def test_depth_overflow_counts_deep_items(spark):
     got = [tuple(r) for r in depth_overflow(qs).collect()]
     assert got == [("deep", 2, 6)]
     assert [tuple(r) for r in depth_overflow(qs, max_level=4).orderBy("id").collect()] == [("deep", 3, 6)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pivot_route_equals_in_row_answers(spark, folder):
+    from carespark.operators.questionnaires import pivot_first_answers
+    from carespark.plans.questionnaires import STANDARD_ANSWERS, standard_answers
+    from carespark.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    r = read_table(spark, data_dir(folder), "responses")
+    got = sorted(tuple(x) for x in pivot_first_answers(r, STANDARD_ANSWERS).collect())
+    want = sorted(tuple(x) for x in standard_answers(r).collect())
+    assert got == want
