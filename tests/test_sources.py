@@ -77,3 +77,30 @@ def test_stage_then_swap_keeps_the_previous_destination(spark):
     assert len(kept) == 1
     assert spark.read.text(os.path.join(root, kept[0])).count() == 2
     assert not [n for n in os.listdir(root) if ".staging-" in n]
+
+
+def test_listed_files_are_fetched_per_file(spark):
+    from carespark.sources.export_files import read_listed_files
+
+    root = tempfile.mkdtemp(prefix="carespark-export-", dir="/tmp")
+    write(root, "Patient.0000.ndjson", [{"resourceType": "Patient", "id": "p1"}, {"resourceType": "Patient", "id": "p2"}])
+    with open(os.path.join(root, "Condition.0000.ndjson"), "w") as fh:
+        fh.write('{"resourceType": "Condition", "id": "c1"}\n\n{"truncated"\n')
+    urls = {t: f"file://{root}/{t}.0000.ndjson" for t in ["Patient", "Condition"]}
+    manifests = spark.createDataFrame(
+        [("2024-01-01T00:00:00Z", "made-up request", [("Patient", urls["Patient"], 2), ("Condition", urls["Condition"], 3),
+                                                      ("Observation", f"file://{root}/missing.ndjson", 1)]),
+         ("2024-01-02T00:00:00Z", "made-up request", None)],
+        "transactionTime string, request string, output array<struct<type:string,url:string,count:bigint>>",
+    )
+    got = sorted((r.resource_type, r.file.rsplit("/", 1)[-1], r.line_no, r.value)
+                 for r in read_listed_files(spark, manifests).collect())
+    assert got == [
+        ("Condition", "Condition.0000.ndjson", 0, '{"resourceType": "Condition", "id": "c1"}'),
+        ("Condition", "Condition.0000.ndjson", 1, ""),
+        ("Condition", "Condition.0000.ndjson", 2, '{"truncated"'),
+        ("Patient", "Patient.0000.ndjson", 0, '{"resourceType": "Patient", "id": "p1"}'),
+        ("Patient", "Patient.0000.ndjson", 1, '{"resourceType": "Patient", "id": "p2"}'),
+    ]
+    with pytest.raises(Exception):
+        read_listed_files(spark, manifests, ignore_missing=False).collect()
