@@ -11,6 +11,41 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
+# Checked row counts of file-based frames, per plan and input file state.
+_CHECKED: dict[tuple, int] = {}
+
+
+def file_state(df: DataFrame) -> tuple | None:
+    """Plan hash plus (path, length, modification time) of every input file.
+
+    None when the frame reads no files (in-memory or checkpointed data).
+    """
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    state = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        state.append((f, st.getLen(), st.getModificationTime()))
+    return (df.semanticHash(), tuple(state))
+
+
+def checked_rows(df: DataFrame, limit: int) -> int:
+    """Rows of ``df``, counted up to ``limit + 1``; kept while its files are unchanged."""
+    state = file_state(df)
+    key = (df.sparkSession.sparkContext.applicationId, limit, state)
+    if state is not None and key in _CHECKED:
+        return _CHECKED[key]
+    rows = df.limit(limit + 1).count()
+    if state is not None:
+        _CHECKED[key] = rows
+    return rows
+
+
 def small_side(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
 
@@ -18,5 +53,5 @@ def small_side(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_RO
     (at most ``limit + 1`` of them are read).
     """
     if rows is None:
-        rows = df.limit(limit + 1).count()
+        rows = checked_rows(df, limit)
     return F.broadcast(df) if rows <= limit else df

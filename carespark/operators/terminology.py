@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carespark.operators.joins import small_side
+from carespark.operators.joins import file_state, small_side
 from carespark.session import cut_lineage
 
 
@@ -183,32 +183,13 @@ _EXPANSIONS: dict[tuple, tuple[DataFrame, int]] = {}
 _FINGERPRINTS: dict[tuple, tuple[int, int]] = {}
 
 
-def _file_state(edges: DataFrame) -> tuple | None:
-    """Plan hash plus (path, length, modification time) of every input file.
-
-    None when the frame is not a plain file scan.
-    """
-    files = edges.inputFiles()
-    if not files:
-        return None
-    spark = edges.sparkSession
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    state = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        state.append((f, st.getLen(), st.getModificationTime()))
-    return (edges.semanticHash(), tuple(state))
-
-
 def edges_fingerprint(edges: DataFrame) -> tuple[int, int]:
     """(rows, order-independent hash) of the distinct edges.
 
     For a file scan the result is kept per plan and file state, so an
     unchanged table is not rescanned; a rewritten file changes the state.
     """
-    state = _file_state(edges)
+    state = file_state(edges)
     key = (edges.sparkSession.sparkContext.applicationId, state)
     if state is not None and key in _FINGERPRINTS:
         return _FINGERPRINTS[key]
