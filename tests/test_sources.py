@@ -104,3 +104,25 @@ def test_listed_files_are_fetched_per_file(spark):
     ]
     with pytest.raises(Exception):
         read_listed_files(spark, manifests, ignore_missing=False).collect()
+
+
+def test_late_bundle_files(spark):
+    import datetime
+
+    from carespark.plans.bundles import late_files
+
+    def doc(updated: str) -> str:
+        return json.dumps({"resourceType": "Bundle", "entry": [
+            {"resource": {"resourceType": "Patient", "id": "p", "meta": {"lastUpdated": updated}}},
+            {"resource": {"resourceType": "Condition", "id": "c", "meta": {"lastUpdated": "2020-01-01T00:00:00Z"}}},
+        ]})
+
+    ts = datetime.datetime(2024, 1, 1, 12, 0, 0)
+    docs = spark.createDataFrame(
+        [("late.json", ts, doc("2024-01-01T14:00:00+01:00")),
+         ("on_time.json", ts, doc("2024-01-01T12:00:00+01:00")),
+         ("broken.json", ts, "{")],
+        "path string, modified timestamp_ntz, value string",
+    )
+    got = [(r.path, r.latest_update, r.lag_seconds) for r in late_files(docs).collect()]
+    assert got == [("late.json", "2024-01-01T14:00:00+01:00", 3600.0)]
