@@ -168,25 +168,49 @@ def run_bmi_alerts(bundles: DataFrame, unit_factors: DataFrame, root: str, edges
     return run_append(bmi_alerts(bundles, unit_factors, edges), f"{root.rstrip('/')}/bmi_alerts")
 
 
-def document_copies(bundles: DataFrame) -> DataFrame:
-    """Running copies per distinct document text (keyed by its SHA-256)."""
-    keyed = bundles.select(
-        F.sha2(F.col("value"), 256).alias("doc_hash"),
-        F.octet_length("value").alias("bytes"),
-        (~bd.parseable(bundles)).alias("unparseable"),
-    )
-    return keyed.groupBy("doc_hash", "bytes").agg(
-        F.count(F.lit(1)).alias("copies"), F.bool_or("unparseable").alias("unparseable")
+def file_counts(bundles: DataFrame) -> DataFrame:
+    """Running number of files and of files that do not parse as JSON (one row)."""
+    return bundles.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~bd.parseable(bundles)).alias("unparseable"),
     )
 
 
-def unique_bundle_summary(copies: DataFrame) -> DataFrame:
-    """Files, distinct documents and unparseable files from per-document copies."""
-    return copies.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("files"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_documents"),
-        F.coalesce(F.sum(F.when(F.col("unparseable"), F.col("copies")).otherwise(0)), F.lit(0))
-        .cast("bigint").alias("unparseable"),
+def distinct_documents(bundles: DataFrame) -> DataFrame:
+    """Running number of distinct document texts (one row).
+
+    Documents are deduplicated by SHA-256 of their text in the stream's
+    state; only the count is published.
+    """
+    keyed = bundles.select(F.sha2(F.col("value"), 256).alias("doc_hash"))
+    return keyed.dropDuplicates(["doc_hash"]).agg(F.count(F.lit(1)).alias("distinct_documents"))
+
+
+def run_unique_bundles(bundles_stream, table_prefix: str, root: str) -> DataFrame:
+    """Files, distinct documents and unparseable files of a Bundle stream.
+
+    ``bundles_stream`` builds the source stream (called once per query).
+    """
+    files = run_running_aggregate(file_counts(bundles_stream()), f"{table_prefix}_files", root)
+    docs = run_running_aggregate(distinct_documents(bundles_stream()), f"{table_prefix}_documents", root)
+    return unique_bundle_summary(files, docs)
+
+
+def unique_bundle_summary(files: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row from the two published single-row results (zeros before any file)."""
+    both = files.select(
+        F.col("files").cast("bigint").alias("files"), F.lit(None).cast("bigint").alias("distinct_documents"),
+        F.col("unparseable").cast("bigint").alias("unparseable"),
+    ).unionByName(
+        docs.select(
+            F.lit(None).cast("bigint").alias("files"), F.col("distinct_documents").cast("bigint").alias("distinct_documents"),
+            F.lit(None).cast("bigint").alias("unparseable"),
+        )
+    )
+    return both.agg(
+        F.coalesce(F.max("files"), F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce(F.max("distinct_documents"), F.lit(0)).cast("bigint").alias("distinct_documents"),
+        F.coalesce(F.max("unparseable"), F.lit(0)).cast("bigint").alias("unparseable"),
     )
 
 

@@ -92,3 +92,19 @@ def test_bundle_decoding_keeps_digits_and_links(spark):
     assert str(obs.value) == "12345678901234567.123456"
     conds = bd.conditions(entries, ["path"]).collect()
     assert {c.subject for c in conds} == {"Patient/p1"}
+
+
+def test_unique_documents_across_restart(spark):
+    root = tempfile.mkdtemp(prefix="carespark-stream-", dir="/tmp")
+    src = os.path.join(root, "source")
+    first = docs(0, 4)
+    first["broken.json"] = "{"
+    write_files(src, first)
+    def stream():
+        return jobs.bundle_file_stream(spark, src, 2)
+
+    out = jobs.run_unique_bundles(stream, "stream_test_unique.bundles", root).first()
+    assert (out.files, out.distinct_documents, out.unparseable) == (5, 5, 1)
+    write_files(src, {"copy.json": first["b001.json"], "b009.json": docs(9, 10)["b009.json"]})
+    out = jobs.run_unique_bundles(stream, "stream_test_unique.bundles", root).first()
+    assert (out.files, out.distinct_documents, out.unparseable) == (7, 6, 1)
