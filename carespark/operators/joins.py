@@ -18,13 +18,16 @@ _CHECKED: dict[tuple, int] = {}
 def file_state(df: DataFrame) -> tuple | None:
     """Plan hash plus (path, length, modification time) of every input file.
 
-    None when the frame reads no files (in-memory or checkpointed data).
+    None when the frame reads no files (in-memory or checkpointed data), or
+    when the session has no JVM gateway (Spark Connect); nothing is then kept.
     """
     files = df.inputFiles()
     if not files:
         return None
     spark = df.sparkSession
-    jvm = spark._jvm
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return None
     conf = spark._jsc.hadoopConfiguration()
     state = []
     for f in sorted(files):
