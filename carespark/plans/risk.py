@@ -23,7 +23,7 @@ from carespark.functions.codings import coding_keys
 from carespark.functions.codings import LOINC, SNOMED
 from carespark.functions.collections import first_present, item_at
 from carespark.functions.references import patient_key
-from carespark.operators.quantities import canonicalize, in_range
+from carespark.operators.quantities import canonicalize, exceeds, in_range
 from carespark.operators.reverse import attach_flags, flags_by_patient
 from carespark.operators.terminology import Concept, at_or_below, matching_codings, value_set
 from carespark.sources.tables import read_conditions, read_immunizations, read_observations, read_table
@@ -78,7 +78,10 @@ def risk_flags(
     if compare_units:
         obs = canonicalize(obs.where(value.isNotNull() & in_range(value)), "q", unit_factors, prefix="canon")
         obs = obs.where(
-            (F.col("canon_code") == BMI_CANONICAL_UNIT) & (F.col("canon_value") > F.lit(BMI_CANONICAL_THRESHOLD))
+            F.coalesce(
+                exceeds(F.col("canon_code"), F.col("canon_value"), BMI_CANONICAL_UNIT, BMI_CANONICAL_THRESHOLD),
+                F.lit(False),
+            )
         )
     else:
         obs = obs.where(value > F.lit(30))
