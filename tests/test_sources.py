@@ -126,3 +126,24 @@ def test_late_bundle_files(spark):
     )
     got = [(r.path, r.latest_update, r.lag_seconds) for r in late_files(docs).collect()]
     assert got == [("late.json", "2024-01-01T14:00:00+01:00", 3600.0)]
+
+
+def test_one_writer_per_table(spark):
+    from carespark.plans.ingest import run_schema
+    from carespark.sources.catalog import ensure_schema, replace_table, writer_lock
+
+    root = tempfile.mkdtemp(prefix="carespark-lake-", dir="/tmp")
+    schema = run_schema("lock_test")
+    ensure_schema(spark, schema, root)
+    name = f"{schema}.t"
+    df = spark.createDataFrame([("a", 1)], "id string, v int")
+    replace_table(df, name, root)
+    folder = os.path.join(root, schema, "t")
+    with writer_lock(spark, folder):
+        with pytest.raises(RuntimeError):
+            replace_table(df, name, root)
+    replace_table(spark.createDataFrame([("b", 2)], "id string, v int"), name, root)
+    spark.catalog.refreshTable(name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("b", 2)]
+    versions = [n for n in os.listdir(folder) if n.startswith("v-")]
+    assert len(versions) == 2
