@@ -98,6 +98,29 @@ def _fresh_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def run_keyed_updates(agg: DataFrame, key: str, table: str, root: str) -> DataFrame:
+    """Keep ``agg`` current in ``table`` from update-mode micro-batches.
+
+    Each micro-batch carries only the keys whose aggregate changed, with
+    their full current values from the stream's state; they replace the
+    table's rows for those keys.  A replayed micro-batch writes the same rows.
+    """
+    spark = agg.sparkSession
+    ensure_schema(spark, table.split(".")[0], root)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        session = batch.sparkSession
+        if table_exists(session, table):
+            session.catalog.refreshTable(table)
+            current = session.table(table)
+            batch = current.join(batch.select(key), key, "left_anti").unionByName(batch)
+        replace_table(batch, table, root)
+
+    checkpoint = f"{root.rstrip('/')}/{table.replace('.', '/')}/_checkpoint"
+    _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    return _fresh_table(spark, table)
+
+
 def condition_rows(bundles: DataFrame) -> DataFrame:
     """Condition entries of parseable documents: id, subject, code_system, code."""
     return bd.conditions(bd.bundle_entries(bundles, keep=BUNDLE_KEEP), BUNDLE_KEEP)
