@@ -10,8 +10,10 @@ Sinks:
 
 * append jobs write Parquet through the file sink, whose commit log makes a
   restart add no duplicates;
-* running aggregates keep their state in the checkpoint and publish each
-  micro-batch's complete result as a new version of a catalog table;
+* small running aggregates keep their state in the checkpoint and publish
+  each micro-batch's complete result as a new version of a catalog table;
+* keyed state (incremental risk flags) arrives in update mode and replaces
+  the rows of the changed keys;
 * the patient upsert merges each micro-batch into a table keyed by id.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carespark.functions.collections import first_present
 from carespark.functions.references import patient_key
-from carespark.operators.joins import small_side
+from carespark.operators.joins import BROADCAST_ROW_LIMIT, checked_rows, small_side
 from carespark.operators.quantities import canonicalize, in_range
 from carespark.operators.terminology import at_or_below, value_set
 from carespark.plans.risk import (
@@ -310,31 +312,47 @@ def run_ndjson_ingest(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+# Which labels each streamed resource type may set.
+_FLAG_SOURCES = {"Condition": ["HD", "CKD"], "Observation": ["BMI"], "Immunization": ["VAX"]}
+
+
 def risk_flag_rows(bundles: DataFrame, edges: DataFrame, members: DataFrame, unit_factors: DataFrame) -> DataFrame:
-    """Per streamed entry: patient key, flags and (for Patients) demographics."""
+    """Per streamed entry: patient key, flags and (for Patients) demographics.
+
+    Flags follow the risk view: any coding of a Condition at or below heart
+    or kidney disease, a BMI Observation above 30 kg/m2 in g/m2, an
+    Immunization coding in the COVID-19 vaccine set.
+    """
     targets, n = at_or_below(edges, [HEART_DISEASE, KIDNEY_DISEASE, BODY_MASS_INDEX])
     vax = value_set(members, COVID_VACCINES, "VAX")
-    codes = small_side(targets.unionByName(vax).select(
-        F.col("system").alias("_s"), F.col("code").alias("_c"), F.col("label").alias("_label")
-    ), n + 1000)
+    codes = small_side(
+        targets.unionByName(vax).select(F.col("system").alias("_s"), F.col("code").alias("_c"), F.col("label").alias("_label")),
+        n + checked_rows(vax, BROADCAST_ROW_LIMIT),
+    )
     entries = bd.bundle_entries(bundles, keep=BUNDLE_KEEP)
-    false = F.lit(False)
-    cond = bd.conditions(entries, []).select(
-        patient_key(F.col("subject")).alias("patient_id"),
-        F.array(F.struct(F.col("code_system").alias("system"), F.col("code").alias("code"))).alias("coding"),
-        F.lit(True).alias("_any"),
+    keys = "array<struct<system:string,code:string>>"
+    r = F.col("resource")
+    subject = bd.resolve(F.try_variant_get(r, "$.subject.reference", "string"), F.col("patient_links"))
+    patient = bd.resolve(F.try_variant_get(r, "$.patient.reference", "string"), F.col("patient_links"))
+    cond = entries.where(F.col("resource_type") == "Condition").select(
+        F.lit("Condition").alias("_kind"), patient_key(subject).alias("patient_id"),
+        F.try_variant_get(r, "$.code.coding", keys).alias("coding"),
     )
-    obs = bd.observations(entries, [])
     obs = canonicalize(
-        obs.withColumn("_q", F.struct(F.col("value").alias("value"), F.col("unit").alias("code"))), "_q", unit_factors
+        bd.observations(entries, []).withColumn("_q", F.struct(F.col("value").alias("value"), F.col("unit").alias("code"))),
+        "_q", unit_factors,
     ).where(
         (F.col("canonical_code") == BMI_CANONICAL_UNIT) & (F.col("canonical_value") > F.lit(BMI_CANONICAL_THRESHOLD))
-    ).select(patient_key(F.col("subject")).alias("patient_id"), "coding", F.lit(True).alias("_any"))
-    imm = bd.immunizations(entries, []).select(
-        patient_key(F.col("subject")).alias("patient_id"), "coding", F.lit(True).alias("_any")
+    ).select(F.lit("Observation").alias("_kind"), patient_key(F.col("subject")).alias("patient_id"), "coding")
+    imm = entries.where(F.col("resource_type") == "Immunization").select(
+        F.lit("Immunization").alias("_kind"), patient_key(patient).alias("patient_id"),
+        F.try_variant_get(r, "$.vaccineCode.coding", keys).alias("coding"),
     )
-    coded = cond.unionByName(obs).unionByName(imm).select("patient_id", F.explode("coding").alias("cd"))
-    hits = coded.join(codes, (F.col("cd.system") == codes._s) & (F.col("cd.code") == codes._c)).select(
+    coded = cond.unionByName(obs).unionByName(imm).select("_kind", "patient_id", F.explode("coding").alias("cd"))
+    allowed = F.lit(False)
+    for kind, labels in _FLAG_SOURCES.items():
+        allowed = allowed | ((F.col("_kind") == kind) & F.col("_label").isin(labels))
+    hits = coded.join(codes, (F.col("cd.system") == codes._s) & (F.col("cd.code") == codes._c)).where(allowed).select(
         "patient_id",
         (F.col("_label") == "HD").alias("hasHD"),
         (F.col("_label") == "CKD").alias("hasCKD"),
@@ -342,6 +360,7 @@ def risk_flag_rows(bundles: DataFrame, edges: DataFrame, members: DataFrame, uni
         (F.col("_label") == "VAX").alias("isCovidVaccinated"),
         F.lit(None).cast("struct<ts:timestamp,gender:string,birthDate:string,postalCode:string,country:string>").alias("demo"),
     )
+    false = F.lit(False)
     pats = bd.patients(entries, []).select(
         F.col("id").alias("patient_id"), false.alias("hasHD"), false.alias("hasCKD"),
         false.alias("hasBMIOver30"), false.alias("isCovidVaccinated"),

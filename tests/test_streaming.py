@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -108,3 +109,23 @@ def test_unique_documents_across_restart(spark):
     write_files(src, {"copy.json": first["b001.json"], "b009.json": docs(9, 10)["b009.json"]})
     out = jobs.run_unique_bundles(stream, "stream_test_unique.bundles", root).first()
     assert (out.files, out.distinct_documents, out.unparseable) == (7, 6, 1)
+
+
+def test_risk_rows_take_flags_from_the_right_resources(spark):
+    made_up = {"resourceType": "Bundle", "entry": [
+        {"fullUrl": "urn:uuid:p1", "resource": {"resourceType": "Patient", "id": "p1",
+                                              "address": [{"postalCode": "02139", "country": "US"}]}},
+        {"resource": {"resourceType": "Condition", "id": "c1", "subject": {"reference": "urn:uuid:p1"},
+                      "code": {"coding": [{"system": "urn:test", "code": "x"}, {"system": SNOMED, "code": "child-hd"}]}}},
+        {"resource": {"resourceType": "Observation", "id": "o1", "subject": {"reference": "Patient/p1"},
+                      "code": {"coding": [{"system": SNOMED, "code": "709044004"}]},
+                      "valueQuantity": {"value": 40, "code": "kg/m2"}}},
+    ]}
+    docs = spark.createDataFrame([("b.json", None, json.dumps(made_up))], "path string, modified timestamp, value string")
+    edges = spark.createDataFrame([(SNOMED, "child-hd", "56265001", None)],
+                                  "system string, child string, parent string, child_display string")
+    members = spark.createDataFrame([("https://terminology.example.org/fhir/ValueSet/covid-19-vaccines", "urn:test", "v")],
+                                    "url string, system string, code string")
+    units = spark.createDataFrame([("kg/m2", "g/m2", Decimal("1000"))], "code string, canonical_code string, factor decimal(19,9)")
+    view = jobs.risk_view_from_state(jobs.incremental_risk_view(jobs.risk_flag_rows(docs, edges, members, units)))
+    assert [tuple(r) for r in view.collect()] == [("p1", None, None, "02139", True, False, False, False)]
