@@ -53,3 +53,16 @@ def test_sources(spark):
                      tempfile.mkdtemp(prefix="carespark-lake-", dir="/tmp"), types=["Patient"])
     opened = catalog_source(spark, schema)
     assert set(opened) == {"Patient"} and opened["Patient"].count() > 0
+
+
+def test_command_line_runs_a_job(spark, tmp_path_factory):
+    from carespark.__main__ import JOBS, main
+
+    assert "covid_view" in JOBS
+    out = str(tmp_path_factory.mktemp("cli") / "counts")
+    assert main(["patients_by_gender", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == read_patients_gender_count(spark)
+
+
+def read_patients_gender_count(spark) -> int:
+    return spark.read.parquet(data_dir("sf0.001") + "/patients.parquet").select("gender").distinct().count()
