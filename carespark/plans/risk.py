@@ -26,7 +26,13 @@ from carespark.functions.references import patient_key
 from carespark.operators.quantities import canonicalize, exceeds, in_range
 from carespark.operators.reverse import attach_flags, flags_by_patient
 from carespark.operators.terminology import Concept, at_or_below, matching_codings, value_set
-from carespark.sources.tables import read_conditions, read_immunizations, read_observations, read_table
+from carespark.schemas import (
+    CONDITION_FLAGS_READ,
+    IMMUNIZATION_FLAGS_READ,
+    OBSERVATION_FLAGS_READ,
+    PATIENT_VIEW_READ,
+)
+from carespark.sources.tables import read_table
 
 HEART_DISEASE = Concept(SNOMED, "56265001", "HD")
 KIDNEY_DISEASE = Concept(SNOMED, "709044004", "CKD")
@@ -140,11 +146,12 @@ def build_risk_view_raw(
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    names = ["patients", "concept_edges", "valueset_members", "unit_factors"]
+    names = ["concept_edges", "valueset_members", "unit_factors"]
     tables = {n: read_table(spark, data_dir, n) for n in names}
-    tables["conditions"] = read_conditions(spark, data_dir)
-    tables["observations"] = read_observations(spark, data_dir)
-    tables["immunizations"] = read_immunizations(spark, data_dir)
+    tables["patients"] = read_table(spark, data_dir, "patients", PATIENT_VIEW_READ)
+    tables["conditions"] = read_table(spark, data_dir, "conditions", CONDITION_FLAGS_READ)
+    tables["observations"] = read_table(spark, data_dir, "observations", OBSERVATION_FLAGS_READ)
+    tables["immunizations"] = read_table(spark, data_dir, "immunizations", IMMUNIZATION_FLAGS_READ)
     return tables
 
 

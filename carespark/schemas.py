@@ -118,3 +118,10 @@ OBSERVATION_READ = (
     "valueQuantity struct<value:decimal(32,6),unit:string,code:string>, effectiveDateTime string"
 )
 IMMUNIZATION_READ = f"id string, patient {REFERENCE}, vaccineCode {CODING_KEYS}"
+
+# Narrowest reads for per-patient flags: links, coding keys and quantities only.
+CODING_KEYS_ONLY = "struct<coding:array<struct<system:string,code:string>>>"
+CONDITION_FLAGS_READ = f"subject {REFERENCE}, code {CODING_KEYS_ONLY}"
+OBSERVATION_FLAGS_READ = f"subject {REFERENCE}, code {CODING_KEYS_ONLY}, valueQuantity struct<value:decimal(32,6),code:string>"
+IMMUNIZATION_FLAGS_READ = f"patient {REFERENCE}, vaccineCode {CODING_KEYS_ONLY}"
+PATIENT_VIEW_READ = "id string, gender string, birthDate string, address array<struct<postalCode:string,country:string>>"
