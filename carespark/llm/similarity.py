@@ -5,11 +5,11 @@ metric.  Texts within a radius of each other are linked, and every text gets
 the smallest id that links reach.
 
 1. Texts with the same set become one node.
-2. Two linked sets share at least one of their rarest shingles, given a common
-   order of shingles; few enough to list.  Nodes that share any, directly or
-   through others, form a region.  The order comes from a fixed-size table of
-   shingle counts over all texts, so passages that many texts share seldom
-   lead to a region.  Any order gives the same links.
+2. Two linked sets differ in few shingles.  Dealt to more buckets than that, at
+   least one bucket holds the same shingles in both.  Nodes with an equal
+   bucket, directly or through others, form a region.  Very common shingles,
+   known from a fixed-size table of counts over all texts, are not dealt, so
+   that a passage which many texts share does not tie them.
 3. Nodes of a large region are dealt to their nearest pivots.  By the triangle
    inequality, a node can only have links into the cell of another pivot if
    that pivot is at most two radii farther than its own.  Such boundary nodes
@@ -34,11 +34,12 @@ from pyspark.sql import functions as F
 from carespark.llm.tables import VECTOR_SCHEMA, components, stored, summed, vector_rows
 from carespark.llm.text import Words, gram_hashes, mixed, slices, with_text_columns
 
-RARITY_SLOTS = 1 << 20
+COUNT_SLOTS = 1 << 20
 BLOCK_NODES = 400
 BLOCK_SHINGLES = 500_000
 MOST_PIVOTS = 16
 _FILTER_BITS = 1 << 24
+_SIZE_STEP = 1.3
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -57,46 +58,75 @@ def _node(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].view(np.int64))
 
 
-def _rarity(documents: DataFrame, words: int) -> np.ndarray:
-    """How common shingles are, as powers of two of the count in their slot."""
+def _common_slots(documents: DataFrame, words: int) -> np.ndarray:
+    """Slots of the table of shingle counts that stand out from the rest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = np.zeros(RARITY_SLOTS, np.int64)
+        slots = np.zeros(COUNT_SLOTS, np.int64)
         for batch in batches:
             for part in slices(batch):
                 found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part.column("text"), words)])
-                slots += np.bincount((found % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+                slots += np.bincount((found % np.uint64(COUNT_SLOTS)).astype(np.int64), minlength=COUNT_SLOTS)
         yield vector_rows(slots)
 
-    return np.log2(1 + summed(documents.select("text").mapInArrow(count, VECTOR_SCHEMA), RARITY_SLOTS)).astype(np.uint8)
+    counts = summed(documents.select("text").mapInArrow(count, VECTOR_SCHEMA), COUNT_SLOTS)
+    usual = np.median(counts)
+    return counts > usual + 8 * math.sqrt(usual) + 16
+
+
+def equal_marks(shingles: np.ndarray, dealt: np.ndarray, percent: int) -> np.ndarray:
+    """Marks of a set such that any two linked sets have one in common.
+
+    ``dealt`` are the shingles without very common ones.  Sets of similar size
+    use the same number of buckets; one close to the next size class also
+    gives the marks of that class.  Two linked sets differ in at most ``most``
+    buckets, so if only empty ones are equal, both sets have many of them, and
+    only then do empty buckets give marks.
+    """
+    size = len(shingles)
+    most = size * (100 - percent) // percent
+    if not most:
+        return np.zeros(0, np.int64)
+    level = lambda n: int(math.log(n + 0.5) / math.log(_SIZE_STEP))
+    marks = []
+    for size_class in range(level(size), level(100 * size // percent) + 1):
+        differing = int(_SIZE_STEP ** (size_class + 1) + 1) * (100 - percent) // percent
+        buckets = differing + differing // 10 + 2
+        at = ((dealt >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(at)
+        used, first = np.unique(at[order], return_index=True)
+        content = np.add.reduceat(mixed(dealt[order]), first) if len(order) else np.zeros(0, np.uint64)
+        if len(used) <= most:
+            content, used = np.append(content, np.zeros(buckets - len(used), np.uint64)), np.append(used, np.setdiff1d(np.arange(buckets), used))
+        marks.append(mixed(content + (used.astype(np.uint64) + np.uint64(size_class << 40)) * np.uint64(0x9E3779B97F4A7C15)))
+    return np.concatenate(marks).view(np.int64)
 
 
 def _signatures(documents: DataFrame, words: int, percent: int, key: str) -> DataFrame:
-    """Per row: id, number of shingles, node and its rarest shingles."""
-    rarity = documents.sparkSession.sparkContext.broadcast(_rarity(documents, words))
+    """Per row: id, number of shingles, node and marks."""
+    common = documents.sparkSession.sparkContext.broadcast(np.packbits(_common_slots(documents, words)))
+
+    def compute() -> Callable[[pa.Array], list[pa.Array]]:
+        skipped = np.unpackbits(common.value).astype(bool)
+
+        def signed(texts: pa.Array) -> list[pa.Array]:
+            rows = []
+            for found in shingle_sets(texts, words):
+                dealt = found[~skipped[(found % np.uint64(COUNT_SLOTS)).astype(np.int64)]]
+                rows.append((len(found), _node(found) if len(found) else None, equal_marks(found, dealt, percent)))
+            return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.list_(pa.int64()))]
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        rows = []
-        for found in shingle_sets(texts, words):
-            size = len(found)
-            first = size - -(-percent * size // 100) + 1
-            order = (rarity.value[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
-            rare = np.partition(order, first - 1)[:first].view(np.int64) if size else order.view(np.int64)
-            rows.append((size, _node(found) if size else None, rare))
-        return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.list_(pa.int64()))]
+        return signed
 
-    return with_text_columns(documents, "n_shingles long, node long, rare array<long>", lambda: compute, keep=[key])
+    return with_text_columns(documents, "n_shingles long, node long, marks array<long>", compute, keep=[key])
 
 
 def _regions(signatures: DataFrame) -> DataFrame:
-    """Nodes that may have links: ``node``, ``region`` and ``n_shingles``."""
-    nodes = stored(signatures.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare")), "nodes")
-    cells = nodes.select("node", F.explode("rare").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").drop("most")
-    edges = cells.join(shared, "cell").select(F.col("node").alias("a"), "b").where("a <> b")
-    tied = components(edges)
-    members = tied.select("node", F.col("root").alias("region")).unionByName(tied.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct())
-    return stored(members.join(nodes.select("node", "n_shingles"), "node"), "regions")
+    """``node`` and ``region`` of the nodes that may have links."""
+    marks = signatures.select("node", F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").drop("most")
+    tied = components(marks.join(shared, "mark").select(F.col("node").alias("a"), "b"))
+    return stored(tied.select("node", F.col("root").alias("region")).unionByName(tied.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct()), "regions")
 
 
 def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
@@ -124,7 +154,7 @@ def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
     found = documents.select("text").mapInArrow(some, "node long, shingles array<long>")
-    return stored(found.join(regions, "node").dropDuplicates(["node"]), "sets")
+    return stored(found.join(regions, "node").dropDuplicates(["node"]).withColumn("n_shingles", F.size("shingles").cast("long")), "sets")
 
 
 def _cells(members: DataFrame, radius: float) -> DataFrame:
@@ -230,7 +260,7 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     ids = stored(ids, "ids")
     several = ids.join(roots.select("root").distinct(), "root", "left_semi").groupBy("root").agg(F.min("id").alias("least"))
     named = ids.join(several, "root", "left").select("node", F.coalesce("least", "id").alias("component_id"))
-    return signatures.drop("rare").join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node")
+    return signatures.drop("marks").join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node")
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
