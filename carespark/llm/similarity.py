@@ -183,6 +183,7 @@ def _cells(members: DataFrame, radius: float) -> DataFrame:
     )
     visits = near.select("region", "node", F.get("to", F.lit(0))["pivot"].alias("own"), F.explode(F.filter("to", lambda t: t["distance"] <= F.get("to", F.lit(0))["distance"] + 2 * radius + 1e-9)).alias("to"))
     visits = visits.select("node", "region", F.col("to.pivot").alias("cell"), (F.col("to.pivot") == F.col("own")).alias("home")).join(large.select("node", "n_shingles"), "node")
+    visits = stored(visits, "visits")
     parts = lambda count, total: F.greatest(F.ceil(count / BLOCK_NODES), F.ceil(total / BLOCK_SHINGLES)).cast("int")
     blocks = visits.groupBy("region", "cell").agg(
         parts(F.count_if("home"), F.coalesce(F.sum(F.when(F.col("home"), F.col("n_shingles"))), F.lit(0))).alias("homes"), parts(F.count("*"), F.sum("n_shingles")).alias("guests")
