@@ -22,6 +22,7 @@ WORD_CLASS = r"[^\x20\x09-\x0D]"
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IN_WORD = (~_IS_SPACE).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -61,18 +62,21 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
 
 
 class Words:
-    """Words of a column of texts: byte spans, the row of each, and 64-bit hashes."""
+    """Words of a column of texts: byte spans, the row of each, and 64-bit hashes.
 
-    def __init__(self, column: pa.Array, lower: bool = True) -> None:
+    ``kinds`` may give each byte a kind, 0 between words; words then also end
+    where the kind changes.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = True, kinds: np.ndarray = _IN_WORD) -> None:
         raw, self.offsets = utf8(column)
         self.bytes = _LOWER[raw] if lower else raw
-        space = _IS_SPACE[self.bytes]
-        edge = np.zeros(len(raw) + 1, bool)
+        kind = kinds[self.bytes]
+        edge = np.ones(len(raw) + 1, bool)
+        edge[1:-1] = kind[1:] != kind[:-1]
         edge[self.offsets] = True
-        before = np.concatenate(([True], space[:-1])) if len(raw) else space
-        after = np.concatenate((space[1:], [True])) if len(raw) else space
-        self.starts = np.flatnonzero(~space & (before | edge[:-1]))
-        self.ends = np.flatnonzero(~space & (after | edge[1:])) + 1
+        self.starts = np.flatnonzero((kind > 0) & edge[:-1])
+        self.ends = np.flatnonzero((kind > 0) & edge[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
         """Row r has the words bounds[r] to bounds[r + 1]."""
 
