@@ -108,7 +108,10 @@ def with_secrets(documents: DataFrame, vocabulary: str | None = None, text: str
 
 
 def without_secrets(documents: DataFrame, vocabulary: str | None = None, mask: str = MASK) -> DataFrame:
-    """The documents with every secret in their ``text`` replaced by the mask; other texts stay as they are."""
+    """The documents with every secret in their ``text`` replaced by the mask.
+
+    Other texts stay as they are.  ``n_chars``, if there, counts the new text.
+    """
     ranks = _ranks(documents.sparkSession, vocabulary)
 
     def clean(texts: pa.Array) -> list[pa.Array]:
@@ -116,7 +119,11 @@ def without_secrets(documents: DataFrame, vocabulary: str | None = None, mask: s
         return [pa.array([masked(t, secrets_of(t, ranks), mask) if some else t for t, some in zip(texts.to_pylist(), likely, strict=True)], pa.string())]
 
     renamed = documents.withColumnRenamed("text", "_raw_text")
-    return with_text_columns(renamed, "text string", lambda: clean, "_raw_text", [c for c in renamed.columns if c != "_raw_text"]).select(documents.columns)
+    masked_texts = with_text_columns(renamed, "text string", lambda: clean, "_raw_text")
+    if "n_chars" in documents.columns:
+        changed = ~F.col("text").eqNullSafe(F.col("_raw_text"))
+        masked_texts = masked_texts.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
+    return masked_texts.select(documents.columns)
 
 
 def span_list(secrets: Column) -> Column:
