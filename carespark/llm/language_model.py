@@ -169,28 +169,27 @@ def text_scores(documents: DataFrame, held_out: Column, key: str = "doc_id") ->
     lexicon = Lexicon(counts)
     weights = train(_stretches(texts, lexicon), lexicon)
     shared = documents.sparkSession.sparkContext.broadcast((lexicon, weights))
-    known = listed.select("block", "word").join(counts.select("word", "n"), "word")
+    known = listed.select("block", "word").join(counts, "word")
 
     def score(block: pa.Table, words: pa.Table) -> pa.Table:
         lexicon, weights = shared.value
-        own, amounts = words.column("word").to_numpy(), words.column("n").to_numpy()
-        order = np.argsort(own)
-        own, amounts = own[order], amounts[order]
+        order = np.argsort(words.column("word").to_numpy())
+        own, amounts, classes = (words.column(c).to_numpy()[order] for c in ("word", "n", "class"))
+        own_symbols = lexicon.symbols(own, classes).astype(np.int16)
+        spread = np.where(own_symbols < FREQUENT_WORDS, 0.0, np.log10(amounts + 0.5) - np.log10(lexicon.rare[0] + 0.5 * (lexicon.rare[1] + 1))[classes])
+        plain = np.log10(amounts + 0.5) - np.log10(lexicon.tokens + 0.5 * (lexicon.words + 1))
         parts = []
         for batch in block.combine_chunks().to_batches():
             for part in slices(batch):
-                hashes, classes, bounds = _tokens(part.column("text"))
-                symbols = lexicon.symbols(hashes, classes)
-                count = amounts[np.searchsorted(own, hashes)]
-                spread = np.where(symbols < FREQUENT_WORDS, 0.0, np.log10(count + 0.5) - np.log10(lexicon.rare[0] + 0.5 * (lexicon.rare[1] + 1))[classes])
-                plain = np.log10(count + 0.5) - np.log10(lexicon.tokens + 0.5 * (lexicon.words + 1))
-                sums = [np.add.reduceat(v, bounds[:-1]) for v in (count > 0, plain, spread)]
-                parts.append((np.diff(bounds), symbols.astype(np.int16), sums[0], sums[1], sums[2]))
-        lengths, symbols, n_known, plain, spread = (np.concatenate(p) for p in zip(*parts, strict=True))
-        scores = recurrent.text_scores(weights, symbols.astype(np.int64), np.concatenate(([0], np.cumsum(lengths)))) / np.log(10) + spread
+                hashes, _, bounds = _tokens(part.column("text"))
+                at = np.searchsorted(own, hashes)
+                sums = [np.add.reduceat(v[at], bounds[:-1]) for v in ((amounts > 0).astype(np.int64), plain, spread)]
+                parts.append((np.diff(bounds), own_symbols[at], *sums))
+        lengths, symbols, n_known, base, rare = (np.concatenate(p) for p in zip(*parts, strict=True))
+        scores = recurrent.text_scores(weights, symbols.astype(np.int64), np.concatenate(([0], np.cumsum(lengths)))) / np.log(10) + rare
         return pa.table({
             "id": block.column("id"), "held_out": block.column("held_out"), "n_tokens": lengths.astype(np.int64), "n_known": n_known.astype(np.int64),
-            "train_tokens": np.full(len(lengths), lexicon.tokens, np.int64), "base_score": plain, "score": scores,
+            "train_tokens": np.full(len(lengths), lexicon.tokens, np.int64), "base_score": base, "score": scores,
         })
 
     schema = f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from carespark.llm.tables import VECTOR_SCHEMA, components, stored, summed, vector_rows
@@ -39,7 +40,7 @@ BLOCK_NODES = 400
 BLOCK_SHINGLES = 500_000
 MOST_PIVOTS = 16
 _FILTER_BITS = 1 << 24
-_SIZE_STEP = 1.3
+_SIZE_STEP = 1.6
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -102,30 +103,44 @@ def equal_marks(shingles: np.ndarray, dealt: np.ndarray, percent: int) -> np.nda
     return np.concatenate(marks).view(np.int64)
 
 
-def _signatures(documents: DataFrame, words: int, percent: int, key: str) -> DataFrame:
-    """Per row: id, number of shingles, node and marks."""
-    common = documents.sparkSession.sparkContext.broadcast(np.packbits(_common_slots(documents, words)))
+def _signatures(documents: DataFrame, words: int, key: str) -> DataFrame:
+    """Per row: id, number of shingles and node."""
 
-    def compute() -> Callable[[pa.Array], list[pa.Array]]:
-        skipped = np.unpackbits(common.value).astype(bool)
+    def sign(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(texts, words)
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([_node(s) if len(s) else None for s in sets], pa.int64())]
+
+    return with_text_columns(documents, "n_shingles long, node long", lambda: sign, keep=[key])
+
+
+def _marks(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``mark`` and ``node``: nodes with a mark in common may have links.
 
-        def signed(texts: pa.Array) -> list[pa.Array]:
-            rows = []
-            for found in shingle_sets(texts, words):
-                dealt = found[~skipped[(found % np.uint64(COUNT_SLOTS)).astype(np.int64)]]
-                rows.append((len(found), _node(found) if len(found) else None, equal_marks(found, dealt, percent)))
-            return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.list_(pa.int64()))]
+    Nodes that share a mark within a slice of texts are tied there, by a mark
+    of their own, and only one of them goes on with the shared one.  So a mark
+    of very many texts reaches the shuffle a few times only.
+    """
+    common = documents.sparkSession.sparkContext.broadcast(np.packbits(_common_slots(documents, words)))
 
-        return signed
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        skipped = np.unpackbits(common.value).astype(bool)
+        for batch in batches:
+            for part in slices(batch):
+                found = {_node(s): s for s in shingle_sets(part.column("text"), words) if len(s)}
+                each = [equal_marks(s, s[~skipped[(s % np.uint64(COUNT_SLOTS)).astype(np.int64)]], percent) for s in found.values()]
+                nodes = np.repeat(np.fromiter(found, np.int64, len(found)), [len(m) for m in each])
+                marks, first, at = np.unique(np.concatenate([np.zeros(0, np.int64), *each]), return_index=True, return_inverse=True)
+                ties = np.stack((nodes[first][at], nodes), axis=1)
+                ties = np.unique(ties[ties[:, 0] != ties[:, 1]], axis=0)
+                own = mixed(ties[:, 0].view(np.uint64) + mixed(ties[:, 1].copy().view(np.uint64))).view(np.int64) if len(ties) else ties[:, 0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((marks, own, own))), pa.array(np.concatenate((nodes[first], ties[:, 0], ties[:, 1])))], ["mark", "node"])
 
-    return with_text_columns(documents, "n_shingles long, node long, marks array<long>", compute, keep=[key])
+    return documents.select("text").mapInArrow(run, "mark long, node long")
 
 
-def _regions(signatures: DataFrame) -> DataFrame:
+def _regions(marks: DataFrame) -> DataFrame:
     """``node`` and ``region`` of the nodes that may have links."""
-    marks = signatures.select("node", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").drop("most")
-    tied = components(marks.join(shared, "mark").select(F.col("node").alias("a"), "b"))
+    tied = components(marks.withColumn("low", F.min("node").over(W.partitionBy("mark"))).select(F.col("node").alias("a"), F.col("low").alias("b")))
     return stored(tied.select("node", F.col("root").alias("region")).unionByName(tied.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct()), "regions")
 
 
@@ -252,8 +267,8 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     smallest key that links reach.  ``node`` is the same for equal sets.
     """
     texts = documents.select(key, "text")
-    signatures = stored(_signatures(texts, words, percent, key), "signatures")
-    regions = _regions(signatures)
+    signatures = stored(_signatures(texts, words, key), "signatures")
+    regions = _regions(_marks(texts, words, percent))
     members = _sets_of(texts, regions, words)
     links = _cells(members, 1 - percent / 100).groupBy("region", "cell", "home_block", "guest_block").applyInArrow(_linked(percent), "a long, b long")
     roots = components(links)
@@ -261,7 +276,7 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     ids = stored(ids, "ids")
     several = ids.join(roots.select("root").distinct(), "root", "left_semi").groupBy("root").agg(F.min("id").alias("least"))
     named = ids.join(several, "root", "left").select("node", F.coalesce("least", "id").alias("component_id"))
-    return signatures.drop("marks").join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node")
+    return signatures.join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node")
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
