@@ -138,10 +138,13 @@ def _marks(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("text").mapInArrow(run, "mark long, node long")
 
 
-def _regions(marks: DataFrame) -> DataFrame:
-    """``node`` and ``region`` of the nodes that may have links."""
+def _regions(marks: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``node``, ``region`` and ``n_shingles`` of the nodes that may have links, with the region's ``nodes`` and ``total`` shingles."""
     tied = components(marks.withColumn("low", F.min("node").over(W.partitionBy("mark"))).select(F.col("node").alias("a"), F.col("low").alias("b")))
-    return stored(tied.select("node", F.col("root").alias("region")).unionByName(tied.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct()), "regions")
+    members = tied.select("node", F.col("root").alias("region")).unionByName(tied.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct())
+    sizes = signatures.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
+    sized = stored(members.join(sizes, "node"), "members")
+    return stored(sized.join(sized.groupBy("region").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("total")), "region"), "regions")
 
 
 def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
@@ -169,21 +172,26 @@ def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
     found = documents.select("text").mapInArrow(some, "node long, shingles array<long>")
-    return stored(found.join(regions, "node").dropDuplicates(["node"]).withColumn("n_shingles", F.size("shingles").cast("long")), "sets")
+    return found.join(regions, "node").dropDuplicates(["node"])
 
 
-def _cells(members: DataFrame, radius: float) -> DataFrame:
-    """Deal nodes of large regions to pivots and let boundary nodes visit other cells.
+def _blocks(documents: DataFrame, regions: DataFrame, words: int, radius: float) -> DataFrame:
+    """A row for each block that a node takes part in, with its shingles.
 
-    Returns a row per block that a node takes part in: the block's key and
-    whether the node is at home there.
+    A small region is one block.  ``home`` and ``guest`` tell the two sides of a block.
     """
-    totals = members.groupBy("region").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("total"))
-    sized = members.join(totals, "region")
     small = f"nodes <= {BLOCK_NODES} and total <= {BLOCK_SHINGLES}"
-    single = sized.where(small).select("region", F.lit(0).cast("long").alias("cell"), F.lit(0).alias("home_block"), F.lit(0).alias("guest_block"), F.lit(True).alias("home"), F.lit(True).alias("guest"), "node", "n_shingles", "shingles")
+    single = _sets_of(documents, regions.where(small), words).select(
+        "region", F.lit(0).cast("long").alias("cell"), F.lit(0).alias("home_block"), F.lit(0).alias("guest_block"), F.lit(True).alias("home"), F.lit(True).alias("guest"), "node", "n_shingles", "shingles"
+    )
+    rest = regions.where(f"not ({small})")
+    if rest.isEmpty():
+        return single
+    return single.unionByName(_cells(stored(_sets_of(documents, rest, words), "large-regions"), radius))
+
 
-    large = stored(sized.where(f"not ({small})"), "large-regions")
+def _cells(large: DataFrame, radius: float) -> DataFrame:
+    """Deal nodes of large regions to pivots and let boundary nodes visit other cells."""
     chosen = F.least(F.lit(MOST_PIVOTS), F.ceil(F.col("nodes") / BLOCK_NODES) * 2)
     is_pivot = (F.col("node") == F.col("region")) | (F.pmod(F.xxhash64("node"), F.col("nodes")) < chosen)
     pivots = large.where(is_pivot).select("region", F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
@@ -208,7 +216,7 @@ def _cells(members: DataFrame, radius: float) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     at_home = dealt.where("home").select("region", "cell", number("homes", 1).alias("home_block"), every("guests").alias("guest_block"), F.lit(True).alias("home"), F.lit(False).alias("guest"), "node")
     visiting = dealt.select("region", "cell", every("homes").alias("home_block"), number("guests", 2).alias("guest_block"), F.lit(False).alias("home"), F.lit(True).alias("guest"), "node")
-    return single.unionByName(at_home.unionByName(visiting).join(large.select("node", "n_shingles", "shingles"), "node"))
+    return at_home.unionByName(visiting).join(large.select("node", "n_shingles", "shingles"), "node")
 
 
 def overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
@@ -268,9 +276,8 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     """
     texts = documents.select(key, "text")
     signatures = stored(_signatures(texts, words, key), "signatures")
-    regions = _regions(_marks(texts, words, percent))
-    members = _sets_of(texts, regions, words)
-    links = _cells(members, 1 - percent / 100).groupBy("region", "cell", "home_block", "guest_block").applyInArrow(_linked(percent), "a long, b long")
+    regions = _regions(_marks(texts, words, percent), signatures)
+    links = _blocks(texts, regions, words, 1 - percent / 100).groupBy("region", "cell", "home_block", "guest_block").applyInArrow(_linked(percent), "a long, b long")
     roots = components(links)
     ids = signatures.where("node is not null").groupBy("node").agg(F.min(key).alias("id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = stored(ids, "ids")
