@@ -3,9 +3,8 @@
 A coding is matched by its ``system|code`` token (the FHIR token spelling;
 system URIs do not contain ``|``).  The Column and SQL forms test the codings
 of one row against an expanded code set inlined as a hash-set literal, so
-they run inside the row with no join; the set is gathered only after its size
-is checked.  For code sets beyond the limit use the join form in
-``operators.terminology.matching_codings``.
+they run inside the row with no join.  For very large code sets the join form
+in ``operators.terminology.matching_codings`` is faster.
 """
 
 from __future__ import annotations
@@ -16,15 +15,10 @@ from pyspark.sql import functions as F
 from carespark.schemas import CODING
 from carespark.operators.terminology import Concept, at_or_above, at_or_below, value_set
 
-# Largest code set inlined into an expression.
-INLINE_CODE_LIMIT = 100_000
-
 CODING_ARRAY_SQL_TYPE = f"ARRAY<{CODING}>"
 
 
-def _tokens(codes: DataFrame, rows: int) -> list[str]:
-    if rows > INLINE_CODE_LIMIT:
-        raise ValueError(f"code set of {rows} rows is too large to inline; use the join form")
+def _tokens(codes: DataFrame) -> list[str]:
     return sorted(
         f"{r.system}|{r.code}" for r in codes.select("system", "code").distinct().collect()
         if r.system is not None and r.code is not None
@@ -40,23 +34,19 @@ def codings_in(codings: Column, tokens: list[str]) -> Column:
 
 def subsumed_by(codings: Column, edges: DataFrame, concept: Concept) -> Column:
     """Some coding is at or below ``concept`` (a concept subsumes itself)."""
-    codes, n = at_or_below(edges, [concept])
-    return codings_in(codings, _tokens(codes, n))
+    codes, _ = at_or_below(edges, [concept])
+    return codings_in(codings, _tokens(codes))
 
 
 def subsumes(codings: Column, edges: DataFrame, concept: Concept) -> Column:
     """Some coding is at or above ``concept``."""
-    codes, n = at_or_above(edges, [concept])
-    return codings_in(codings, _tokens(codes, n))
+    codes, _ = at_or_above(edges, [concept])
+    return codings_in(codings, _tokens(codes))
 
 
 def member_of(codings: Column, members: DataFrame, url: str) -> Column:
-    """Some coding belongs to the value set ``url``; an unknown url raises."""
-    codes = value_set(members, url)
-    n = codes.count()
-    if n == 0:
-        raise ValueError(f"unknown value set: {url}")
-    return codings_in(codings, _tokens(codes, n))
+    """Some coding belongs to the value set ``url``; false for a value set without members."""
+    return codings_in(codings, _tokens(value_set(members, url)))
 
 
 def _sql_literal(text: str) -> str:
@@ -87,24 +77,20 @@ def register_subsumed_by(
     spark: SparkSession, name: str, edges: DataFrame, concept: Concept, coding_type: str = CODING_ARRAY_SQL_TYPE
 ) -> None:
     """SQL function: some coding is at or below ``concept``."""
-    codes, n = at_or_below(edges, [concept])
-    register_code_set_function(spark, name, _tokens(codes, n), coding_type)
+    codes, _ = at_or_below(edges, [concept])
+    register_code_set_function(spark, name, _tokens(codes), coding_type)
 
 
 def register_subsumes(
     spark: SparkSession, name: str, edges: DataFrame, concept: Concept, coding_type: str = CODING_ARRAY_SQL_TYPE
 ) -> None:
     """SQL function: some coding is at or above ``concept``."""
-    codes, n = at_or_above(edges, [concept])
-    register_code_set_function(spark, name, _tokens(codes, n), coding_type)
+    codes, _ = at_or_above(edges, [concept])
+    register_code_set_function(spark, name, _tokens(codes), coding_type)
 
 
 def register_member_of(
     spark: SparkSession, name: str, members: DataFrame, url: str, coding_type: str = CODING_ARRAY_SQL_TYPE
 ) -> None:
     """SQL function: some coding belongs to value set ``url``."""
-    codes = value_set(members, url)
-    n = codes.count()
-    if n == 0:
-        raise ValueError(f"unknown value set: {url}")
-    register_code_set_function(spark, name, _tokens(codes, n), coding_type)
+    register_code_set_function(spark, name, _tokens(value_set(members, url)), coding_type)

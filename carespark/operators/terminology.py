@@ -40,7 +40,7 @@ def concepts_of(edges: DataFrame) -> DataFrame:
     )
 
 
-def _reach(start: DataFrame, edges: DataFrame, upward: bool, max_rounds: int = 10_000) -> tuple[DataFrame, int]:
+def _reach(start: DataFrame, edges: DataFrame, upward: bool) -> tuple[DataFrame, int]:
     """Iterate ``start`` (system, origin, code) along the edges until closed.
 
     Upward rounds replace ``code`` with its parents, downward rounds with its
@@ -62,7 +62,7 @@ def _reach(start: DataFrame, edges: DataFrame, upward: bool, max_rounds: int = 1
     parts: list[DataFrame] = []
     total = 0
     frontier = start
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e_join, (frontier.system == e_join._s) & (frontier.code == e_join._from)).select(
             "system", "origin", F.col("_to").alias("code")
         )
@@ -74,8 +74,6 @@ def _reach(start: DataFrame, edges: DataFrame, upward: bool, max_rounds: int = 1
         parts.append(new)
         total += n
         frontier = new
-    else:
-        raise RuntimeError("hierarchy search did not converge")
     if not parts:
         return start.limit(0), 0
     return _union_all(parts), total
@@ -125,7 +123,7 @@ def strict_reach(edges: DataFrame, upward: bool) -> DataFrame:
     return up.select("system", F.col("code").alias("origin"), F.col("origin").alias("code"))
 
 
-def all_pairs(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, int]:
+def all_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
     """Every (system, origin, code) with ``code`` above ``origin``, by path doubling.
 
     Starting from the edges, each round composes the pairs found in the
@@ -138,7 +136,7 @@ def all_pairs(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, in
     e = edges_of(edges).select("system", F.col("child").alias("origin"), F.col("parent").alias("code"))
     delta, total = counted_checkpoint(e)
     parts = [delta]
-    for _ in range(max_rounds):
+    while True:
         known = _union_all(parts)
         k = small_side(known.select(F.col("system").alias("ks"), F.col("origin").alias("ko"), F.col("code").alias("kc")), total)
         d = delta.select(F.col("system").alias("ds"), F.col("origin").alias("do"), F.col("code").alias("dc"))
@@ -158,8 +156,6 @@ def all_pairs(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, in
             break
         parts.append(delta)
         total += n
-    else:
-        raise RuntimeError("closure did not converge")
     return _union_all(parts), total
 
 
@@ -208,9 +204,8 @@ def _scan_fingerprint(edges: DataFrame) -> tuple[int, int]:
 def _expand(edges: DataFrame, concepts: list[Concept], upward: bool) -> tuple[DataFrame, int]:
     """Codes at or below (above) each concept, labelled; cached per concept.
 
-    Looks the concepts up in the hierarchy's closure (computed once per
-    application and edge content by path doubling), so any later set of
-    targets costs one small job.  Each concept includes itself.
+    Searches from the concepts along the edges, so the cost follows their own
+    branches and not the whole hierarchy.  Each concept includes itself.
     """
     spark = edges.sparkSession
     base = (spark.sparkContext.applicationId, upward, edges_fingerprint(edges))
@@ -218,13 +213,12 @@ def _expand(edges: DataFrame, concepts: list[Concept], upward: bool) -> tuple[Da
     if missing:
         tokens = [Concept(c.system, c.code, f"{c.system}|{c.code}") for c in missing]
         start = _concept_frame(edges, tokens)
-        pairs = strict_reach(edges, upward=upward)
-        t = F.broadcast(start.select(F.col("system").alias("_s"), F.col("code").alias("_c"), "label"))
-        reached = pairs.join(t, (pairs.system == t._s) & (pairs.origin == t._c)).select("system", "code", "label")
-        found, n = counted_checkpoint(start.unionByName(reached).distinct())
+        reached, _ = _reach(_as_start(start), edges, upward)
+        found, _ = counted_checkpoint(_with_targets(start, reached))
+        rows = {r.label: r["count"] for r in found.groupBy("label").count().collect()}
         for c in tokens:
             codes = found.where(F.col("label") == F.lit(c.label)).select("system", "code")
-            _EXPANSIONS[base + (c.system, c.code)] = (codes, n)
+            _EXPANSIONS[base + (c.system, c.code)] = (codes, rows[c.label])
     parts = []
     total = 0
     for c in concepts:
@@ -274,7 +268,7 @@ def _with_targets(targets: DataFrame, reached: DataFrame) -> DataFrame:
     return targets.select("system", "code", "label").unionByName(found).distinct()
 
 
-def levels_from_roots(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def levels_from_roots(edges: DataFrame) -> DataFrame:
     """Least number of edges from each code up to a code without parent.
 
     Returns (system, code, depth) for codes that reach a root; codes whose
@@ -289,9 +283,7 @@ def levels_from_roots(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     parts = [level]
     total = n
     depth = 0
-    for _ in range(max_rounds):
-        if n == 0:
-            break
+    while n:
         depth += 1
         step = (
             level.join(children, (level.system == children._s) & (level.code == children._p))

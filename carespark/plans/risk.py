@@ -160,24 +160,27 @@ def covid_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_risk_view(**_inputs(spark, data_dir))
 
 
-# The SQL twin in Spark SQL: left joins from every patient to the distinct
-# patient keys of matching children; a match becomes a flag.  Each subquery
-# is aggregated to one row per patient before it is joined.
+# The risk view in Spark SQL.  Each child table is read once and gives its rows'
+# findings as bits; a patient's bits are combined before the one join.
 RISK_VIEW_SPARK_SQL = """
-SELECT p.id, p.gender, p.birthDate, get(p.address, 0).postalCode AS postalCode,
-       NOT isnull(hd.pid) AS hasHD,
-       NOT isnull(ckd.pid) AS hasCKD,
-       NOT isnull(bmi.pid) AS hasBMIOver30,
-       NOT isnull(vax.pid) AS isCovidVaccinated
-FROM {patients} p
-LEFT OUTER JOIN (SELECT DISTINCT patient_key(subject.reference) AS pid FROM {conditions}
-                 WHERE is_heart_disease(code.coding)) hd ON p.id = hd.pid
-LEFT OUTER JOIN (SELECT DISTINCT patient_key(subject.reference) AS pid FROM {conditions}
-                 WHERE is_kidney_disease(code.coding)) ckd ON p.id = ckd.pid
-LEFT OUTER JOIN (SELECT DISTINCT patient_key(subject.reference) AS pid FROM {observations}
-                 WHERE is_body_mass_index(code.coding) AND valueQuantity.value > 30) bmi ON p.id = bmi.pid
-LEFT OUTER JOIN (SELECT DISTINCT patient_key(patient.reference) AS pid FROM {immunizations}
-                 WHERE is_covid_vaccine(vaccineCode.coding)) vax ON p.id = vax.pid
+WITH findings AS (
+  SELECT patient_key(subject.reference) AS patient,
+         if(is_heart_disease(code.coding), 1, 0) + if(is_kidney_disease(code.coding), 2, 0) AS bits
+  FROM {conditions}
+  UNION ALL
+  SELECT patient_key(subject.reference), 4 FROM {observations}
+  WHERE valueQuantity.value > 30 AND is_body_mass_index(code.coding)
+  UNION ALL
+  SELECT patient_key(patient.reference), 8 FROM {immunizations}
+  WHERE is_covid_vaccine(vaccineCode.coding)
+),
+known AS (SELECT patient, bit_or(bits) AS bits FROM findings WHERE bits > 0 GROUP BY patient)
+SELECT id, gender, birthDate, get(address, 0).postalCode AS postalCode,
+       coalesce(bits & 1 > 0, false) AS hasHD,
+       coalesce(bits & 2 > 0, false) AS hasCKD,
+       coalesce(bits & 4 > 0, false) AS hasBMIOver30,
+       coalesce(bits & 8 > 0, false) AS isCovidVaccinated
+FROM {patients} LEFT JOIN known ON id = patient
 """
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carespark.functions.documents import one_value
+
 
 def _get(v: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(v, path, dtype)
@@ -26,7 +28,7 @@ def bundle_entries(docs: DataFrame, value: str = "value", keep: list[str] | None
     used to resolve references of the entry.
     """
     keep = keep if keep is not None else [c for c in docs.columns if c != value]
-    doc = F.try_parse_json(F.col(value))
+    doc = one_value(F.col(value))
     entries = _get(doc, "$.entry", "array<variant>")
     links = F.filter(
         F.transform(
@@ -55,8 +57,8 @@ def resolve(reference: Column, links: Column) -> Column:
 
 
 def parseable(docs: DataFrame, value: str = "value") -> Column:
-    """True when the document parses as JSON."""
-    return F.try_parse_json(F.col(value)).isNotNull()
+    """True when the document is exactly one JSON value."""
+    return one_value(F.col(value)).isNotNull()
 
 
 def conditions(entries: DataFrame, keep: list[str]) -> DataFrame:

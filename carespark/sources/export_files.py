@@ -9,7 +9,9 @@ in Spark.
 
 from __future__ import annotations
 
+import errno
 import json
+import time
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,18 @@ from carespark.sources.manifests import listed_files
 
 EXPORT_LINE_SCHEMA = "resource_type string, file string, line_no bigint, value string"
 
-# Listed files are export metadata (one row per file); a manifest set beyond
-# this many files is read in several loads.
-MAX_FILES_PER_LOAD = 100_000
+def _opened(request: urllib.request.Request, tries: int = 4):
+    """The response, or None when the file does not exist; other failures are tried again, then raised."""
+    for left in range(tries - 1, -1, -1):
+        try:
+            return urllib.request.urlopen(request, timeout=300)
+        except OSError as error:
+            reason = getattr(error, "reason", error)
+            if getattr(error, "code", None) in (404, 410) or isinstance(reason, FileNotFoundError) or getattr(reason, "errno", None) == errno.ENOENT:
+                return None
+            if not left or getattr(error, "code", None) in (400, 401, 403):
+                raise
+            time.sleep(2 ** (tries - left))
 
 
 class _ExportFileReader(DataSourceReader):
@@ -40,12 +51,11 @@ class _ExportFileReader(DataSourceReader):
         if self.token:
             request.add_header("Authorization", f"Bearer {self.token}")
         request.add_header("Accept", "application/fhir+ndjson")
-        try:
-            response = urllib.request.urlopen(request)
-        except (OSError, ValueError):
+        response = _opened(request)
+        if response is None:
             if self.ignore_missing:
                 return
-            raise
+            raise FileNotFoundError(url)
         with response:
             for line_no, raw in enumerate(response):
                 text = raw.decode("utf-8")
@@ -88,9 +98,7 @@ def read_listed_files(
     """Lines of every file the manifests list, fetched in parallel on executors."""
     register(spark)
     listed = listed_files(manifests).select("type", "url").orderBy("url")
-    entries = [[r.type, r.url] for r in listed.limit(MAX_FILES_PER_LOAD + 1).collect()]
-    if len(entries) > MAX_FILES_PER_LOAD:
-        raise ValueError(f"more than {MAX_FILES_PER_LOAD} listed files; load the manifests in parts")
+    entries = [[r.type, r.url] for r in listed.collect()]
     reader = spark.read.format("fhir_export").option("entries", json.dumps(entries))
     reader = reader.option("ignoreMissing", str(ignore_missing).lower())
     if token:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark import storage
+from carespark.functions.documents import one_object
 from carespark.functions.references import versioned_id
 from carespark.schemas import resource_schema
 from carespark.session import run_id
@@ -45,7 +46,7 @@ def classify(lines: DataFrame, value: str = "value") -> DataFrame:
     ``reason`` is NULL for accepted lines: a JSON object with a non-empty
     string id.  The type comes from the ``file`` column when present.
     """
-    doc = F.try_parse_json(F.col(value))
+    doc = one_object(F.col(value))
     out = lines.withColumn("_doc", doc)
     raw_id = F.variant_get(F.col("_doc"), "$.id", "variant")
     is_string_id = F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False))

@@ -149,19 +149,12 @@ def run_conditions_append(bundles: DataFrame, root: str) -> DataFrame:
     return run_append(condition_rows(bundles), f"{root.rstrip('/')}/conditions")
 
 
-# Largest code set matched inside the row of a stream (a hash-set lookup).
-STREAM_CODE_SET_LIMIT = 100_000
-
-
-def code_set_predicate(targets: DataFrame, rows: int):
+def code_set_predicate(targets: DataFrame):
     """Predicate over a coding struct: its (system, code) is one of ``targets``.
 
     Streams match codings inside the row so that an entry with several
-    matching codings still yields one row, without state.  The code set is
-    gathered only after its size is checked.
+    matching codings still yields one row, without state.
     """
-    if rows > STREAM_CODE_SET_LIMIT:
-        raise ValueError(f"code set of {rows} rows exceeds {STREAM_CODE_SET_LIMIT}")
     keys = [f"{r.system}\u0000{r.code}" for r in targets.select("system", "code").distinct().collect()]
     return lambda c: F.concat(c.system, F.lit("\u0000"), c.code).isin(keys)
 
@@ -176,16 +169,19 @@ def bmi_alerts(bundles: DataFrame, unit_factors: DataFrame, edges: DataFrame | N
         def is_bmi(c):
             return (c.system == F.lit(BODY_MASS_INDEX.system)) & (c.code == F.lit(BODY_MASS_INDEX.code))
     else:
-        targets, n = at_or_below(edges, [BODY_MASS_INDEX])
-        is_bmi = code_set_predicate(targets, n)
+        targets, _ = at_or_below(edges, [BODY_MASS_INDEX])
+        is_bmi = code_set_predicate(targets)
     obs = bd.observations(bd.bundle_entries(bundles, keep=BUNDLE_KEEP), BUNDLE_KEEP)
     hits = obs.where(F.coalesce(F.exists("coding", is_bmi), F.lit(False)))
     q = hits.withColumn("_q", F.struct(F.col("value").alias("value"), F.col("unit").alias("code")))
-    canon = canonicalize(q.where(in_range(F.col("value"))), "_q", unit_factors)
-    return canon.where(
-        (F.col("canonical_code") == BMI_CANONICAL_UNIT)
-        & (F.col("canonical_value") > F.lit(BMI_CANONICAL_THRESHOLD))
-    ).select("path", "modified", "id", "subject", "value")
+    canon = canonicalize(q, "_q", unit_factors)
+    # Values too large for a canonical value are compared in their own unit.
+    grams = {r.code: r.factor for r in unit_factors.where(F.col("canonical_code") == BMI_CANONICAL_UNIT).select("code", "factor").collect()}
+    large = F.lit(False)
+    for code, factor in grams.items():
+        large = large | ((F.col("unit") == code) & (F.col("value") > F.lit(BMI_CANONICAL_THRESHOLD) / F.lit(factor)))
+    above = (F.col("canonical_code") == BMI_CANONICAL_UNIT) & (F.col("canonical_value") > F.lit(BMI_CANONICAL_THRESHOLD))
+    return canon.where(F.when(in_range(F.col("value")), above).otherwise(large)).select("path", "modified", "id", "subject", "value")
 
 
 def run_bmi_alerts(bundles: DataFrame, unit_factors: DataFrame, root: str, edges: DataFrame | None = None) -> DataFrame:
@@ -290,7 +286,7 @@ def ndjson_file_lines(files: DataFrame) -> DataFrame:
     ``files`` has ``file`` and ``value`` (the whole text); one trailing line
     break ends the file and does not start a line.
     """
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select("file", F.posexplode(F.split(text, "\n")).alias("line_no", "value")).select(
         "file", F.col("line_no").cast("bigint").alias("line_no"), "value"
     )

@@ -78,8 +78,8 @@ def test_column_terminology_predicates(spark):
     assert {r.id: (r.hd, r.vs) for r in out.collect()} == {
         "1": (True, False), "2": (False, True), "3": (False, False), "4": (False, False)
     }
-    with pytest.raises(ValueError):
-        member_of(F.col("code.coding"), members, "urn:missing")
+    missing = rows.select(member_of(F.col("code.coding"), members, "urn:missing").alias("vs"))
+    assert [r.vs for r in missing.collect()] == [False] * 4
 
 
 def test_patient_key(spark):
