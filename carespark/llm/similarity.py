@@ -10,7 +10,8 @@ the smallest id that links reach.
    bucket, directly or through others, form a region.  Very common shingles,
    known from a fixed-size table of counts over all texts, are not dealt, so
    that a passage which many texts share does not tie them.
-3. Nodes of a large region are dealt to their nearest pivots.  By the triangle
+3. A large region is dealt anew, in another way, which parts nodes that met by
+   chance.  What stays large is dealt to nearest pivots.  By the triangle
    inequality, a node can only have links into the cell of another pivot if
    that pivot is at most two radii farther than its own.  Such boundary nodes
    visit that cell as well.  Cells with many nodes are joined block by block.
@@ -24,10 +25,11 @@ a shingle count as one shingle.  Nodes are told apart by 64-bit digests.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -75,31 +77,41 @@ def _common_slots(documents: DataFrame, words: int) -> np.ndarray:
     return counts > usual + 8 * math.sqrt(usual) + 16
 
 
-def equal_marks(shingles: np.ndarray, dealt: np.ndarray, percent: int) -> np.ndarray:
+def equal_marks(shingles: np.ndarray, dealt: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
     """Marks of a set such that any two linked sets have one in common.
 
-    ``dealt`` are the shingles without very common ones.  Sets of similar size
-    use the same number of buckets; one close to the next size class also
-    gives the marks of that class.  Two linked sets differ in at most ``most``
-    buckets, so if only empty ones are equal, both sets have many of them, and
-    only then do empty buckets give marks.
+    Sets of similar size use the same number of buckets; one close to the next
+    size class also gives the marks of that class.  Linked sets of ``n`` and
+    ``m`` shingles differ in ``(n + m) * (100 - percent) / (100 + percent)`` at
+    most, so fewer buckets than there are can differ.  ``dealt`` are the
+    shingles without very common ones.  A set whose dealt shingles fill more
+    buckets than can differ has a filled one in common with each linked set.
+    Other sets deal all their shingles a second time, and if even those fill
+    few buckets, the empty ones give marks too.  ``seed`` picks the dealing.
     """
     size = len(shingles)
-    most = size * (100 - percent) // percent
-    if not most:
-        return np.zeros(0, np.int64)
     level = lambda n: int(math.log(n + 0.5) / math.log(_SIZE_STEP))
-    marks = []
+    marks = [np.zeros(0, np.uint64)]
     for size_class in range(level(size), level(100 * size // percent) + 1):
-        differing = int(_SIZE_STEP ** (size_class + 1) + 1) * (100 - percent) // percent
-        buckets = differing + differing // 10 + 2
-        at = ((dealt >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(at)
-        used, first = np.unique(at[order], return_index=True)
-        content = np.add.reduceat(mixed(dealt[order]), first) if len(order) else np.zeros(0, np.uint64)
-        if len(used) <= most:
-            content, used = np.append(content, np.zeros(buckets - len(used), np.uint64)), np.append(used, np.setdiff1d(np.arange(buckets), used))
-        marks.append(mixed(content + (used.astype(np.uint64) + np.uint64(size_class << 40)) * np.uint64(0x9E3779B97F4A7C15)))
+        largest = int(_SIZE_STEP ** (size_class + 1))
+        most = (size + min(largest, 100 * size // percent)) * (100 - percent) // (100 + percent)
+        if not most:
+            continue
+        differing = 2 * largest * (100 - percent) // (100 + percent)
+        buckets = differing + differing // 20 + 2
+        for turn, some in enumerate((dealt, shingles)):
+            hashes = mixed(some + np.uint64(seed % (1 << 64)))
+            at = ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(at)
+            used, first = np.unique(at[order], return_index=True)
+            content = np.add.reduceat(hashes[order], first) if len(order) else hashes
+            few = len(used) <= most
+            if few and turn:
+                content, used = np.append(content, np.zeros(buckets - len(used), np.uint64)), np.append(used, np.setdiff1d(np.arange(buckets), used))
+            place = mixed(used.astype(np.uint64) + np.uint64((2 * size_class + turn << 40) + 1) + np.uint64(seed % (1 << 64)))
+            marks.append(mixed(content + place))
+            if not few:
+                break
     return np.concatenate(marks).view(np.int64)
 
 
@@ -113,31 +125,50 @@ def _signatures(documents: DataFrame, words: int, key: str) -> DataFrame:
     return with_text_columns(documents, "n_shingles long, node long", lambda: sign, keep=[key])
 
 
-def _marks(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``mark`` and ``node``: nodes with a mark in common may have links.
+def _ties(sets: dict[int, np.ndarray], seeds: Iterable[int], skipped: np.ndarray, percent: int) -> pa.RecordBatch:
+    """``mark`` and ``node`` of some nodes.
 
-    Nodes that share a mark within a slice of texts are tied there, by a mark
-    of their own, and only one of them goes on with the shared one.  So a mark
-    of very many texts reaches the shuffle a few times only.
+    Nodes that share a mark here are tied at once, by a mark of their own, and
+    only one of them goes on with the shared one.  So a mark of very many texts
+    reaches the shuffle a few times only.
     """
-    common = documents.sparkSession.sparkContext.broadcast(np.packbits(_common_slots(documents, words)))
+    each = [equal_marks(s, s[~skipped[(s % np.uint64(COUNT_SLOTS)).astype(np.int64)]], percent, seed) for s, seed in zip(sets.values(), seeds, strict=True)]
+    nodes = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(m) for m in each])
+    marks, first, at = np.unique(np.concatenate([np.zeros(0, np.int64), *each]), return_index=True, return_inverse=True)
+    ties = np.stack((nodes[first][at], nodes), axis=1)
+    ties = np.unique(ties[ties[:, 0] != ties[:, 1]], axis=0)
+    own = mixed(ties[:, 0].view(np.uint64) + mixed(ties[:, 1].copy().view(np.uint64))).view(np.int64) if len(ties) else ties[:, 0]
+    by_node = np.argsort(first)  # equal nodes in a row compress well
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate((marks[by_node], own, own))), pa.array(np.concatenate((nodes[first[by_node]], ties[:, 0], ties[:, 1])))], ["mark", "node"])
+
+
+def _marks(documents: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
+    """``mark`` and ``node``: nodes with a mark in common may have links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         skipped = np.unpackbits(common.value).astype(bool)
         for batch in batches:
             for part in slices(batch):
                 found = {_node(s): s for s in shingle_sets(part.column("text"), words) if len(s)}
-                each = [equal_marks(s, s[~skipped[(s % np.uint64(COUNT_SLOTS)).astype(np.int64)]], percent) for s in found.values()]
-                nodes = np.repeat(np.fromiter(found, np.int64, len(found)), [len(m) for m in each])
-                marks, first, at = np.unique(np.concatenate([np.zeros(0, np.int64), *each]), return_index=True, return_inverse=True)
-                ties = np.stack((nodes[first][at], nodes), axis=1)
-                ties = np.unique(ties[ties[:, 0] != ties[:, 1]], axis=0)
-                own = mixed(ties[:, 0].view(np.uint64) + mixed(ties[:, 1].copy().view(np.uint64))).view(np.int64) if len(ties) else ties[:, 0]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((marks, own, own))), pa.array(np.concatenate((nodes[first], ties[:, 0], ties[:, 1])))], ["mark", "node"])
+                yield _ties(found, [0] * len(found), skipped, percent)
 
     return documents.select("text").mapInArrow(run, "mark long, node long")
 
 
+def _marks_within(large: DataFrame, percent: int, common: Broadcast) -> DataFrame:
+    """Marks of a new dealing for each region: only its own nodes can have one in common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        skipped = np.unpackbits(common.value).astype(bool)
+        for batch in batches:
+            for begin in range(0, len(batch), BLOCK_NODES):
+                part = batch.slice(begin, BLOCK_NODES)
+                sets = [s.values.to_numpy().view(np.uint64) for s in part.column("shingles")]
+                yield _ties(dict(zip(part.column("node").to_pylist(), sets, strict=True)), part.column("seed").to_pylist(), skipped, percent)
+
+    return large.select("node", "shingles", F.xxhash64("region", "nodes").alias("seed")).mapInArrow(run, "mark long, node long")
+
+
 def _regions(marks: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node``, ``region`` and ``n_shingles`` of the nodes that may have links, with the region's ``nodes`` and ``total`` shingles."""
     tied = components(marks.withColumn("low", F.min("node").over(W.partitionBy("mark"))).select(F.col("node").alias("a"), F.col("low").alias("b")))
@@ -175,19 +206,35 @@ def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
     return found.join(regions, "node").dropDuplicates(["node"])
 
 
-def _blocks(documents: DataFrame, regions: DataFrame, words: int, radius: float) -> DataFrame:
+def _blocks(documents: DataFrame, regions: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
     """A row for each block that a node takes part in, with its shingles.
 
-    A small region is one block.  ``home`` and ``guest`` tell the two sides of a block.
+    A small region is one block.  A large one is dealt anew, which parts nodes
+    that met by chance, for as long as that makes the large regions smaller.
+    Pivots divide what is left.  ``home`` and ``guest`` tell the two sides of a block.
     """
     small = f"nodes <= {BLOCK_NODES} and total <= {BLOCK_SHINGLES}"
-    single = _sets_of(documents, regions.where(small), words).select(
+    whole = lambda sets: sets.select(
         "region", F.lit(0).cast("long").alias("cell"), F.lit(0).alias("home_block"), F.lit(0).alias("guest_block"), F.lit(True).alias("home"), F.lit(True).alias("guest"), "node", "n_shingles", "shingles"
     )
+    blocks = whole(_sets_of(documents, regions.where(small), words))
     rest = regions.where(f"not ({small})")
-    if rest.isEmpty():
-        return single
-    return single.unionByName(_cells(stored(_sets_of(documents, rest, words), "large-regions"), radius))
+    amount = lambda of: of.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    left = amount(rest)
+    if not left:
+        return blocks
+    large = stored(_sets_of(documents, rest, words), "large-regions")
+    while left:
+        before = left
+        regions = _regions(_marks_within(large, percent, common), large)
+        sets = large.select("node", "shingles")
+        blocks = blocks.unionByName(whole(sets.join(regions.where(small), "node")))
+        rest = regions.where(f"not ({small})")
+        left = amount(rest)
+        large = stored(sets.join(rest, "node"), "large-regions")
+        if 10 * left > 9 * before:
+            return blocks.unionByName(_cells(large, 1 - percent / 100))
+    return blocks
 
 
 def _cells(large: DataFrame, radius: float) -> DataFrame:
@@ -276,8 +323,9 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     """
     texts = documents.select(key, "text")
     signatures = stored(_signatures(texts, words, key), "signatures")
-    regions = _regions(_marks(texts, words, percent), signatures)
-    links = _blocks(texts, regions, words, 1 - percent / 100).groupBy("region", "cell", "home_block", "guest_block").applyInArrow(_linked(percent), "a long, b long")
+    common = documents.sparkSession.sparkContext.broadcast(np.packbits(_common_slots(texts, words)))
+    regions = _regions(_marks(texts, words, percent, common), signatures)
+    links = _blocks(texts, regions, words, percent, common).groupBy("region", "cell", "home_block", "guest_block").applyInArrow(_linked(percent), "a long, b long")
     roots = components(links)
     ids = signatures.where("node is not null").groupBy("node").agg(F.min(key).alias("id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = stored(ids, "ids")
