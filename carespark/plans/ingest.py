@@ -10,6 +10,7 @@ tables and saved as a table.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from carespark.plans.risk import US_RISK_VIEW_SQL, build_risk_view
 from carespark.schemas import RESOURCE_TABLES, resource_schema
 from carespark.session import cut_lineage, fresh_dir, run_id
 from carespark.sources import manifests as mf
-from carespark.sources.catalog import ensure_schema, replace_table, table_exists
+from carespark.sources.catalog import ensure_schema, replace_table, table_exists, table_folder, write_version, writer_lock
 from carespark.sources.ndjson import (
     accepted,
     classify,
@@ -170,12 +171,22 @@ def merge_by_catalog(
     An absent table is created from ``base`` (the rows an earlier load
     delivered) merged with the batch.  A table is rewritten only when the
     batch changes it, so merging the same batch again writes nothing.
+    The writer locks are held from before the tables are read until all are
+    written; a merge that overlaps another one fails and changes nothing.
     """
     ensure_schema(spark, schema, lake_root)
+    with ExitStack() as locks:
+        for rtype in types:
+            locks.enter_context(writer_lock(spark, table_folder(f"{schema}.{RESOURCE_TABLES[rtype]}", lake_root)))
+        return _merge_locked(spark, lines, base, schema, lake_root, types)
+
+
+def _merge_locked(spark: SparkSession, lines: DataFrame, base: dict[str, DataFrame], schema: str, lake_root: str, types: list[str]) -> MergeReport:
     current: dict[str, DataFrame | None] = {}
     for rtype in types:
         name = f"{schema}.{RESOURCE_TABLES[rtype]}"
         if table_exists(spark, name):
+            spark.catalog.refreshTable(name)
             current[rtype] = spark.table(name)
         else:
             b = base.get(rtype)
@@ -187,7 +198,7 @@ def merge_by_catalog(
         if table_exists(spark, name) and changed_rows(current[rtype], report.updates[rtype]).limit(1).count() == 0:
             return
         if report.tables[rtype] is not None:
-            replace_table(report.tables[rtype], name, lake_root)
+            write_version(report.tables[rtype], name, lake_root)
 
     # The tables are independent: their writes run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(types)) as pool:

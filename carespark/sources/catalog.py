@@ -14,7 +14,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark import storage
 from carespark.session import run_id
 
 
@@ -45,23 +44,28 @@ def writer_lock(spark: SparkSession, folder: str):
         fs.delete(jpath, False)
 
 
+def table_folder(name: str, root: str) -> str:
+    """Folder below ``root`` with the versions of table ``name`` (schema.table)."""
+    return f"{root.rstrip('/')}/{name.replace('.', '/')}"
+
+
 def replace_table(df: DataFrame, name: str, root: str) -> str:
     """Write ``df`` as a new version of table ``name`` (schema.table) and switch to it.
 
     Creates the table when absent.  Returns the version folder.
     """
+    with writer_lock(df.sparkSession, table_folder(name, root)):
+        return write_version(df, name, root)
+
+
+def write_version(df: DataFrame, name: str, root: str) -> str:
+    """As :func:`replace_table`, for a caller that holds the writer lock since it read the table."""
     spark = df.sparkSession
-    folder = f"{root.rstrip('/')}/{name.replace('.', '/')}"
-    if not storage.exists(spark, folder):
-        spark._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(
-            spark._jvm.org.apache.hadoop.fs.Path(folder)
-        )
-    version = f"{folder}/v-{run_id()}"
-    with writer_lock(spark, folder):
-        df.write.mode("errorifexists").parquet(version)
-        if table_exists(spark, name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-            spark.catalog.refreshTable(name)
-        else:
-            spark.catalog.createTable(name, path=version, source="parquet")
+    version = f"{table_folder(name, root)}/v-{run_id()}"
+    df.write.mode("errorifexists").parquet(version)
+    if table_exists(spark, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=version, source="parquet")
     return version
