@@ -9,9 +9,9 @@ also one with new words.  The state runs through the whole text.
 Texts are dealt to blocks of bounded size by a hash.  Each block lists its
 distinct words once, gets their counts over the whole collection back, and is
 then scored by itself: words travel between machines per block, not per text.
-Every training text gives one stretch of words to train the recurrent weights.
-Tasks train on their own stretches and the weights are averaged, for several
-rounds.
+Every training text is cut into stretches that cover it whole, and the recurrent
+weights learn from each of them once.  The stretches are dealt to several
+rounds; in each, tasks train on their own stretches and the weights are averaged.
 
 Words are lower-cased (A to Z) and every text ends with an end token.  Null
 and empty texts consist of that token alone.
@@ -35,6 +35,7 @@ RARE_CLASSES = 64
 FREQUENT_WORDS = recurrent.SYMBOLS - RARE_CLASSES
 STRETCH = 2 * recurrent.WINDOW
 ROUNDS = 3
+ROWS = 10_000
 END = 0
 """The end token's hash."""
 
@@ -114,23 +115,40 @@ class Lexicon:
         return np.where(ordered[at] == words, self.order[at], FREQUENT_WORDS + classes)
 
 
+def cut(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Consecutive stretches that cover every text, one a row.
+
+    A row begins with the symbol before the stretch, the end token at the
+    beginning of a text; the last stretch of a text is padded.
+    """
+    lengths = np.diff(bounds)
+    counts = -(-lengths // STRETCH)
+    text = np.repeat(np.arange(len(lengths)), counts)
+    offsets = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * STRETCH
+    places = offsets[:, None] + np.arange(-1, STRETCH)
+    rows = symbols[np.clip(bounds[text][:, None] + places, 0, len(symbols) - 1)]
+    rows[places < 0] = 0
+    rows[places >= lengths[text][:, None]] = recurrent.PADDING
+    return rows
+
+
 def _stretches(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """From each training text, a stretch of symbols whose place follows from its words."""
+    """All stretches of the training texts, dealt to rounds by a hash of their words."""
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words, classes, bounds = _tokens(part.column("text"))
-                symbols = shared.value.symbols(words, classes).astype(np.int16)
-                sums = np.add.reduceat(words.view(np.uint64), bounds[:-1]) if len(bounds) > 1 else words.view(np.uint64)
-                spare = np.maximum(np.diff(bounds) - STRETCH, 0)
-                begins = bounds[:-1] + (mixed(sums) % (spare + 1).astype(np.uint64)).astype(np.int64)
-                rows = [np.resize(symbols[b : min(b + STRETCH, e)], STRETCH) for b, e in zip(begins, bounds[1:], strict=True)]
-                turn = (mixed(sums ^ np.uint64(7)) % np.uint64(ROUNDS)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(turn), pa.array(rows, pa.list_(pa.int16()))], ["round", "symbols"])
+                rows = cut(shared.value.symbols(words, classes).astype(np.int16), bounds)
+                sums = np.add.reduceat(words.view(np.uint64), np.concatenate([np.arange(b, e, STRETCH) for b, e in zip(bounds, bounds[1:], strict=False)]))
+                turn = (mixed(sums) % np.uint64(ROUNDS)).astype(np.int32)
+                for at in range(0, len(rows), ROWS):
+                    some = rows[at : at + ROWS]
+                    lists = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * (STRETCH + 1), some.ravel())
+                    yield pa.RecordBatch.from_arrays([pa.array(turn[at : at + ROWS]), lists], ["round", "symbols"])
 
-    return stored(documents.where("not held_out").select("text").mapInArrow(cut, "round int, symbols array<short>"), "stretches")
+    return stored(documents.where("not held_out").select("text").mapInArrow(deal, "round int, symbols array<short>"), "stretches")
 
 
 def train(stretches: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -142,7 +160,7 @@ def train(stretches: DataFrame, lexicon: Lexicon) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, seen = start.value, 0
             for batch in batches:
-                rows = batch.column("symbols").flatten().to_numpy().reshape(-1, STRETCH).astype(np.int64)
+                rows = batch.column("symbols").flatten().to_numpy().reshape(-1, STRETCH + 1).astype(np.int64)
                 if len(rows):
                     own, seen = recurrent.trained(own, rows), seen + len(rows)
             if seen:

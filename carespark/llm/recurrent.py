@@ -13,6 +13,8 @@ CLASSES = 32
 SYMBOLS = CLASSES * CLASSES
 WINDOW = 32
 BATCH = 64
+PADDING = -1
+"""Fills up short sequences at their end."""
 
 _SHAPES = {
     "inputs": (SYMBOLS, 3 * HIDDEN),
@@ -78,16 +80,18 @@ def log_odds(model: dict[str, np.ndarray], hidden: np.ndarray, symbols: np.ndarr
 
 
 def _gradients(model: dict[str, np.ndarray], symbols: np.ndarray, before: np.ndarray, hidden: np.ndarray, slope: dict[str, np.ndarray]) -> np.ndarray:
-    """Add the gradients of one window to ``slope`` and return the last state."""
+    """Add the gradients of one window to ``slope`` and return the last state; padding is not predicted."""
     rows, steps = symbols.shape
-    previous = np.concatenate((before[:, None], symbols[:, :-1]), axis=1)
+    previous = np.maximum(np.concatenate((before[:, None], symbols[:, :-1]), axis=1), 0)
     given = model["inputs"][previous] + model["gates"]
     trail, states = [], [hidden]
     for t in range(steps):
         hidden, *rest = step(model, given[:, t], hidden)
         trail.append(rest)
         states.append(hidden)
-    seen, targets = np.concatenate(states[1:]), symbols.T.ravel()
+    targets = symbols.T.ravel()
+    real = np.flatnonzero(targets != PADDING)
+    seen, targets = np.concatenate(states[1:])[real], targets[real]
     # The state after reading the symbol before position t predicts position t.
     kind, member = targets // CLASSES, targets % CLASSES
     error = np.exp(_log_softmax(seen @ model["classes"] + model["class_bias"]))
@@ -102,7 +106,9 @@ def _gradients(model: dict[str, np.ndarray], symbols: np.ndarray, before: np.nda
         slope["members"][k] += seen[at].T @ error
         slope["member_bias"][k] += error.sum(axis=0)
         back[at] += error @ model["members"][k].T
-    back = back.reshape(steps, rows, HIDDEN)
+    spread = np.zeros((steps * rows, HIDDEN), back.dtype)
+    spread[real] = back
+    back = spread.reshape(steps, rows, HIDDEN)
     to_gates, carried = np.empty_like(given), np.zeros_like(hidden)
     for t in range(steps - 1, -1, -1):
         gates, new, recalled = trail[t]
@@ -125,7 +131,7 @@ def _gradients(model: dict[str, np.ndarray], symbols: np.ndarray, before: np.nda
 def trained(vector: np.ndarray, sequences: np.ndarray, rate: float = 0.01) -> np.ndarray:
     """Weights after one pass over equally long sequences.
 
-    Back-propagation stops at the edge of each window, while the state is
+    Each begins with the symbol before its first one.  Back-propagation stops at the edge of each window, while the state is
     carried on into the next one.
     """
     vector = vector.copy()
@@ -133,13 +139,16 @@ def trained(vector: np.ndarray, sequences: np.ndarray, rate: float = 0.01) -> np
     mean, square, count = np.zeros_like(vector), np.zeros_like(vector), 0
     for begin in range(0, len(sequences), BATCH):
         batch = sequences[begin : begin + BATCH]
-        hidden, before = np.zeros((len(batch), HIDDEN), np.float32), np.zeros(len(batch), np.int64)
-        for at in range(0, batch.shape[1], WINDOW):
+        hidden, before = np.zeros((len(batch), HIDDEN), np.float32), batch[:, 0]
+        for at in range(1, batch.shape[1], WINDOW):
             window = batch[:, at : at + WINDOW]
+            size = np.count_nonzero(window != PADDING)
+            if not size:
+                break
             gradient = np.zeros_like(vector)
             hidden = _gradients(model, window, before, hidden, unpacked(gradient))
             before = window[:, -1]
-            gradient /= window.size
+            gradient /= size
             count += 1
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)

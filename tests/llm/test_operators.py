@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carespark.llm import decontamination, html_text, language_model, mixing, personal_data, quality_rules, resampling, secrets, similarity, toxicity
+from carespark.llm import decontamination, html_text, language_model, mixing, personal_data, quality_rules, recurrent, resampling, secrets, similarity, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, node string"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -120,3 +120,20 @@ def test_kth_largest_with_ties(spark):
 def test_shingles_of_a_sliced_column():
     column = pa.array(["skip", "A b c d", None])
     assert [len(s) for s in similarity.shingle_sets(column.slice(1), 3)] == [2, 0]
+
+
+def test_model_learns_from_every_word_of_a_text():
+    stretch = language_model.STRETCH
+    lengths = [1, stretch, stretch + 1, 5 * stretch + 7]
+    bounds = np.concatenate(([0], np.cumsum(lengths)))
+    symbols = np.arange(1, bounds[-1] + 1).astype(np.int16)
+    rows = language_model.cut(symbols, bounds)
+    assert [v for v in rows[:, 1:].ravel() if v != recurrent.PADDING] == symbols.tolist()
+    assert [r[0] for r in rows] == [0, 0, 0, rows[3][1] - 1, 0, *(r[1] - 1 for r in rows[5:])]
+
+
+def test_padding_does_not_change_what_is_learned():
+    start = recurrent.initial(np.ones(recurrent.SYMBOLS))
+    rows = np.random.default_rng(1).integers(0, recurrent.SYMBOLS, (5, 21))
+    padded = np.pad(rows, ((0, 0), (0, 44)), constant_values=recurrent.PADDING)
+    assert np.allclose(recurrent.trained(start, rows), recurrent.trained(start, padded), atol=1e-5)
