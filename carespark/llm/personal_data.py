@@ -62,12 +62,20 @@ class Kind:
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+# Countries by the length of their account numbers, which tells where a number ends and the next word begins.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}+" for length, countries in _ACCOUNT_LENGTHS.items())
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", lambda v: F.lit(True), 0.9, r"mail|contact|write|schreib|correo"),
     Kind("ip", r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", ".", _octets, 0.6, r"\bip\b|address|host|server"),
     Kind("card", r"[0-9](?<![0-9][0-9])(?:[\x20-]?[0-9]){15,}+", None, lambda v: F.length(_digits(v)).between(16, 19) & luhn(_digits(v)), 0.8, r"card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda v: F.length(_digits(v)).between(8, 15), 0.6, r"call|phone|tel|mobile|ruf|appel|llama"),
-    Kind("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Z0-9])", None, mod_97, 0.9, r"iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Z0-9])", None, mod_97, 0.9, r"iban|account|bank|konto|compte|cuenta"),
 )
 
 

@@ -137,3 +137,11 @@ def test_padding_does_not_change_what_is_learned():
     rows = np.random.default_rng(1).integers(0, recurrent.SYMBOLS, (5, 21))
     padded = np.pad(rows, ((0, 0), (0, 44)), constant_values=recurrent.PADDING)
     assert np.allclose(recurrent.trained(start, rows), recurrent.trained(start, padded), atol=1e-5)
+
+
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers in invented sentences.
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    after = [" Bank", " Please pay", " BIC COBADEFFXXX", " 250 EUR", ", thanks"]
+    rows = personal_data.with_findings(table(spark, [f"To {a}{b}" for a, b in zip(accounts, after, strict=True)])).orderBy("doc_id").collect()
+    assert [[f.value for f in r.findings if f.kind == "iban"] for r in rows] == [[a] for a in accounts]
