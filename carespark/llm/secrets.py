@@ -3,8 +3,8 @@
 Three patterns find assigned passwords and keys, access key ids and long hex
 strings.  Beside them, a token-efficiency test finds random strings of any
 form: a byte-pair vocabulary learned from prose needs many tokens for them, so
-few characters fall to each token.  Plain digests and identifiers (UUIDs,
-host names, paths, words joined by punctuation) are left out of that test.
+few characters fall to each token.  Plain digests, UUIDs, and names and paths
+made of real words are left out of that test.
 
 Positions count code points and ends are exclusive.  Null and empty texts
 have no secrets.
@@ -39,7 +39,7 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-_ANY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[0-9][A-Za-z+/_=-]*[A-Za-z][A-Za-z0-9+/_=-]{3}"""
+_ANY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|[0-9a-f]{24}|[A-Za-z0-9+/_=-]{20}"""
 """True of every text that holds a secret; one scan without backtracking."""
 
 
@@ -49,19 +49,22 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("prose", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens={})
 
 
-def _is_identifier(value: str) -> bool:
-    """Digests, UUIDs, and names made of a few long parts, such as ``report_2024_final-version``."""
-    if _DIGEST.fullmatch(value) or _UUID.fullmatch(value):
-        return True
-    return len(value) >= 4 * len(_PART.findall(value))
+def _is_name(value: str, encoding: tiktoken.Encoding) -> bool:
+    """Names made of a few long parts, such as ``report_2024_final-version``, with half of the letters in words of the vocabulary."""
+    parts = _PART.findall(value)
+    if len(value) < 4 * len(parts):
+        return False
+    words = [p for p in parts if len(p) >= 3 and p.isalpha() and any(len(encoding.encode_ordinary(f" {form}")) == 1 for form in (p.lower(), p.capitalize()))]
+    return 2 * sum(map(len, words)) >= sum(c.isalpha() for c in value)
 
 
 def _random_strings(text: str, ranks: Callable[[], bytes]) -> Iterator[tuple[str, int, int]]:
     for match in _CANDIDATE.finditer(text):
         value = match[0]
-        letters = sum(c.isalpha() for c in value)
-        digits = sum(c.isdigit() for c in value)
-        if letters and digits and not _is_identifier(value) and len(value) < CHARS_PER_TOKEN * len(_encoding(ranks()).encode_ordinary(value)):
+        if not any(c.isalpha() for c in value) or _DIGEST.fullmatch(value) or _UUID.fullmatch(value):
+            continue
+        encoding = _encoding(ranks())
+        if len(value) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(value)) and not _is_name(value, encoding):
             yield "random", match.start(), match.end()
 
 

@@ -145,3 +145,13 @@ def test_account_numbers_end_before_the_next_word(spark):
     after = [" Bank", " Please pay", " BIC COBADEFFXXX", " 250 EUR", ", thanks"]
     rows = personal_data.with_findings(table(spark, [f"To {a}{b}" for a, b in zip(accounts, after, strict=True)])).orderBy("doc_id").collect()
     assert [[f.value for f in r.findings if f.kind == "iban"] for r in rows] == [[a] for a in accounts]
+
+
+def test_random_keys_of_any_alphabet_are_masked(spark):
+    # The keys are generated here and open nothing.
+    dice = random.Random(11)
+    keys = ["".join(dice.choices(alphabet, k=32)) for alphabet in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") for _ in range(50)]
+    keys.append("QwZkXvRtPlMnBgHsJd47")
+    names = ["report_2024_final-version", "docs/getting-started/installation", "DYNAMIC_FUNCTION_CODE", "123e4567-e89b-12d3-a456-426614174000"]
+    rows = secrets.without_secrets(table(spark, [f"use {v} here" for v in keys + names])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["use [secret] here"] * len(keys) + [f"use {v} here" for v in names]
