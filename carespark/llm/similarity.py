@@ -315,11 +315,12 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` and ``node`` of every row.
+    """``key``, ``n_shingles``, ``component_id``, ``node`` and ``root`` of every row.
 
     Two texts are linked when their sets of ``words``-word shingles overlap by
     at least ``percent`` per cent of their union.  ``component_id`` is the
-    smallest key that links reach.  ``node`` is the same for equal sets.
+    smallest key that links reach.  ``node`` is the same for equal sets, and
+    ``root`` for linked ones, whatever their keys.
     """
     texts = documents.select(key, "text")
     signatures = stored(_signatures(texts, words, key), "signatures")
@@ -330,8 +331,8 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     ids = signatures.where("node is not null").groupBy("node").agg(F.min(key).alias("id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = stored(ids, "ids")
     several = ids.join(roots.select("root").distinct(), "root", "left_semi").groupBy("root").agg(F.min("id").alias("least"))
-    named = ids.join(several, "root", "left").select("node", F.coalesce("least", "id").alias("component_id"))
-    return signatures.join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node")
+    named = ids.join(several, "root", "left").select("node", "root", F.coalesce("least", "id").alias("component_id"))
+    return signatures.join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node", "root")
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -353,9 +354,10 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
     def nodes(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([_node(s) if len(s) else None for s in shingle_sets(texts, words)], pa.int64())]
 
-    first = linked.where("node is not null").groupBy("component_id").agg(F.min_by("node", F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "node")).alias("_node"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_id"), F.col("node").alias("_first"))).alias("least")
+    first = linked.where("node is not null").groupBy("root").agg(least).select("least._id", "least._first")
     own = with_text_columns(clashing, "_node long", lambda: nodes)
-    stays = own.join(first.select(F.col("component_id").alias("_component"), F.col("_node").alias("_first")), (F.col("_node") == F.col("_first")) & F.col("doc_id").eqNullSafe(F.col("_component")), "left_semi")
+    stays = own.join(first, (F.col("_node") == F.col("_first")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     return plain.unionByName(stays.dropDuplicates(["doc_id", "_node"]).select(documents.columns)).unionByName(own.where("_node is null").select(documents.columns))
 
 

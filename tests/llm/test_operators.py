@@ -155,3 +155,10 @@ def test_random_keys_of_any_alphabet_are_masked(spark):
     names = ["report_2024_final-version", "docs/getting-started/installation", "DYNAMIC_FUNCTION_CODE", "123e4567-e89b-12d3-a456-426614174000"]
     rows = secrets.without_secrets(table(spark, [f"use {v} here" for v in keys + names])).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["use [secret] here"] * len(keys) + [f"use {v} here" for v in names]
+
+
+def test_different_texts_without_or_with_equal_ids_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4]), (None, texts[4]), (None, texts[5])]
+    kept = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == sorted(zip([0, 0, 7, 7, 9, 0], texts, strict=True))
