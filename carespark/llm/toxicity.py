@@ -7,9 +7,11 @@ when it is denied ("not an idiot") or someone else's words ("he said: idiot").
 A text's weight is the sum over its clauses; a logistic curve turns it into a
 probability.
 
+A threat counts once someone is addressed, before or after it in the clause.
+
 The insults and their weights come from labelled texts, as word beginnings
-that are far more common in toxic texts; a short list of known ones is always
-included.  Null and empty texts have weight 0.
+that are far more common in toxic texts, or whole words if they are short; a
+short list of known ones is always included.  Null and empty texts have weight 0.
 """
 
 from __future__ import annotations
@@ -57,20 +59,21 @@ class Grammar:
 
     def trigger(self) -> str:
         """A pattern that every text of any weight matches."""
-        return r"(?:^|[^\pL\pN])(?:" + "|".join(re.escape(s) for s in sorted({*self.insults, *THREATS})) + ")"
+        ends = lambda s: r"(?:$|[^\pL\pN])" if len(s) < min(STEM_LENGTHS) else ""
+        return r"(?:^|[^\pL\pN])(?:" + "|".join(re.escape(s) + ends(s) for s in sorted({*self.insults, *THREATS})) + ")"
 
     def insult(self, word: str) -> float:
-        """Weight of the strongest insult that the word begins with."""
+        """Weight of the strongest insult that the word begins with, or that a short word is."""
         if word not in self._found:
             if len(self._found) > 100_000:
                 self._found.clear()
-            beginnings = (word[:n] for n in range(min(STEM_LENGTHS), len(word) + 1))
+            beginnings = (word[:n] for n in range(min(len(word), *STEM_LENGTHS), len(word) + 1))
             self._found[word] = max((self.insults[b] for b in beginnings if b in self.insults), default=0.0)
         return self._found[word]
 
     def clause(self, words: list[str]) -> float:
-        """Weight of one clause: states carry over how far a denial reaches and whether speech is reported."""
-        total, denied, reported, aimed = 0.0, 0, 1.0, 1.0
+        """Weight of one clause: states carry over how far a denial reaches, whether speech is reported, and threats still without a target."""
+        total, pending, denied, reported, aimed = 0.0, 0.0, 0, 1.0, 1.0
         for word in words:
             if word in NEGATIONS:
                 denied = 3
@@ -79,8 +82,13 @@ class Grammar:
                 reported = 0.7
             elif word in TARGETS:
                 aimed = 1.2
-            weight = self.insult(word) or (STRONG if word in THREATS and aimed > 1 else 0.0)
-            total += weight * reported * (0.7 if denied else 1.0)
+            share = reported * (0.7 if denied else 1.0)
+            if insult := self.insult(word):
+                total += insult * share
+            elif word in THREATS:
+                pending += STRONG * share
+            if aimed > 1:
+                total, pending = total + pending, 0.0
             denied = max(0, denied - 1)
         return total * aimed
 
@@ -92,7 +100,9 @@ class Grammar:
 
 
 def _stems(words: set[str]) -> set[str]:
-    return {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
+    """Beginnings of long words, and short words whole, except those with another part in the grammar."""
+    short = {w for w in words if len(w) < min(STEM_LENGTHS)}.difference(TARGETS, NEGATIONS, REPORTS)
+    return short | {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
 
 
 def _insults(sample: DataFrame) -> dict[str, float]:

@@ -162,3 +162,15 @@ def test_different_texts_without_or_with_equal_ids_stay(spark):
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4]), (None, texts[4]), (None, texts[5])]
     kept = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
     assert sorted(((r.doc_id or 0), r.text) for r in kept) == sorted(zip([0, 0, 7, 7, 9, 0], texts, strict=True))
+
+
+def test_threats_before_their_target_and_short_insults(spark):
+    grammar = toxicity.Grammar({"idiot": 3.5, "git": 2.0})
+    assert grammar.weight("I will kill you") == grammar.weight("you I will kill") > 0
+    assert grammar.weight("kill the process. You wait") == 0
+    assert grammar.weight("what a git") == 2.0 and grammar.weight("a github page") == 0
+    # Invented texts; "zog" stands for a short insult.
+    docs = table(spark, [f"what a zog person {i}" if i % 2 else f"what a nice person {i}" for i in range(60)])
+    learned = toxicity.learned_grammar(docs, labels(spark, 60))
+    assert learned.insult("zog") > 0 and learned.insult("zogs") == 0
+    assert toxicity.with_weights(docs, learned).where("weight > 0").count() == 30
