@@ -1,10 +1,11 @@
 """Render the visible text of web pages in the order and layout readers see.
 
-A tree builder closes tags that HTML lets authors leave out.  Visibility rules
+A tree builder adds the tags that HTML lets authors leave out.  Visibility rules
 drop scripts, styles and hidden elements.  What remains is laid out in lines:
 blocks begin on their own line, paragraphs and headings keep a blank line
 around them, list items get a bullet or number, and table cells are padded so
-that columns line up.
+that columns line up.  What stands in a table outside its cells comes before
+the table, as in browsers; what stands in a list outside its items is indented.
 
 Null and empty pages give an empty text.
 """
@@ -15,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +32,19 @@ ENDED_BY = {
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "thead": ({"tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
-    "tbody": ({"thead", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tr", "td", "th", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+# Parts of a table, and where they may stand in it.
+ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
+TABLE_PARTS = {
+    **dict.fromkeys(("caption", "colgroup", *ROW_GROUPS), frozenset()),
+    "col": frozenset({"colgroup"}),
+    "tr": ROW_GROUPS,
+    **dict.fromkeys(("td", "th"), ROW_GROUPS | {"tr"}),
+}
+# Elements that end before anything but these.
+HOLDS_ONLY = {"head": frozenset("title meta link base script style noscript template".split()), "colgroup": frozenset({"col", "template"})}
 _HIDDEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 MOST_NESTED = 200
@@ -71,8 +77,26 @@ class TreeBuilder(HTMLParser):
                 return
             if tag in names:
                 del self.open[depth:]
-                if tag not in ("tbody", "thead", "tfoot", "tr", "td", "th", "caption"):
-                    return
+                return
+
+    def _add(self, element: Element) -> None:
+        self.open[-1].children.append(element)
+        if element.tag not in VOID and len(self.open) < MOST_NESTED:
+            self.open.append(element)
+
+    def _end_before(self, tag: str | None) -> None:
+        """End a head or column group that cannot hold the tag, or text if None."""
+        if tag not in HOLDS_ONLY.get(self.open[-1].tag, {tag}):
+            self.open.pop()
+
+    def _place_in_table(self, tag: str) -> None:
+        """End what is open in the nearest table until the part fits, and add a row around a cell without one."""
+        around = next((e.tag for e in reversed(self.open) if e.tag in ("table", "template")), None)
+        if around == "table":
+            while self.open[-1].tag != "table" and self.open[-1].tag not in TABLE_PARTS[tag]:
+                self.open.pop()
+            if tag in ("td", "th") and self.open[-1].tag != "tr":
+                self._add(Element("tr"))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -81,10 +105,12 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"} if tag != "p" else {"td", "th", "table"})
         if tag in ENDED_BY:
             self._close(*ENDED_BY[tag])
-        element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MOST_NESTED:
-            self.open.append(element)
+        self._end_before(tag)
+        if tag in TABLE_PARTS:
+            self._place_in_table(tag)
+        if tag == "form" and self.open[-1].tag in ("table", "tr", *ROW_GROUPS):
+            return  # The rows belong to the table, not to a form between them.
+        self._add(Element(tag, dict(attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -96,8 +122,12 @@ class TreeBuilder(HTMLParser):
                 return
             if self.open[depth].tag in ("td", "th") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body"):
                 return
+            if self.open[depth].tag == "table" and tag != "body":
+                return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_before(None)
         self.open[-1].children.append(data)
 
 
@@ -133,11 +163,21 @@ def _rows(table: Element) -> Iterator[Element]:
         if isinstance(child, Element) and child.visible:
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in ROW_GROUPS:
                 yield from _rows(child)
 
 
+def _outside_cells(part: Element) -> Iterator[Element | str]:
+    for child in part.children:
+        if isinstance(child, str) or child.tag not in TABLE_PARTS:
+            yield child
+        elif child.visible and (child.tag == "tr" or child.tag in ROW_GROUPS):
+            yield from _outside_cells(child)
+
+
 def _table(table: Element, out: _Lines) -> None:
+    _lay_out(Element("div", children=list(_outside_cells(table))), out)
+    out.end()
     for child in table.children:
         if isinstance(child, Element) and child.tag == "caption" and child.visible:
             _lay_out(child, out)
@@ -152,13 +192,14 @@ def _table(table: Element, out: _Lines) -> None:
 
 def _list(items: Element, out: _Lines) -> None:
     number = 0
-    for item in items.children:
-        if isinstance(item, str) or not item.visible:
-            continue
-        number += 1
-        mark = f"{number}. " if items.tag == "ol" else "- "
-        for k, line in enumerate(line for line in rendered(item).split("\n") if line):
-            out.put((mark if k == 0 else " " * len(mark)) + line)
+    for is_item, group in groupby(items.children, lambda c: isinstance(c, Element) and c.tag == "li"):
+        for item in group if is_item else [Element("div", children=list(group))]:
+            if not item.visible:
+                continue
+            number += is_item
+            mark = "  " if not is_item else f"{number}. " if items.tag == "ol" else "- "
+            for k, line in enumerate(line for line in rendered(item).split("\n") if line):
+                out.put((mark if k == 0 else " " * len(mark)) + line)
 
 
 def _lay_out(element: Element, out: _Lines) -> None:

@@ -174,3 +174,27 @@ def test_threats_before_their_target_and_short_insults(spark):
     learned = toxicity.learned_grammar(docs, labels(spark, 60))
     assert learned.insult("zog") > 0 and learned.insult("zogs") == 0
     assert toxicity.with_weights(docs, learned).where("weight > 0").count() == 30
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<table><colgroup><col><col><tbody><tr><td>a<td>b</table>", "a  b"),
+        ("<table><colgroup><col><tr><td>a<tr><td>b</table>", "a\nb"),
+        ("<table><td>a<td>b</table>", "a  b"),
+        ("<form><table><form action=x><tr><td>a</td></tr></form><tr><td>b</td></tr></table></form>", "a\nb"),
+        ("<table><div>note</div>more<tr><td>a</table>", "note\nmore\na"),
+        ("<table><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>", "a b c d  e"),
+        ("<ul>first<li>a<ul><li>b</ul></ul>", "  first\n- a\n  - b"),
+        ("<ol><li>a</li><ol><li>b</li></ol><li>c</li></ol>", "1. a\n  1. b\n2. c"),
+        ("<html><head><title>no</title><meta charset=utf-8><p>Hello", "Hello"),
+        ("<head><style>no</style>\nHello <b>you</b>", "Hello you"),
+    ],
+)
+def test_pages_with_left_out_tags_keep_their_text(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("tags", ["<ul>", "<ul><li>", "<table>", "<table><td>", "<table><div>", "<div>"])
+def test_deeply_nested_pages_keep_their_text(tags):
+    assert "end" in html_text.visible_text(tags * 2000 + "end")
