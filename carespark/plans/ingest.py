@@ -95,13 +95,24 @@ def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mf.reconcile(read_table(spark, data_dir, "export_manifests"), read_table(spark, data_dir, "ndjson_lines"))
 
 
-def bulk_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and land every listed file's lines; returns the loaded lines."""
+def report_missing(missing: DataFrame, schema: str, lake_root: str) -> None:
+    """Save the listed files that did not arrive as ``<schema>.missing_files``."""
+    ensure_schema(missing.sparkSession, schema, lake_root)
+    replace_table(missing, f"{schema}.missing_files", lake_root)
+
+
+def bulk_export_ingest(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Load and land every listed file's lines; returns the loaded lines.
+
+    Listed files that are missing are saved in ``<schema>.missing_files``, by
+    default in a schema of the run's own.
+    """
     result = mf.bulk_export_ingest(
         read_table(spark, data_dir, "export_manifests"),
         read_table(spark, data_dir, "ndjson_lines"),
         fresh_dir(spark, "landing"),
     )
+    report_missing(result.missing, schema or run_schema("carespark_export"), fresh_dir(spark, "lake"))
     return result.lines
 
 
@@ -225,15 +236,16 @@ def run_ingest(
 
     1. Pick the lines of files listed by the manifests and land them as
        NDJSON, one folder per type (staged, then moved into place).
-    2. Quarantine rejected lines (file, line number, reason) in a table.
+    2. Save listed files that are missing, and quarantine rejected lines
+       (file, line number, reason), in a table each.
     3. Merge each type into ``<fhir_schema>.<table>`` by id.
     4. Build the risk view from the merged tables and save it as
        ``<view_schema>.covid19_view``, replacing the previous version.
     """
-    picked, _missing = mf.ingest_lines(manifests, lines)
+    picked, missing = mf.ingest_lines(manifests, lines)
     mf.land(picked, f"{lake_root.rstrip('/')}/landing")
     batch = picked.select("file", "line_no", "value")
-    ensure_schema(spark, fhir_schema, lake_root)
+    report_missing(missing, fhir_schema, lake_root)
     replace_table(rejected(batch).select("file", "line_no", "value", "reason"), f"{fhir_schema}.quarantine", lake_root)
     merge_by_catalog(spark, batch, base, fhir_schema, lake_root)
     t = {rt: spark.table(f"{fhir_schema}.{RESOURCE_TABLES[rt]}") for rt in ["Patient", "Condition", "Observation", "Immunization"]}

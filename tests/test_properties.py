@@ -7,6 +7,7 @@ import json
 import math
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -126,6 +127,19 @@ def test_etl_rerun_keeps_the_view(spark):
     assert not math.isnan(len(first))
 
 
+@pytest.mark.parametrize("job", [ingest.bulk_export_ingest, ingest.covid_view_etl])
+def test_missing_files_are_reported(spark, tmp_path, job):
+    source, schema = Path(data_dir("sf0.001")), run_schema("missing")
+    for table in source.glob("*.parquet"):
+        if table.name != "ndjson_lines.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    lines = read_table(spark, str(source), "ndjson_lines")
+    lost = lines.agg({"file": "min"}).first()[0]
+    lines.where(lines.file != lost).write.parquet(str(tmp_path / "ndjson_lines.parquet"))
+    job(spark, str(tmp_path), schema)
+    assert [r.url for r in spark.table(f"{schema}.missing_files").collect()] == [lost]
+
+
 def test_merge_fails_without_changes_while_another_one_holds_a_table(spark, tmp_path):
     schema, root = run_schema("overlap"), f"file://{tmp_path}"
     lines = lambda i: spark.createDataFrame([("Patient.0001.ndjson", 1, f'{{"resourceType":"Patient","id":"{i}"}}')], "file string, line_no long, value string")
