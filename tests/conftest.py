@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import decimal
+import glob
 import os
 import tempfile
 
@@ -11,11 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "patients", "conditions", "observations", "immunizations", "questionnaires", "responses",
-    "ndjson_lines", "export_manifests", "bundle_files", "concept_edges", "valueset_members", "unit_factors",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -56,10 +52,9 @@ def rows_of(records) -> collections.Counter:
 
 def duck_rows(folder: str, sql: str) -> collections.Counter:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return rows_of(con.execute(sql).fetchall())
 
 
