@@ -12,7 +12,7 @@ HIDDEN = 16
 CLASSES = 32
 SYMBOLS = CLASSES * CLASSES
 WINDOW = 32
-BATCH = 64
+BATCH = 256
 PADDING = -1
 """Fills up short sequences at their end."""
 
@@ -128,7 +128,7 @@ def _gradients(model: dict[str, np.ndarray], symbols: np.ndarray, before: np.nda
     return hidden
 
 
-def trained(vector: np.ndarray, sequences: np.ndarray, rate: float = 0.01) -> np.ndarray:
+def trained(vector: np.ndarray, sequences: np.ndarray, rate: float = 0.03) -> np.ndarray:
     """Weights after one pass over equally long sequences.
 
     Each begins with the symbol before its first one.  Back-propagation stops at the edge of each window, while the state is
