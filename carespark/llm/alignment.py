@@ -21,6 +21,7 @@ give back byte for byte.  Very long texts are encoded whole, each by one task.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Callable, Sequence
@@ -46,7 +47,11 @@ LONG_TEXT = 400_000
 # How the byte-level vocabulary cuts a text into words before it joins bytes.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-COLUMNS = "n_a long, n_b long, n_overlaps long, groups string, linked_a array<int>, linked_b array<int>"
+# What can be added to a text, and its type.
+OUTPUTS = {
+    "n_a": "long", "n_b": "long", "n_overlaps": "long", "groups": "string", "groups_sha256": "string",
+    "linked_a": "array<int>", "linked_b": "array<int>",
+}
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -139,8 +144,8 @@ def _joined(tokens: list[bytes], ids: list[int]) -> bytes:
 class Aligner:
     """Tokens, overlaps and groups of many texts at once."""
 
-    def __init__(self, a: ByteEncoder, b: PieceEncoder) -> None:
-        self.a, self.b = a, b
+    def __init__(self, a: ByteEncoder, b: PieceEncoder, outputs: Sequence[str]) -> None:
+        self.a, self.b, self.outputs = a, b, outputs
         self.lengths = [np.array([len(t) for t in v.tokens]) for v in (a, b)]
         self.numbers = max(len(a.tokens), len(b.tokens))
         self.parts = np.array([f"{n}{mark}".encode() for mark in ",|;" for n in range(self.numbers)])
@@ -166,33 +171,41 @@ class Aligner:
             if len(plain) == 1 or any(_joined(v.tokens, own) != plain for v, own in zip((self.a, self.b), ids[row], strict=True)):
                 ids[row] = [], []
         sizes = [np.array([len(own[side]) for own in ids], np.int64) for side in (0, 1)]
-        a, b = (np.fromiter((k for own in ids for k in own[side]), np.int64, int(sizes[side].sum())) for side in (0, 1))
+        a, b = (np.concatenate([np.array(own[side], np.int64) for own in ids] or [np.zeros(0, np.int64)]) for side in (0, 1))
         # The texts follow one another, so one merge serves them all.
         i, j, together = overlaps(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b]))
         last_a, last_b = i[together], j[together]
         codes = self._group_codes(a, b, last_a, last_b)
         text_ends = np.cumsum(sizes[0])
         token_ends = np.append(0, text_ends + np.cumsum(sizes[1]))
-        groups = [self.parts[codes[begin:end]].tobytes().replace(b"\0", b"")[:-1].decode() for begin, end in zip(token_ends, token_ends[1:], strict=False)]
+        groups = [self.parts[codes[begin:end]].tobytes().replace(b"\0", b"")[:-1] for begin, end in zip(token_ends, token_ends[1:], strict=False)]
         group_ends = np.append(0, np.searchsorted(last_a, text_ends)).astype(np.int32)
-        n_overlaps = np.diff(np.searchsorted(i, text_ends), prepend=0)
-        linked = [pa.ListArray.from_arrays(pa.array(group_ends), pa.array(own[last].astype(np.int32))) for own, last in ((a, last_a), (b, last_b))]
-        return [*map(pa.array, (*sizes, n_overlaps)), pa.array(groups, pa.string()), *linked]
+        found = {
+            "n_a": lambda: pa.array(sizes[0]),
+            "n_b": lambda: pa.array(sizes[1]),
+            "n_overlaps": lambda: pa.array(np.diff(np.searchsorted(i, text_ends), prepend=0)),
+            "groups": lambda: pa.array([g.decode() for g in groups], pa.string()),
+            "groups_sha256": lambda: pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in groups], pa.string()),
+            "linked_a": lambda: pa.ListArray.from_arrays(pa.array(group_ends), pa.array(a[last_a].astype(np.int32))),
+            "linked_b": lambda: pa.ListArray.from_arrays(pa.array(group_ends), pa.array(b[last_b].astype(np.int32))),
+        }
+        return [found[name]() for name in self.outputs]
 
 
-def aligned(documents: DataFrame, a_path: str, b_path: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the aligned tokens of each text.
+def aligned(documents: DataFrame, a_path: str, b_path: str, text: str = "text", keep: Sequence[str] | None = None, outputs: Sequence[str] = tuple(OUTPUTS)) -> DataFrame:
+    """Add the aligned tokens of each text, or those of the ``outputs`` that are named.
 
     ``n_a`` and ``n_b`` count tokens, ``n_overlaps`` the pairs of tokens that
     share bytes.  ``groups`` lists the token ids between common ends, as in
-    ``5,6|7;8|9,10``.  ``linked_a`` and ``linked_b`` hold the ids of the tokens
-    that end together, one pair a group.  Columns of the same names are replaced.
+    ``5,6|7;8|9,10``, and ``groups_sha256`` is its digest, empty without tokens.
+    ``linked_a`` and ``linked_b`` hold the ids of the tokens that end together,
+    one pair a group.  Columns of the same names are replaced.
     """
 
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
-        return Aligner(*encoders(a_path, b_path))
+        return Aligner(*encoders(a_path, b_path), outputs)
 
-    return with_text_columns(documents, COLUMNS, compute, text, keep)
+    return with_text_columns(documents, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), compute, text, keep)
 
 
 class LinkCounts:
@@ -216,23 +229,27 @@ class LinkCounts:
 
 
 def with_link_counts(texts: DataFrame) -> DataFrame:
-    """Add ``n_best`` and ``count_sum`` to aligned texts, and drop their links.
+    """Add ``n_groups``, ``n_best`` and ``count_sum`` to aligned texts, and drop their links.
 
-    A link counts as often as its pair of tokens is linked in all texts.
-    ``count_sum`` adds these counts up; ``n_best`` is the number of links
-    whose count is the highest of their ``b`` token, ties included.
+    ``n_groups`` is also the number of links.  A link counts as often as its pair
+    of tokens is linked in all texts.  ``count_sum`` adds these counts up;
+    ``n_best`` is the number of links whose count is the highest of their ``b``
+    token, ties included.
     """
+    added = ["n_groups", "n_best", "count_sum"]
     shared = texts.sparkSession.sparkContext.broadcast(LinkCounts(texts))
-    kept = [c for c in texts.columns if c not in ("linked_a", "linked_b", "n_best", "count_sum")]
-    schema = texts.select(kept).schema.add("n_best", "long").add("count_sum", "long")
+    kept = [c for c in texts.columns if c not in ("linked_a", "linked_b", *added)]
+    schema = texts.select(kept).schema
+    for name in added:
+        schema = schema.add(name, "long")
 
     def add(batches):
         for batch in batches:
             links = batch.column("linked_a")
             counts, best = shared.value.of(links.flatten().to_numpy(), batch.column("linked_b").flatten().to_numpy())
             ends = np.append(0, np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False)))
-            sums = [np.diff(np.append(0, np.cumsum(v, dtype=np.int64))[ends]) for v in (best, counts)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, sums)], [*kept, "n_best", "count_sum"])
+            sums = [np.diff(ends), *(np.diff(np.append(0, np.cumsum(v, dtype=np.int64))[ends]) for v in (best, counts))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(v, pa.int64()) for v in sums)], schema.names)
 
     return texts.mapInArrow(add, schema)
 
@@ -241,9 +258,8 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Both tokenizations of every document compared, with a digest of its groups."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    texts = aligned(documents, os.path.join(folder, BYTE_TOKENS), os.path.join(folder, PIECE_TOKENS), keep=["doc_id"])
-    n_groups = F.size("linked_a").cast("long")
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    found = texts.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), "n_overlaps", digest.alias("groups_sha256"), "linked_a", "linked_b")
-    counted = with_link_counts(stored(found, "aligned"))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+    outputs = [name for name in OUTPUTS if name != "groups"]
+    texts = aligned(documents, os.path.join(folder, BYTE_TOKENS), os.path.join(folder, PIECE_TOKENS), keep=["doc_id"], outputs=outputs)
+    return with_link_counts(stored(texts, "aligned")).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256", "n_overlaps"
+    )
