@@ -61,13 +61,10 @@ def ndjson_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_export(lines: DataFrame, types: list[str], since: str) -> DataFrame:
     """Lines of the requested types changed strictly after ``since``."""
-    c = classify(lines)
-    rtype = F.try_variant_get(F.col("_doc"), "$.resourceType", "string")
-    updated = parse_instant(F.try_variant_get(F.col("_doc"), "$.meta.lastUpdated", "string"))
-    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
-    return c.where(
-        F.col("_doc").isNotNull() & is_object & rtype.isin(types) & (updated > parse_instant(F.lit(since)))
-    ).select("file", "line_no", rtype.alias("resource_type"), F.try_variant_get(F.col("_doc"), "$.id", "string").alias("id"))
+    rtype, updated = F.col("_doc.resourceType"), parse_instant(F.col("_doc.meta.lastUpdated"))
+    return classify(lines).where(rtype.isin(types) & (updated > parse_instant(F.lit(since)))).select(
+        "file", "line_no", rtype.alias("resource_type"), F.try_variant_get(F.col("_doc.id"), "$", "string").alias("id")
+    )
 
 
 def export_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +298,7 @@ FROM ndjson_lines WHERE {_ACCEPTED_SQL}"""
 NDJSON_QUARANTINE_SQL = f"""SELECT file, line_no, value,
   CASE WHEN regexp_matches(value, '^\\s*$') THEN 'empty line'
        WHEN NOT json_valid(value) THEN 'not valid JSON'
+       WHEN json_type(value) <> 'OBJECT' THEN 'not a JSON object'
        ELSE 'no string id' END AS reason
 FROM ndjson_lines WHERE NOT coalesce({_ACCEPTED_SQL}, false)"""
 

@@ -1,8 +1,8 @@
 """FHIR Bundles: one JSON document holding entries of mixed resource types.
 
-A Bundle is parsed once into a VARIANT, which keeps every digit of its
-numbers (a 23-digit decimal survives) and needs no schema; entries are
-exploded and typed fields read with ``try_variant_get``.  Links inside a
+A Bundle is parsed once, each entry into a VARIANT, which keeps every digit of
+its numbers (a 23-digit decimal survives) and needs no schema.  Entries are
+exploded and read as whole typed resources or field by field.  Links inside a
 Bundle may use ``urn:uuid:`` references matching an entry's ``fullUrl``;
 those pointing at a Patient entry are rewritten to ``Patient/<id>`` within
 the row, so decoding is stateless and works the same on batch and stream
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespark.functions.documents import one_value
+from carespark.functions.documents import is_one_value, one_object, with_parsed
+from carespark.schemas import resource_schema
 
 
 def _get(v: Column, path: str, dtype: str = "string") -> Column:
@@ -22,17 +23,16 @@ def _get(v: Column, path: str, dtype: str = "string") -> Column:
 
 
 def bundle_entries(docs: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """One row per entry: ``keep`` columns, ``resource_type``, ``resource``, ``patient_links``.
+    """One row per entry: ``keep`` columns, ``entry`` (its place), ``resource_type``, ``resource``, ``patient_links``.
 
     ``patient_links`` is the document's (fullUrl, 'Patient/<id>') pairs,
     used to resolve references of the entry.
     """
     keep = keep if keep is not None else [c for c in docs.columns if c != value]
-    doc = one_value(F.col(value))
-    entries = _get(doc, "$.entry", "array<variant>")
+    parsed = with_parsed(docs.select(*keep, value), one_object(F.col(value), "entry array<variant>"), "_doc")
     links = F.filter(
         F.transform(
-            entries,
+            F.col("_doc.entry"),
             lambda e: F.named_struct(
                 F.lit("fullUrl"), _get(e, "$.fullUrl"),
                 F.lit("rt"), _get(e, "$.resource.resourceType"),
@@ -41,9 +41,12 @@ def bundle_entries(docs: DataFrame, value: str = "value", keep: list[str] | None
         ),
         lambda x: (x.rt == F.lit("Patient")) & x.fullUrl.isNotNull() & x.target.isNotNull(),
     )
-    exploded = docs.select(*keep, F.explode(entries).alias("_e"), links.alias("patient_links"))
+    # Found once a document, before its entries become rows.
+    linked = parsed.select(*keep, F.col("_doc.entry").alias("_entries"), links.alias("patient_links"))
+    exploded = linked.select(*keep, F.posexplode("_entries").alias("entry", "_e"), "patient_links")
     return exploded.select(
         *keep,
+        "entry",
         _get(F.col("_e"), "$.resource.resourceType").alias("resource_type"),
         _get(F.col("_e"), "$.resource", "variant").alias("resource"),
         "patient_links",
@@ -58,7 +61,22 @@ def resolve(reference: Column, links: Column) -> Column:
 
 def parseable(docs: DataFrame, value: str = "value") -> Column:
     """True when the document is exactly one JSON value."""
-    return one_value(F.col(value)).isNotNull()
+    return is_one_value(F.col(value))
+
+
+def typed_resource(resource_type: str) -> Column:
+    """The whole resource of an entry in the fixed schema of its type, with its patient link resolved.
+
+    NULL unless the entry has that type and a non-empty string id.
+    """
+    r = F.col("resource")
+    has_id = (F.schema_of_variant(_get(r, "$.id", "variant")) == "STRING") & (_get(r, "$.id") != "")
+    typed = _get(r, "$", resource_schema(resource_type).simpleString())
+    link = {"Condition": "subject", "Observation": "subject", "Immunization": "patient", "QuestionnaireResponse": "subject"}.get(resource_type)
+    if link:
+        reference = resolve(typed.getField(link).getField("reference"), F.col("patient_links"))
+        typed = typed.withField(link, F.when(typed.getField(link).isNotNull(), F.struct(reference.alias("reference"))))
+    return F.when((F.col("resource_type") == resource_type) & has_id, typed)
 
 
 def conditions(entries: DataFrame, keep: list[str]) -> DataFrame:

@@ -2,9 +2,8 @@
 
 An export delivers files named ``<Type>.<nnnn>.ndjson`` holding one JSON
 resource per line.  Lines arrive as rows (file, line_no, value).  Each line is
-parsed once into a VARIANT (exact numbers, no schema needed) to validate it
-and read its id and meta; typed rows are decoded with ``from_json`` against
-the fixed schema of the type, which keeps decimals exact.
+parsed once to validate it and read its id and meta; typed rows are decoded with
+``from_json`` against the fixed schema of the type, which keeps decimals exact.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark import storage
-from carespark.functions.documents import one_object
+from carespark.functions.documents import one_object, with_parsed
 from carespark.functions.references import versioned_id
 from carespark.schemas import resource_schema
 from carespark.session import run_id
@@ -21,6 +20,7 @@ from carespark.session import run_id
 # Why a line is set aside.
 REASON_EMPTY = "empty line"
 REASON_MALFORMED = "not valid JSON"
+REASON_NOT_OBJECT = "not a JSON object"
 REASON_NO_ID = "no string id"
 
 
@@ -40,19 +40,22 @@ def parse_instant(text: Column) -> Column:
     return F.try_to_timestamp(with_zone)
 
 
+# What is read from a line whatever its type; the id keeps its JSON type.
+_HEAD = "id variant, resourceType string, meta struct<versionId:string,lastUpdated:string>"
+
+
 def classify(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed line ``_doc``, ``resource_type``, ``id`` and ``reason``.
+    """Add the line's head ``_doc``, ``resource_type``, ``id`` and ``reason``.
 
     ``reason`` is NULL for accepted lines: a JSON object with a non-empty
     string id.  The type comes from the ``file`` column when present.
     """
-    doc = one_object(F.col(value))
-    out = lines.withColumn("_doc", doc)
-    raw_id = F.variant_get(F.col("_doc"), "$.id", "variant")
-    is_string_id = F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False))
-    rid = F.when(is_string_id, F.try_variant_get(F.col("_doc"), "$.id", "string"))
+    text = F.col(value)
+    out = with_parsed(lines, one_object(text, _HEAD), "_doc")
+    rid = F.when(F.schema_of_variant(F.col("_doc.id")) == F.lit("STRING"), F.try_variant_get(F.col("_doc.id"), "$", "string"))
     reason = (
-        F.when(F.col(value).rlike(r"^\s*$"), F.lit(REASON_EMPTY))
+        F.when(text.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
+        .when(F.col("_doc").isNull() & ~text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull(), F.lit(REASON_NOT_OBJECT))
         .when(F.col("_doc").isNull(), F.lit(REASON_MALFORMED))
         .when(F.coalesce(rid, F.lit("")) == F.lit(""), F.lit(REASON_NO_ID))
     )
@@ -62,13 +65,9 @@ def classify(lines: DataFrame, value: str = "value") -> DataFrame:
     return out.withColumns(cols)
 
 
-def meta_columns(doc: Column | None = None) -> dict[str, Column]:
-    """``version_id`` and ``last_updated`` read from a parsed line (``_doc``)."""
-    doc = F.col("_doc") if doc is None else doc
-    return {
-        "version_id": F.try_variant_get(doc, "$.meta.versionId", "string"),
-        "last_updated": F.try_variant_get(doc, "$.meta.lastUpdated", "string"),
-    }
+def meta_columns() -> dict[str, Column]:
+    """``version_id`` and ``last_updated`` of a classified line."""
+    return {"version_id": F.col("_doc.meta.versionId"), "last_updated": F.col("_doc.meta.lastUpdated")}
 
 
 def accepted(lines: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("carespark-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .getOrCreate()
     )

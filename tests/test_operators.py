@@ -18,7 +18,7 @@ from carespark.operators.quantities import canonicalize
 from carespark.operators.terminology import Concept, at_or_above, at_or_below, concept_closure, levels_from_roots
 from carespark.plans.extensions import PATIENT_EXTENSIONS_MAP_SQL, read_patient_extensions
 from carespark.plans.questionnaires import outline
-from carespark.sources.ndjson import REASON_EMPTY, REASON_MALFORMED, REASON_NO_ID, classify, parse_instant
+from carespark.sources.ndjson import REASON_EMPTY, REASON_MALFORMED, REASON_NO_ID, REASON_NOT_OBJECT, classify, parse_instant
 from tests.helpers import SNOMED, coding, edges, resources
 
 
@@ -171,7 +171,7 @@ def test_line_classification(spark):
     assert got[("Patient.0000.ndjson", 1)][2] == REASON_EMPTY
     assert got[("Patient.0000.ndjson", 2)][2] == REASON_EMPTY
     assert got[("Patient.0000.ndjson", 3)][2] == REASON_MALFORMED
-    assert got[("Patient.0000.ndjson", 4)][2] == REASON_NO_ID
+    assert got[("Patient.0000.ndjson", 4)][2] == REASON_NOT_OBJECT
     assert got[("Patient.0000.ndjson", 5)][2] == REASON_NO_ID
     assert got[("Patient.0000.ndjson", 6)][2] == REASON_NO_ID
     assert got[("QuestionnaireResponse.0001.ndjson", 0)] == ("QuestionnaireResponse", "r", None)

@@ -7,9 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from carespark.functions.documents import one_object, one_value
+from carespark.functions.documents import is_one_value, one_object
 from carespark.operators import terminology
 from carespark.operators.terminology import Concept, at_or_below
+from carespark.plans.ingest import select_export
+from carespark.sources.bundles import bundle_entries
+from carespark.sources.ndjson import accepted, classify
 from carespark.streaming.jobs import bmi_alerts, ndjson_file_lines
 
 # Damaged lines made up for the test.
@@ -18,8 +21,24 @@ DAMAGED = ['{"id":"a"} xyz', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{
 
 def test_only_whole_values_parse(spark):
     rows = spark.createDataFrame([(t,) for t in [*DAMAGED, '{"id":"a"}', " [1] "]], "t string")
-    got = rows.select(one_value(F.col("t")).isNotNull().alias("v"), one_object(F.col("t")).isNotNull().alias("o")).collect()
-    assert [(r.v, r.o) for r in got] == [(False, False)] * len(DAMAGED) + [(True, True), (True, False)]
+    got = rows.select(is_one_value(F.col("t")).alias("v"), one_object(F.col("t")).isNotNull().alias("o")).collect()
+    assert [(bool(r.v), r.o) for r in got] == [(False, False)] * len(DAMAGED) + [(True, True), (True, False)]
+
+
+def test_documents_of_any_size_give_their_rows(spark):
+    """A made-up Bundle of 150 MB, and a line of that size."""
+    entry = F.concat(F.lit('{"resource":{"resourceType":"Condition","id":"'), F.lit("%s"), F.lit('","note":"'), F.repeat(F.lit("x"), 1_000_000), F.lit('"}}'))
+    entries = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(150)), lambda k: F.replace(entry, F.lit("%s"), k.cast("string"))), ",")
+    document = F.concat(F.lit('{"id":"big","entry":['), entries, F.lit("]}"))
+    rows = spark.range(1).select(F.lit("f/Patient.0000.ndjson").alias("file"), document.alias("value"))
+    assert bundle_entries(rows, keep=["file"]).agg(F.count_distinct(F.expr("variant_get(resource, '$.id', 'string')"))).first()[0] == 150
+    assert [(r.id, r.reason) for r in classify(rows).select("id", "reason").collect()] == [("big", None)]
+
+
+def test_each_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("f/Patient.0000.ndjson", 0, "{}")], "file string, line_no long, value string")
+    for frame in (accepted(lines).select("id", "id_versioned", "version_id", "last_updated"), select_export(lines, ["Patient"], "2024-01-01")):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_blank_last_line_is_a_line(spark):
