@@ -17,8 +17,12 @@ def merge_by_id(current: DataFrame | None, updates: DataFrame, key: str = "id")
     return kept.unionByName(updates.select(*current.columns))
 
 
-def changed_rows(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Updates that differ from the current row with the same content."""
+def changed_rows(current: DataFrame | None, updates: DataFrame, key: str = "id") -> DataFrame:
+    """Updates that differ from the current row with the same key.
+
+    Only current rows whose keys are updated take part in the comparison.
+    """
     if current is None:
         return updates
-    return updates.select(*current.columns).exceptAll(current)
+    touched = current.join(updates.select(key), key, "left_semi")
+    return updates.select(*current.columns).exceptAll(touched.select(*current.columns))

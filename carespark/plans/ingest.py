@@ -9,6 +9,7 @@ tables and saved as a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -16,19 +17,26 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespark import storage
+from carespark.operators.joins import small_side
 from carespark.operators.merge import changed_rows, merge_by_id
 from carespark.plans.risk import US_RISK_VIEW_SQL, build_risk_view
 from carespark.schemas import RESOURCE_TABLES, resource_schema
-from carespark.session import cut_lineage, fresh_dir, run_id
+from carespark.session import cut_lineage, fresh_dir, run_id, staged
 from carespark.sources import manifests as mf
-from carespark.sources.catalog import ensure_schema, replace_table, table_exists, table_folder, write_version, writer_lock
+from carespark.sources.export_files import downloaded
+from carespark.sources.catalog import ensure_schema, replace_table, table_exists, table_location, write_version, writer_lock
 from carespark.sources.ndjson import (
     accepted,
     classify,
     decode,
+    meta_columns,
     parse_instant,
+    read_lines,
     rejected,
     survivors,
+    type_from_file,
+    write_named_files,
     write_ndjson,
 )
 from carespark.sources.tables import read_table
@@ -124,29 +132,28 @@ def ndjson_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class MergeReport:
-    """Merged tables by type and which ids came from the batch."""
+    """Merged tables by type, what they held before, and which ids came from the batch."""
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    before: dict[str, DataFrame | None] = field(default_factory=dict)
     batch_ids: dict[str, DataFrame] = field(default_factory=dict)
     updates: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def merge_batch(
-    lines: DataFrame,
-    current: dict[str, DataFrame | None],
-    types: list[str] = MERGED_TYPES,
-) -> MergeReport:
-    """Merge the batch's surviving lines into each type's current rows."""
-    best = cut_lineage(survivors(accepted(lines)))
-    report = MergeReport()
-    for rtype in types:
-        upd = decode(best.where(F.col("resource_type") == F.lit(rtype)), rtype)
-        report.tables[rtype] = merge_by_id(current.get(rtype), upd)
-        report.batch_ids[rtype] = upd.select("id")
-        report.updates[rtype] = upd
+def merge_updates(updates: dict[str, DataFrame], current: dict[str, DataFrame | None]) -> MergeReport:
+    """Merge each type's updates into its current rows by id."""
+    report = MergeReport(before=current, updates=updates)
+    for rtype, rows in updates.items():
+        report.tables[rtype] = merge_by_id(current.get(rtype), rows)
+        report.batch_ids[rtype] = rows.select("id")
     return report
 
 
+def decoded_survivors(best: DataFrame, types: list[str]) -> dict[str, DataFrame]:
+    """Surviving lines as typed rows of each type."""
+    return {t: decode(best.where(F.col("resource_type") == F.lit(t)), t) for t in types}
+
+
 def resource_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the export batch into the resource tables; report the merged state."""
     lines = read_table(spark, data_dir, "ndjson_lines")
@@ -174,32 +181,47 @@ def merge_by_catalog(
     lake_root: str,
     types: list[str] = MERGED_TYPES,
 ) -> MergeReport:
-    """Merge a batch into catalog tables ``<schema>.<table>``.
+    """Merge the surviving lines of a batch into catalog tables; see :func:`merge_into_tables`."""
+    best = cut_lineage(survivors(accepted(lines)))
+    return merge_into_tables(spark, lambda _: decoded_survivors(best, types), base, schema, lake_root, types)
 
-    An absent table is created from ``base`` (the rows an earlier load
-    delivered) merged with the batch.  A table is rewritten only when the
-    batch changes it, so merging the same batch again writes nothing.
+
+def merge_into_tables(
+    spark: SparkSession,
+    updates: Callable[[dict[str, DataFrame | None]], dict[str, DataFrame]],
+    base: dict[str, DataFrame],
+    schema: str,
+    lake_root: str,
+    types: list[str],
+) -> MergeReport:
+    """Merge typed updates into catalog tables ``<schema>.<table>``.
+
+    ``updates`` gives the new rows of each type, given the current ones.  An
+    absent table is created from ``base`` (the rows an earlier load
+    delivered) merged with them.  A table is rewritten only when an update
+    changes it, so merging the same batch again writes nothing.
     The writer locks are held from before the tables are read until all are
     written; a merge that overlaps another one fails and changes nothing.
     """
     ensure_schema(spark, schema, lake_root)
     with ExitStack() as locks:
         for rtype in types:
-            locks.enter_context(writer_lock(spark, table_folder(f"{schema}.{RESOURCE_TABLES[rtype]}", lake_root)))
-        return _merge_locked(spark, lines, base, schema, lake_root, types)
+            locks.enter_context(writer_lock(spark, f"{schema}.{RESOURCE_TABLES[rtype]}"))
+        return _merge_locked(spark, updates, base, schema, lake_root, types)
 
 
-def _merge_locked(spark: SparkSession, lines: DataFrame, base: dict[str, DataFrame], schema: str, lake_root: str, types: list[str]) -> MergeReport:
+def _merge_locked(spark: SparkSession, updates: Callable, base: dict[str, DataFrame], schema: str, lake_root: str, types: list[str]) -> MergeReport:
     current: dict[str, DataFrame | None] = {}
     for rtype in types:
         name = f"{schema}.{RESOURCE_TABLES[rtype]}"
         if table_exists(spark, name):
             spark.catalog.refreshTable(name)
-            current[rtype] = spark.table(name)
+            # Read by path, so that the frame keeps showing this version.
+            current[rtype] = spark.read.schema(resource_schema(rtype)).parquet(table_location(spark, name))
         else:
             b = base.get(rtype)
             current[rtype] = b.select(*[F.col(c) for c in resource_schema(rtype).fieldNames()]) if b is not None else None
-    report = merge_batch(lines, current, types)
+    report = merge_updates(updates(current), current)
 
     def write(rtype: str) -> None:
         name = f"{schema}.{RESOURCE_TABLES[rtype]}"
@@ -219,42 +241,91 @@ def _merge_locked(spark: SparkSession, lines: DataFrame, base: dict[str, DataFra
     return report
 
 
-def run_ingest(
-    spark: SparkSession,
-    manifests: DataFrame,
-    lines: DataFrame,
-    base: dict[str, DataFrame],
-    terminology: dict[str, DataFrame],
-    fhir_schema: str,
-    view_schema: str,
-    lake_root: str,
-) -> DataFrame:
-    """The whole ingest job; returns the saved risk view read back.
-
-    1. Pick the lines of files listed by the manifests and land them as
-       NDJSON, one folder per type (staged, then moved into place).
-    2. Save listed files that are missing, and quarantine rejected lines
-       (file, line number, reason), in a table each.
-    3. Merge each type into ``<fhir_schema>.<table>`` by id.
-    4. Build the risk view from the merged tables and save it as
-       ``<view_schema>.covid19_view``, replacing the previous version.
+def load_export(spark: SparkSession, manifests: DataFrame, lines: DataFrame, base: dict[str, DataFrame], schema: str, lake_root: str) -> DataFrame:
+    """Load an export into the tables of ``schema``; returns an account of every line per type.
+
+    ``lines`` are the lines of the exported files, for instance as
+    :func:`carespark.sources.export_files.downloaded` reads them.
+
+    1. Land the lines of listed files as ``<Type>/<Type>.<nnnn>.ndjson``
+       below ``<lake_root>/landing``, replacing the folder last.
+    2. Read the landed folder back as one source of all types.  Save listed
+       files without lines in ``missing_files``, and rejected lines (file,
+       line number, reason) in ``quarantine``.
+    3. Merge the surviving line of each resource into its table by id.
+
+    The account has one row per type: files listed and missing, lines, and how
+    many of them were rejected, superseded by another line, or updated or
+    inserted a row, and the rows of the table afterwards.
     """
-    picked, missing = mf.ingest_lines(manifests, lines)
-    mf.land(picked, f"{lake_root.rstrip('/')}/landing")
-    batch = picked.select("file", "line_no", "value")
-    report_missing(missing, fhir_schema, lake_root)
-    replace_table(rejected(batch).select("file", "line_no", "value", "reason"), f"{fhir_schema}.quarantine", lake_root)
-    merge_by_catalog(spark, batch, base, fhir_schema, lake_root)
-    t = {rt: spark.table(f"{fhir_schema}.{RESOURCE_TABLES[rt]}") for rt in ["Patient", "Condition", "Observation", "Immunization"]}
-    view = build_risk_view(
-        t["Patient"], t["Condition"], t["Observation"], t["Immunization"],
-        terminology["concept_edges"], terminology["valueset_members"], terminology["unit_factors"],
+    names = cut_lineage(mf.landing_names(mf.listed_files(manifests).withColumn("type", type_from_file(F.col("url")))))
+    by_url = names.select(F.col("url").alias("file"), F.col("landed_file").alias("name"))
+    folder = f"{lake_root.rstrip('/')}/landing"
+    write_named_files(lines.join(small_side(by_url), "file").select("name", "line_no", "value"), folder)
+    landed = read_lines(spark, folder) if storage.exists(spark, folder) else lines.select("file", "line_no", "value").limit(0)
+    arrived = landed.withColumn("name", F.element_at(F.split("file", "/"), -1)).drop("file").join(small_side(by_url), "name")
+    batch = staged(classify(arrived).withColumns(meta_columns()).select("file", "line_no", "resource_type", "id", "last_updated", "value", "reason"), "batch")
+    missing = names.join(batch.select(F.col("file").alias("url")).distinct(), "url", "left_anti").select("url", "type")
+    report_missing(missing, schema, lake_root)
+    replace_table(batch.where("reason is not null").select("file", "line_no", "value", "reason"), f"{schema}.quarantine", lake_root)
+    best = cut_lineage(survivors(batch.where("reason is null")))
+    merged = merge_into_tables(spark, lambda _: decoded_survivors(best, MERGED_TYPES), base, schema, lake_root, MERGED_TYPES)
+    return _account(names, missing, batch, merged)
+
+
+def download_export(spark: SparkSession, manifests: DataFrame, base: dict[str, DataFrame], schema: str, lake_root: str, token: str | None = None) -> DataFrame:
+    """Fetch every listed file and load it, as :func:`load_export` does.
+
+    Files that do not exist are reported as missing.  Any other failed
+    download stops the job before the landing folder or a table changes.
+    """
+    lines = staged(downloaded(mf.listed_files(manifests), token), "downloads")
+    return load_export(spark, manifests, lines, base, schema, lake_root)
+
+
+def export_load_report(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Load the exported lines into resource tables; an account of every line per resource type."""
+    base = {t: read_table(spark, data_dir, RESOURCE_TABLES[t]) for t in MERGED_TYPES}
+    manifests, lines = (read_table(spark, data_dir, n) for n in ("export_manifests", "ndjson_lines"))
+    return load_export(spark, manifests, lines, base, schema or run_schema("carespark_load"), fresh_dir(spark, "lake"))
+
+
+def _account(names: DataFrame, missing: DataFrame, batch: DataFrame, merged: MergeReport) -> DataFrame:
+    one = F.count(F.lit(1))
+    parts = [
+        names.groupBy(F.col("type").alias("resource_type")).agg(one.alias("files")),
+        missing.groupBy(F.col("type").alias("resource_type")).agg(one.alias("missing_files")),
+        batch.groupBy("resource_type").agg(one.alias("lines"), F.count("reason").alias("rejected")),
+    ]
+    for rtype in MERGED_TYPES:
+        updates, before = merged.batch_ids[rtype], merged.before[rtype]
+        known = updates.limit(0) if before is None else updates.join(before.select("id"), "id", "left_semi")
+        for rows, name in ((updates, "kept"), (known, "updated"), (merged.tables[rtype], "total")):
+            parts.append(rows.agg(one.alias(name)).select(F.lit(rtype).alias("resource_type"), name))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    counts = ["files", "missing_files", "lines", "rejected", "kept", "updated", "total"]
+    sums = every.where(F.col("resource_type").isin(MERGED_TYPES)).groupBy("resource_type").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    return sums.select(
+        "resource_type", "files", "missing_files", "lines", "rejected",
+        (F.col("lines") - F.col("rejected") - F.col("kept")).alias("superseded"), "updated", (F.col("kept") - F.col("updated")).alias("inserted"), "total",
     )
+
+
+def save_risk_view(spark: SparkSession, fhir_schema: str, view_schema: str, terminology: dict[str, DataFrame], lake_root: str) -> DataFrame:
+    """Build the risk view from the tables of ``fhir_schema``, save it as ``<view_schema>.covid19_view`` and read it back."""
+    view = build_risk_view(*[spark.table(f"{fhir_schema}.{RESOURCE_TABLES[t]}") for t in EXPORT_TYPES], **terminology)
     ensure_schema(spark, view_schema, lake_root)
     replace_table(view, f"{view_schema}.covid19_view", lake_root)
+    spark.catalog.refreshTable(f"{view_schema}.covid19_view")
     return spark.table(f"{view_schema}.covid19_view")
 
 
+def read_terminology(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in ["concept_edges", "valueset_members", "unit_factors"]}
+
+
 def run_schema(prefix: str) -> str:
     """A catalog schema name unique to this run."""
     return f"{prefix}_{run_id().replace('-', '_').lower()}"
@@ -268,15 +339,10 @@ def covid_view_etl(spark: SparkSession, data_dir: str, fhir_schema: str | None =
     the typed tables of ``data_dir``.
     """
     fhir_schema = fhir_schema or run_schema("carespark_fhir")
-    view_schema = view_schema or run_schema("carespark_sql")
+    lake_root = fresh_dir(spark, "lake")
     base = {t: read_table(spark, data_dir, RESOURCE_TABLES[t]) for t in MERGED_TYPES}
-    terminology = {n: read_table(spark, data_dir, n) for n in ["concept_edges", "valueset_members", "unit_factors"]}
-    return run_ingest(
-        spark,
-        read_table(spark, data_dir, "export_manifests"),
-        read_table(spark, data_dir, "ndjson_lines"),
-        base, terminology, fhir_schema, view_schema, fresh_dir(spark, "lake"),
-    )
+    load_export(spark, read_table(spark, data_dir, "export_manifests"), read_table(spark, data_dir, "ndjson_lines"), base, fhir_schema, lake_root)
+    return save_risk_view(spark, fhir_schema, view_schema or run_schema("carespark_sql"), read_terminology(spark, data_dir), lake_root)
 
 
 # ---------------------------------------------------------------------------
@@ -354,6 +420,26 @@ UNION ALL
 SELECT resource_type, id, json_extract_string(value, '$.meta.versionId'),
        json_extract_string(value, '$.meta.lastUpdated'), true FROM best"""
 
+EXPORT_LOAD_REPORT_SQL = f"""WITH listed AS (
+  SELECT DISTINCT o.url AS file FROM (SELECT unnest(output) AS o FROM export_manifests) WHERE o.url IS NOT NULL),
+batch AS (SELECT n.* FROM ndjson_lines n JOIN listed USING (file)),
+{_RANKED_SQL.replace("FROM ndjson_lines", "FROM batch")},
+tables AS ({_BASE_META_SQL}),
+types(resource_type) AS (VALUES ('Patient'), ('Condition'), ('Observation'), ('Immunization'), ('QuestionnaireResponse')),
+files AS (SELECT {_TYPE_SQL} AS resource_type, count(*) AS files,
+                 count(*) FILTER (WHERE file NOT IN (SELECT file FROM ndjson_lines)) AS missing FROM listed GROUP BY 1),
+lines AS (SELECT {_TYPE_SQL} AS resource_type, count(*) AS lines, count(*) FILTER (WHERE NOT coalesce({_ACCEPTED_SQL}, false)) AS rejected
+          FROM batch GROUP BY 1),
+merged AS (SELECT r.resource_type, count(*) FILTER (WHERE rn > 1) AS superseded,
+                  count(*) FILTER (WHERE rn = 1 AND (r.resource_type, r.id) IN (SELECT (resource_type, id) FROM tables)) AS updated,
+                  count(*) FILTER (WHERE rn = 1 AND (r.resource_type, r.id) NOT IN (SELECT (resource_type, id) FROM tables)) AS inserted
+           FROM ranked r GROUP BY 1),
+sizes AS (SELECT resource_type, count(*) AS total FROM tables GROUP BY 1)
+SELECT resource_type, coalesce(files, 0), coalesce(missing, 0), coalesce(lines, 0), coalesce(rejected, 0), coalesce(superseded, 0),
+       coalesce(updated, 0), coalesce(inserted, 0), coalesce(total, 0) + coalesce(inserted, 0)
+FROM types LEFT JOIN files USING (resource_type) LEFT JOIN lines USING (resource_type) LEFT JOIN merged USING (resource_type)
+           LEFT JOIN sizes USING (resource_type)"""
+
 # JSON shapes of the fields the risk view reads, per merged table.
 _VIEW_FIELDS = {
     "patients": ("Patient", "id, gender, birthDate, address",

@@ -42,6 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(fresh_dir(spark, "checkpoints"))
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared scratch area and read it back.
+
+    For results that several later steps read column by column.
+    """
+    folder = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the shared checkpoint folder.
 

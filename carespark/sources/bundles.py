@@ -22,9 +22,12 @@ def _get(v: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
-def bundle_entries(docs: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def bundle_entries(docs: DataFrame, value: str = "value", keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """One row per entry: ``keep`` columns, ``entry`` (its place), ``resource_type``, ``resource``, ``patient_links``.
 
+    With ``outer``, documents without entries give one row with NULLs, and
+    ``readable`` tells whether the document is one JSON object.
+
     ``patient_links`` is the document's (fullUrl, 'Patient/<id>') pairs,
     used to resolve references of the entry.
     """
@@ -42,8 +45,11 @@ def bundle_entries(docs: DataFrame, value: str = "value", keep: list[str] | None
         lambda x: (x.rt == F.lit("Patient")) & x.fullUrl.isNotNull() & x.target.isNotNull(),
     )
     # Found once a document, before its entries become rows.
-    linked = parsed.select(*keep, F.col("_doc.entry").alias("_entries"), links.alias("patient_links"))
-    exploded = linked.select(*keep, F.posexplode("_entries").alias("entry", "_e"), "patient_links")
+    state = [F.col("_doc").isNotNull().alias("readable")] if outer else []
+    linked = parsed.select(*keep, *state, F.col("_doc.entry").alias("_entries"), links.alias("patient_links"))
+    keep = [*keep, "readable"] if outer else keep
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = linked.select(*keep, explode("_entries").alias("entry", "_e"), "patient_links")
     return exploded.select(
         *keep,
         "entry",

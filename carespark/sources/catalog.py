@@ -5,11 +5,14 @@ then pointing the catalog table at it (``ALTER TABLE ... SET LOCATION``), so
 readers see either the old or the new content, never a half-written one, and
 a table may be rebuilt from itself.  Earlier versions are left in place for
 rollback; nothing is deleted.  One writer per table at a time is enforced
-with a lock file created exclusively next to the versions.
+with lock files in the location of the table's schema, which all jobs share
+whatever folder they write to.
 """
 
 from __future__ import annotations
 
+import threading
+import time
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +29,49 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the current version of a table."""
+    return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+# A writer renews its lock this often, and loses it after so many seconds without renewal.
+RENEWED_EVERY, EXPIRES_AFTER = 60, 900
+
+
 @contextmanager
-def writer_lock(spark: SparkSession, folder: str):
-    """Hold an exclusive lock file in ``folder`` while writing."""
-    fs_path = f"{folder.rstrip('/')}/_writer.lock"
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(fs_path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+def writer_lock(spark: SparkSession, table: str):
+    """Hold the exclusive lock of ``table`` (schema.table, schema present) while writing.
+
+    Locks are numbered.  A writer that was killed leaves its lock behind; once
+    that has expired, the next writer creates the lock after it.
+    """
+    schema, name = table.split(".")
+    folder = f"{spark.catalog.getDatabase(schema).locationUri.rstrip('/')}/_locks/{name}"
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path_of(folder))
+    present = [(int(f.getPath().getName()), f.getModificationTime()) for f in fs.listStatus(path_of(folder)) if f.getPath().getName().isdigit()]
+    if any(changed / 1000 > time.time() - EXPIRES_AFTER for _, changed in present):
+        raise RuntimeError(f"another writer holds {table}")
+    own = path_of(f"{folder}/{max((n for n, _ in present), default=0) + 1}")
     try:
-        out = fs.create(jpath, False)
+        fs.create(own, False).close()
     except Exception as err:
-        raise RuntimeError(f"another writer holds {fs_path}") from err
-    out.close()
+        raise RuntimeError(f"another writer holds {table}") from err
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(RENEWED_EVERY):
+            fs.create(own, True).close()
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
-        fs.delete(jpath, False)
+        done.set()
+        renewal.join()
+        fs.delete(own, False)
 
 
 def table_folder(name: str, root: str) -> str:
@@ -54,7 +84,7 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
 
     Creates the table when absent.  Returns the version folder.
     """
-    with writer_lock(df.sparkSession, table_folder(name, root)):
+    with writer_lock(df.sparkSession, name):
         return write_version(df, name, root)
 
 

@@ -1,26 +1,28 @@
-"""Reading the files an export manifest lists, one input partition per file.
+"""Reading the files an export manifest lists, straight from the tasks.
 
-Exports are served as NDJSON files behind URLs.  The ``fhir_export`` data
-source reads them on the executors, one task per listed file, and yields
-one row per line: (resource_type, file, line_no, value).  Lines are returned
-as written, including empty and malformed ones, so validation happens later
-in Spark.
+Exports are served as NDJSON files behind URLs.  The listing stays a Spark
+table: each task gets its share of the files and yields one row per line,
+(file, line_no, value).  Lines are returned as written, including empty and
+malformed ones, so validation happens later in Spark.
 """
 
 from __future__ import annotations
 
 import errno
-import json
 import time
 import urllib.request
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from carespark.sources.manifests import listed_files
 
-EXPORT_LINE_SCHEMA = "resource_type string, file string, line_no bigint, value string"
+BATCH_BYTES = 8 << 20
+FILES_IN_TURN = 4
+"""Tasks per core: enough to even out files of different size."""
+
 
 def _opened(request: urllib.request.Request, tries: int = 4):
     """The response, or None when the file does not exist; other failures are tried again, then raised."""
@@ -36,73 +38,48 @@ def _opened(request: urllib.request.Request, tries: int = 4):
             time.sleep(2 ** (tries - left))
 
 
-class _ExportFileReader(DataSourceReader):
-    def __init__(self, entries: list[list[str]], token: str | None, ignore_missing: bool):
-        self.entries = entries
-        self.token = token
-        self.ignore_missing = ignore_missing
-
-    def partitions(self):
-        return [InputPartition(tuple(e)) for e in self.entries]
-
-    def read(self, partition):
-        rtype, url = partition.value
-        request = urllib.request.Request(url)
-        if self.token:
-            request.add_header("Authorization", f"Bearer {self.token}")
-        request.add_header("Accept", "application/fhir+ndjson")
-        response = _opened(request)
-        if response is None:
-            if self.ignore_missing:
-                return
-            raise FileNotFoundError(url)
-        with response:
-            for line_no, raw in enumerate(response):
-                text = raw.decode("utf-8")
-                if text.endswith("\n"):
-                    text = text[:-1]
-                if text.endswith("\r"):
-                    text = text[:-1]
-                yield (rtype, url, line_no, text)
-
-
-class ExportFileSource(DataSource):
-    """``spark.read.format("fhir_export").option("entries", <json [[type, url], ...]>)``.
-
-    Options: ``token`` (bearer token for exports that require one) and
-    ``ignoreMissing`` (``true`` to yield nothing for files that cannot be
-    fetched, which manifest reconciliation then reports).
+def _line_batches(url: str, response) -> Iterator[pa.RecordBatch]:
+    first, size, values = 0, 0, []
+    for raw in response:
+        values.append(raw.decode("utf-8").removesuffix("\n").removesuffix("\r"))
+        size += len(raw)
+        if size >= BATCH_BYTES:
+            yield _batch(url, first, values)
+            first, size, values = first + len(values), 0, []
+    yield _batch(url, first, values)
+
+
+def _batch(url: str, first: int, values: list[str]) -> pa.RecordBatch:
+    numbers = pa.array(range(first, first + len(values)), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array([url] * len(values), pa.string()), numbers, pa.array(values, pa.string())], ["file", "line_no", "value"])
+
+
+def downloaded(files: DataFrame, token: str | None = None, ignore_missing: bool = True) -> DataFrame:
+    """Lines of the files at the ``url`` of each row.
+
+    Files that do not exist give no lines, or an error unless
+    ``ignore_missing``; any other failed download stops the job.
     """
 
-    @classmethod
-    def name(cls) -> str:
-        return "fhir_export"
-
-    def schema(self) -> str:
-        return EXPORT_LINE_SCHEMA
-
-    def reader(self, schema):
-        entries = json.loads(self.options.get("entries", "[]"))
-        token = self.options.get("token")
-        ignore = str(self.options.get("ignoreMissing", "false")).lower() == "true"
-        return _ExportFileReader(entries, token, ignore)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(ExportFileSource)
-
-
-def read_listed_files(
-    spark: SparkSession, manifests: DataFrame, token: str | None = None, ignore_missing: bool = True
-) -> DataFrame:
-    """Lines of every file the manifests list, fetched in parallel on executors."""
-    register(spark)
-    listed = listed_files(manifests).select("type", "url").orderBy("url")
-    entries = [[r.type, r.url] for r in listed.collect()]
-    reader = spark.read.format("fhir_export").option("entries", json.dumps(entries))
-    reader = reader.option("ignoreMissing", str(ignore_missing).lower())
-    if token:
-        reader = reader.option("token", token)
-    return reader.load().select(
-        "resource_type", "file", F.col("line_no").cast("bigint").alias("line_no"), "value"
-    )
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url in batch.column("url").to_pylist():
+                request = urllib.request.Request(url, headers={"Accept": "application/fhir+ndjson"})
+                if token:
+                    request.add_header("Authorization", f"Bearer {token}")
+                response = _opened(request)
+                if response is None and not ignore_missing:
+                    raise FileNotFoundError(url)
+                if response is not None:
+                    with response:
+                        yield from _line_batches(url, response)
+
+    tasks = FILES_IN_TURN * files.sparkSession.sparkContext.defaultParallelism
+    return files.select("url").repartition(tasks, "url").mapInArrow(fetch, "file string, line_no long, value string")
+
+
+def read_listed_files(spark: SparkSession, manifests: DataFrame, token: str | None = None, ignore_missing: bool = True) -> DataFrame:
+    """Lines of every file the manifests list, with the listed resource type."""
+    listed = listed_files(manifests).select(F.col("type").alias("resource_type"), "url")
+    lines = downloaded(listed, token, ignore_missing)
+    return lines.join(listed.withColumnRenamed("url", "file"), "file").select("resource_type", "file", "line_no", "value")

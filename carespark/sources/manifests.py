@@ -2,8 +2,8 @@
 
 A manifest lists ``output`` entries (type, url, count).  The listed files
 are the distinct urls of all entries; a manifest with no ``output`` lists
-none.  Landing copies each listed file's lines into a folder per resource
-type, named ``<Type>.<nnnn>.ndjson`` with one counter across all entries.
+none.  Landing writes each listed file's lines to a file of its own, named
+``<Type>.<nnnn>.ndjson`` with one counter across all entries, in a folder per type.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.operators.joins import small_side
-from carespark.sources.ndjson import write_stage_then_swap
+from carespark.sources.ndjson import type_from_file, write_named_files
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:
@@ -55,24 +55,29 @@ class IngestResult:
     landing_dir: str | None
 
 
-def ingest_lines(manifests: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines of listed files tagged with type and landing name; missing files.
+def landing_names(listed: DataFrame) -> DataFrame:
+    """:func:`listed_files` with their type and the name each lands under.
 
     The landing counter numbers the listed files in the order they were
     first listed.  Listed files are export metadata (one row per file), so
-    numbering them needs no partitioning.
+    numbering them needs no partitioning.  A file listed without a type gets
+    the one its own name gives.
     """
-    listed = listed_files(manifests).withColumn(
-        "_n", F.row_number().over(Window.orderBy("_first", "url")) - 1
-    ).withColumn(
-        "landed_file", F.format_string("%s.%04d.ndjson", F.col("type"), F.col("_n"))
+    number = F.row_number().over(Window.orderBy("_first", "url")) - 1
+    return listed.select(
+        "url", "type", F.format_string("%s.%04d.ndjson", F.coalesce("type", type_from_file(F.col("url"))), number).alias("landed_file")
     )
+
+
+def ingest_lines(manifests: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of listed files tagged with type and landing name; missing files."""
+    listed = landing_names(listed_files(manifests))
     # One row per listed file: broadcast after a size check, so lines are
     # matched map-side and a file holding many lines is not shuffled to one task.
     files = small_side(
         listed.select(F.col("url").alias("file"), F.col("type").alias("resource_type"), "landed_file")
     )
-    picked = lines.join(files, "file").select("resource_type", "file", "line_no", "value", "landed_file")
+    picked = lines.select("file", "line_no", "value").join(files, "file").select("resource_type", "file", "line_no", "value", "landed_file")
     missing = listed.join(lines.select(F.col("file").alias("url")).distinct(), "url", "left_anti").select(
         "url", "type"
     )
@@ -80,15 +85,8 @@ def ingest_lines(manifests: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
 
 
 def land(picked: DataFrame, landing_dir: str) -> str:
-    """Land picked lines under ``<landing_dir>/<Type>/<Type>.<nnnn>.ndjson/``.
-
-    Staged first and moved into place once complete.
-    """
-    ordered = picked.repartitionByRange("landed_file", "line_no").sortWithinPartitions("landed_file", "line_no")
-    out = ordered.select(
-        "value", F.col("resource_type").alias("type"), F.col("landed_file").alias("name")
-    )
-    return write_stage_then_swap(out, landing_dir, ["type", "name"])
+    """Land picked lines as ``<landing_dir>/<Type>/<Type>.<nnnn>.ndjson``, replacing the folder last."""
+    return write_named_files(picked.select(F.col("landed_file").alias("name"), "line_no", "value"), landing_dir)
 
 
 def bulk_export_ingest(manifests: DataFrame, lines: DataFrame, landing_dir: str | None) -> IngestResult:

@@ -8,14 +8,17 @@ parsed once to validate it and read its id and meta; typed rows are decoded with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carespark import storage
 from carespark.functions.documents import one_object, with_parsed
 from carespark.functions.references import versioned_id
+from carespark.operators.joins import small_side
 from carespark.schemas import resource_schema
-from carespark.session import run_id
+from carespark.session import run_id, staged
 
 # Why a line is set aside.
 REASON_EMPTY = "empty line"
@@ -106,26 +109,73 @@ def survivors(batch: DataFrame) -> DataFrame:
     return best.select("resource_type", "id", F.col("_k.value").alias("value"))
 
 
+def swap_in(spark: SparkSession, complete: str, dest: str) -> str:
+    """Move a complete folder to ``dest``; a previous ``dest`` is kept as ``<dest>.replaced-<run>``."""
+    if storage.exists(spark, dest):
+        storage.rename(spark, dest, f"{dest.rstrip('/')}.replaced-{run_id()}")
+    storage.rename(spark, complete, dest)
+    return dest
+
+
 def write_stage_then_swap(df: DataFrame, dest: str, partition_by: list[str], fmt: str = "text") -> str:
     """Write ``df`` to a staging folder, then move it to ``dest``.
 
-    ``dest`` is replaced only after the new files are complete.  A previous
-    ``dest`` is kept beside it as ``<dest>.replaced-<run>``; nothing is
+    ``dest`` is replaced only after the new files are complete; nothing is
     deleted.  Returns the final folder.
     """
-    spark = df.sparkSession
-    rid = run_id()
-    stage = f"{dest.rstrip('/')}.staging-{rid}"
+    stage = f"{dest.rstrip('/')}.staging-{run_id()}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(stage)
-    if storage.exists(spark, dest):
-        storage.rename(spark, dest, f"{dest.rstrip('/')}.replaced-{rid}")
-    storage.rename(spark, stage, dest)
+    return swap_in(df.sparkSession, stage, dest)
+
+
+def write_named_files(lines: DataFrame, dest: str) -> str:
+    """Write lines (name, line_no, value) to one text file per ``name``, replacing ``dest`` last.
+
+    Files lie in a folder per type, the part of the name up to the first dot.
+    Each file streams through one task; only its name is changed afterwards.
+    """
+    spark = lines.sparkSession
+    stage = f"{dest.rstrip('/')}.staging-{run_id()}"
+    ordered = lines.repartition("name").sortWithinPartitions("name", "line_no")
+    ordered.select("value", "name").write.mode("errorifexists").partitionBy("name").text(f"{stage}/parts")
+
+    def put(part: str) -> None:
+        name = part.split("/")[-2].removeprefix("name=")
+        storage.rename(spark, part, f"{stage}/files/{name.split('.')[0]}/{name}")
+
+    written = storage.matching(spark, f"{stage}/parts/name=*/part-*")
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(put, written))
+    if written:
+        swap_in(spark, f"{stage}/files", dest)
+    storage.discard_own(spark, stage)
     return dest
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all types in a folder of ``<Type>.<nnnn>.ndjson`` files: file, line_no (0-based), value.
+
+    One scan reads every type.  A large file is read by several tasks, each
+    from a byte position on; the lines before that position are counted once
+    per part of a file, and the parts, not the lines, are put in order.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.ndjson").text(folder, lineSep="\n")
+    rows = staged(
+        raw.select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_from"),
+            F.monotonically_increasing_id().alias("_row"), "value",
+        ),
+        "lines",
+    )
+    parts = rows.groupBy("file", "_from").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("file", "_from", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(small_side(shifts), ["file", "_from"]).select("file", (F.col("_row") + F.col("_shift")).alias("line_no"), "value")
+
+
 def write_ndjson(lines: DataFrame, dest: str) -> str:
     """Write lines as text, one folder per resource type, replacing ``dest``.
 

@@ -29,3 +29,15 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    return [str(f.getPath().toString()) for f in fs.globStatus(jpath) or []]
+
+
+def discard_own(spark: SparkSession, folder: str) -> None:
+    """Remove a staging folder that the calling job made in this run."""
+    fs, jpath = _fs_and_path(spark, folder)
+    fs.delete(jpath, True)

@@ -14,7 +14,7 @@ import pytest
 
 from carespark.plans import bundles, extensions, ingest, observations, patients
 from carespark.plans.ingest import merge_by_catalog, run_schema
-from carespark.sources.catalog import table_folder, writer_lock
+from carespark.sources.catalog import writer_lock
 from carespark.schemas import RESOURCE_TABLES
 from carespark.sources.tables import read_table
 from tests.conftest import data_dir, duck_rows
@@ -144,7 +144,7 @@ def test_merge_fails_without_changes_while_another_one_holds_a_table(spark, tmp_
     schema, root = run_schema("overlap"), f"file://{tmp_path}"
     lines = lambda i: spark.createDataFrame([("Patient.0001.ndjson", 1, f'{{"resourceType":"Patient","id":"{i}"}}')], "file string, line_no long, value string")
     merge_by_catalog(spark, lines("a"), {}, schema, root, ["Patient"])
-    with writer_lock(spark, table_folder(f"{schema}.patients", root)), pytest.raises(RuntimeError, match="another writer"):
+    with writer_lock(spark, f"{schema}.patients"), pytest.raises(RuntimeError, match="another writer"):
         merge_by_catalog(spark, lines("b"), {}, schema, root, ["Patient"])
     assert [r.id for r in spark.table(f"{schema}.patients").collect()] == ["a"]
     merge_by_catalog(spark, lines("b"), {}, schema, root, ["Patient"])

@@ -139,7 +139,7 @@ def test_one_writer_per_table(spark):
     df = spark.createDataFrame([("a", 1)], "id string, v int")
     replace_table(df, name, root)
     folder = os.path.join(root, schema, "t")
-    with writer_lock(spark, folder):
+    with writer_lock(spark, name):
         with pytest.raises(RuntimeError):
             replace_table(df, name, root)
     replace_table(spark.createDataFrame([("b", 2)], "id string, v int"), name, root)
