@@ -59,3 +59,23 @@ def exceeds(canonical_code: Column, canonical_value: Column, unit: str, threshol
     NULL when the unit is unknown or of another dimension; callers coalesce.
     """
     return F.when(canonical_code == F.lit(unit), canonical_value > F.lit(threshold))
+
+
+# Values are cut at this power of ten, so that both parts times a factor fit a decimal.
+_PART = 10**9
+
+
+def compared_exactly(value: Column, factor: Column, bound: Column) -> Column:
+    """Sign (-1, 0 or 1) of ``value * factor - bound``, exact for values of any size.
+
+    ``value`` is a ``decimal(32,6)``; ``factor`` and ``bound`` are
+    ``decimal(19,9)``.  The whole product can have more digits than a decimal
+    holds, so the value is cut in two.  Where the upper part's product is too
+    large for the bound and the lower part to matter, its sign decides.
+    """
+    upper = F.floor(value / F.lit(_PART)).cast("decimal(18,0)")
+    lower = (value - upper * F.lit(_PART).cast("decimal(10,0)")).cast("decimal(15,6)")
+    high, low = upper * factor, lower * factor
+    near = high.try_cast("decimal(20,9)")
+    rest = near * F.lit(_PART).cast("decimal(10,0)") + (low - bound)
+    return F.sign(F.when(near.isNull(), high.cast("double")).otherwise(rest.cast("double"))).cast("int")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.functions.references import patient_key
+from carespark.operators.joins import small_side
 
 
 def with_patient_key(df: DataFrame, reference: Column, name: str = "patient_id") -> DataFrame:
@@ -44,3 +45,14 @@ def known_patient_rows(children: DataFrame, patients: DataFrame, key: str = "pat
     """
     ids = patients.select(F.col("id").alias("_pid"))
     return children.join(ids, children[key] == ids._pid, "left_semi")
+
+
+def rows_of_known_patients(children: DataFrame, patients: DataFrame, key: str = "patient_id") -> DataFrame:
+    """Child rows whose patient key names a patients id, without moving the rows of a known patient.
+
+    The keys that name no patient are found among the distinct keys and then
+    taken out, map-side while a check finds them few.
+    """
+    keys = children.where(F.col(key).isNotNull()).select(key).distinct()
+    unknown = keys.join(patients.select(F.col("id").alias(key)), key, "left_anti")
+    return children.where(F.col(key).isNotNull()).join(small_side(unknown), key, "left_anti")

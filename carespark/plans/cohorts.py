@@ -31,6 +31,7 @@ from carespark.operators.terminology import (
     value_set,
 )
 from carespark.plans.risk import COVID_VACCINES, HEART_DISEASE, KIDNEY_DISEASE
+from carespark.session import staged
 from carespark.sources.tables import read_conditions, read_immunizations, read_table
 
 # Root of the hierarchy whose direct children are the top-level branches.
@@ -227,6 +228,27 @@ def closure_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual.groupBy("system", "code").agg(F.count_distinct("other").alias("cycle_size"))
 
 
+def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of SNOMED codes that patients have together, and how much more often than by chance (lift).
+
+    Patients with the same codes are counted first.  Pairs are then formed
+    once for each different set of codes, whose size the vocabulary bounds,
+    and their counts added up within each task before they are shuffled.
+    """
+    patients = read_table(spark, data_dir, "patients").select("id")
+    coded = read_conditions(spark, data_dir).select(patient_key(F.col("subject.reference")).alias("patient_id"), F.explode("code.coding").alias("c"))
+    codes = F.array_sort(F.collect_set("c.code")).alias("codes")
+    sets = coded.where((F.col("c.system") == SNOMED) & F.col("c.code").isNotNull() & F.col("patient_id").isNotNull()).groupBy("patient_id").agg(codes)
+    counted = staged(sets.join(patients, sets.patient_id == patients.id, "left_semi").groupBy("codes").agg(F.count(F.lit(1)).alias("n")), "code-sets")
+    after = F.transform("codes", lambda a, i: F.transform(F.slice("codes", i + 2, F.size("codes")), lambda b: F.struct(a.alias("code_a"), b.alias("code_b"))))
+    pairs = counted.select("n", F.explode(F.flatten(after)).alias("p")).groupBy("p.code_a", "p.code_b").agg(F.sum("n").alias("patients"))
+    single = counted.select("n", F.explode("codes").alias("code")).groupBy("code").agg(F.sum("n").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(small_side(single.select(F.col("code").alias(f"code_{side}"), F.col("n").alias(f"patients_{side}"))), f"code_{side}")
+    lift = F.col("patients") * F.lit(float(patients.count())) / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    return pairs.select("code_a", "code_b", "patients", "patients_a", "patients_b", lift.alias("lift"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -345,3 +367,14 @@ hits AS (
   FROM (SELECT id, onsetDateTime AS onset, unnest(code.coding) AS cd FROM conditions) u
   JOIN below b ON u.cd.system = '{SNOMED}' AND u.cd.code = b.code)
 SELECT branch AS branch_code, onset_year, count(*) AS conditions FROM hits GROUP BY 1, 2"""
+
+COMORBIDITY_PAIRS_SQL = """WITH c AS (
+  SELECT DISTINCT nullif(regexp_extract(trim(ref), '^(?:.*/)?Patient/([^/]+)(?:/_history/[^/]+)?$', 1), '') AS id, cd.code AS code
+  FROM (SELECT subject.reference AS ref, unnest(code.coding) AS cd FROM conditions)
+  WHERE cd.system = 'http://snomed.info/sct' AND cd.code IS NOT NULL),
+k AS (SELECT * FROM c WHERE id IN (SELECT id FROM patients)),
+n AS (SELECT code, count(*) AS n FROM k GROUP BY 1)
+SELECT a.code, b.code, count(*), any_value(na.n), any_value(nb.n),
+       count(*) * (SELECT count(*) FROM patients)::DOUBLE / (any_value(na.n) * any_value(nb.n))
+FROM k a JOIN k b ON a.id = b.id AND a.code < b.code JOIN n na ON na.code = a.code JOIN n nb ON nb.code = b.code
+GROUP BY 1, 2"""

@@ -22,6 +22,7 @@ from carespark.functions.codings import coding_keys
 
 from carespark.functions.codings import LOINC, SNOMED
 from carespark.functions.collections import first_present, item_at
+from carespark.functions.dates import calendar_day
 from carespark.functions.references import patient_key
 from carespark.operators.quantities import canonicalize, exceeds, in_range
 from carespark.operators.reverse import attach_flags, flags_by_patient
@@ -47,7 +48,7 @@ BMI_CANONICAL_UNIT = "g/m2"
 BMI_CANONICAL_THRESHOLD = 30000
 
 
-def risk_flags(
+def findings(
     conditions: DataFrame,
     observations: DataFrame,
     immunizations: DataFrame,
@@ -55,57 +56,55 @@ def risk_flags(
     valueset_members: DataFrame,
     unit_factors: DataFrame | None,
     compare_units: bool = True,
+    dated: bool = False,
 ) -> DataFrame:
-    """Per-patient risk flags, one row per patient key having any match.
+    """``patient_id`` and ``label`` (HD, CKD, BMI or VAX) of every record that sets a risk flag.
 
     With ``compare_units`` the BMI test converts the quantity to g/m2; without
-    it the raw number is compared with 30 whatever the unit.
+    it the raw number is compared with 30 whatever the unit.  With ``dated``,
+    ``day`` is the record's calendar day as written.
     """
     targets, n_targets = at_or_below(concept_edges, [HEART_DISEASE, KIDNEY_DISEASE, BODY_MASS_INDEX])
-    false = F.lit(False)
+    keep = ["patient_id", "day"] if dated else ["patient_id"]
 
-    cond = conditions.select(patient_key(F.col("subject.reference")).alias("patient_id"), coding_keys("code").alias("coding"))
-    cond_hits = matching_codings(
-        cond, F.col("coding"), targets.where(F.col("label").isin("HD", "CKD")), ["patient_id"], n_targets
-    ).select(
-        "patient_id",
-        (F.col("label") == "HD").alias("hasHD"),
-        (F.col("label") == "CKD").alias("hasCKD"),
-        false.alias("hasBMIOver30"),
-        false.alias("isCovidVaccinated"),
-    )
+    def coded(rows: DataFrame, link: str, concept: str, date: str, *more) -> DataFrame:
+        day = [calendar_day(F.col(date)).alias("day")] if dated else []
+        return rows.select(patient_key(F.col(f"{link}.reference")).alias("patient_id"), *day, coding_keys(concept).alias("coding"), *more)
 
-    obs = observations.select(
-        patient_key(F.col("subject.reference")).alias("patient_id"),
-        coding_keys("code").alias("coding"),
-        F.struct(F.col("valueQuantity.value").alias("value"), F.col("valueQuantity.code").alias("code")).alias("q"),
+    cond_hits = matching_codings(
+        coded(conditions, "subject", "code", "onsetDateTime"), F.col("coding"), targets.where(F.col("label").isin("HD", "CKD")), keep, n_targets
     )
-    value = F.col("q.value")
+    quantity = F.struct(F.col("valueQuantity.value").alias("value"), F.col("valueQuantity.code").alias("code")).alias("q")
+    obs, value = coded(observations, "subject", "code", "effectiveDateTime", quantity), F.col("q.value")
     if compare_units:
         obs = canonicalize(obs.where(value.isNotNull() & in_range(value)), "q", unit_factors, prefix="canon")
-        obs = obs.where(
-            F.coalesce(
-                exceeds(F.col("canon_code"), F.col("canon_value"), BMI_CANONICAL_UNIT, BMI_CANONICAL_THRESHOLD),
-                F.lit(False),
-            )
-        )
+        obs = obs.where(F.coalesce(exceeds(F.col("canon_code"), F.col("canon_value"), BMI_CANONICAL_UNIT, BMI_CANONICAL_THRESHOLD), F.lit(False)))
     else:
         obs = obs.where(value > F.lit(30))
-    obs_hits = matching_codings(
-        obs, F.col("coding"), targets.where(F.col("label") == "BMI"), ["patient_id"], n_targets
-    ).select(
-        "patient_id", false.alias("hasHD"), false.alias("hasCKD"), F.lit(True).alias("hasBMIOver30"),
-        false.alias("isCovidVaccinated"),
+    obs_hits = matching_codings(obs, F.col("coding"), targets.where(F.col("label") == "BMI"), keep, n_targets)
+    imm_hits = matching_codings(
+        coded(immunizations, "patient", "vaccineCode", "occurrenceDateTime"), F.col("coding"), value_set(valueset_members, COVID_VACCINES, "VAX"), keep
     )
+    return cond_hits.unionByName(obs_hits).unionByName(imm_hits)
 
-    imm = immunizations.select(
-        patient_key(F.col("patient.reference")).alias("patient_id"), coding_keys("vaccineCode").alias("coding")
-    )
-    imm_hits = matching_codings(imm, F.col("coding"), value_set(valueset_members, COVID_VACCINES, "VAX"), ["patient_id"]).select(
-        "patient_id", false.alias("hasHD"), false.alias("hasCKD"), false.alias("hasBMIOver30"),
-        F.lit(True).alias("isCovidVaccinated"),
-    )
-    return flags_by_patient(cond_hits.unionByName(obs_hits).unionByName(imm_hits), FLAGS)
+
+# The label behind each flag of the view.
+FLAG_LABELS = {"hasHD": "HD", "hasCKD": "CKD", "hasBMIOver30": "BMI", "isCovidVaccinated": "VAX"}
+
+
+def risk_flags(
+    conditions: DataFrame,
+    observations: DataFrame,
+    immunizations: DataFrame,
+    concept_edges: DataFrame,
+    valueset_members: DataFrame,
+    unit_factors: DataFrame | None,
+    compare_units: bool = True,
+) -> DataFrame:
+    """Per-patient risk flags, one row per patient key having any match; see :func:`findings`."""
+    found = findings(conditions, observations, immunizations, concept_edges, valueset_members, unit_factors, compare_units)
+    rows = found.select("patient_id", *[(F.col("label") == label).alias(flag) for flag, label in FLAG_LABELS.items()])
+    return flags_by_patient(rows, FLAGS)
 
 
 def build_risk_view(

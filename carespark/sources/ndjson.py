@@ -8,6 +8,7 @@ parsed once to validate it and read its id and meta; typed rows are decoded with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -86,11 +87,11 @@ def rejected(lines: DataFrame) -> DataFrame:
     return classify(lines).where(F.col("reason").isNotNull()).drop("_doc", "id", "resource_type")
 
 
-def decode(lines: DataFrame, resource_type: str, value: str = "value", max_nesting_level: int | None = None) -> DataFrame:
-    """Typed rows of one resource type (fixed schema, exact decimals)."""
+def decode(lines: DataFrame, resource_type: str, value: str = "value", max_nesting_level: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of one resource type (fixed schema, exact decimals), with the ``keep`` columns of the lines."""
     schema = resource_schema(resource_type, max_nesting_level)
     parsed = lines.withColumn("_r", F.from_json(F.col(value), schema))
-    return parsed.select("_r.*")
+    return parsed.select("_r.*", *keep)
 
 
 def survivors(batch: DataFrame) -> DataFrame:
