@@ -18,11 +18,15 @@ from carespark.operators.terminology import Concept, at_or_above, at_or_below, v
 CODING_ARRAY_SQL_TYPE = f"ARRAY<{CODING}>"
 
 
+# An expression or SQL function holds its whole code set, so the set must be small.
+MOST_CODES = 100_000
+
+
 def _tokens(codes: DataFrame) -> list[str]:
-    return sorted(
-        f"{r.system}|{r.code}" for r in codes.select("system", "code").distinct().collect()
-        if r.system is not None and r.code is not None
-    )
+    rows = codes.select("system", "code").where("system is not null and code is not null").distinct().limit(MOST_CODES + 1).collect()
+    if len(rows) > MOST_CODES:
+        raise ValueError(f"more than {MOST_CODES} codes: join with operators.terminology.matching_codings instead")
+    return sorted(f"{r.system}|{r.code}" for r in rows)
 
 
 def codings_in(codings: Column, tokens: list[str]) -> Column:

@@ -58,3 +58,21 @@ def small_side(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_RO
     if rows is None:
         rows = checked_rows(df, limit)
     return F.broadcast(df) if rows <= limit else df
+
+
+# A key on more rows than this is spread over several tasks.
+HOT_KEY_ROWS = 1_000_000
+SPREAD = 64
+
+
+def spread_left_join(many: DataFrame, one: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Left join of many rows with at most one row per ``key``, safe against hot and NULL keys.
+
+    Keys are counted first, within each task before the shuffle.  Rows with a
+    hot key, or with none, are dealt to ``SPREAD`` groups; the one row of a
+    hot key goes to each of them.
+    """
+    hot = small_side(many.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_rows).select(key, F.lit(SPREAD).alias("_groups")))
+    left = many.join(hot, key, "left").withColumn("_group", F.when(F.col(key).isNull() | F.col("_groups").isNotNull(), F.floor(F.rand(7) * SPREAD).cast("int")).otherwise(0))
+    right = one.join(hot, key, "left").withColumn("_group", F.explode(F.sequence(F.lit(0), F.coalesce("_groups", F.lit(1)) - 1)))
+    return left.drop("_groups").join(right.drop("_groups"), [key, "_group"], "left").drop("_group")

@@ -337,3 +337,31 @@ def matching_codings(
         matches.select(F.col("system").alias("_msys"), F.col("code").alias("_mcode"), "label"), match_rows
     )
     return exploded.join(m, (exploded._sys == m._msys) & (exploded._code == m._mcode)).select(*keep, "label")
+
+
+# Up to this many codes are held as a set by every task and tested within the row.
+ROW_TEST_CODES = 10_000
+
+
+def flag_coded(df: DataFrame, codings: str, matches: DataFrame, flag: str, key: str = "id", most_in_row: int = ROW_TEST_CODES) -> DataFrame:
+    """Replace the coding column by ``flag``: whether some coding is one of the (system, code) ``matches``.
+
+    A checked small set of codes is tested within the row, so nothing is
+    shuffled.  For more codes, the keys of matching rows are found by a join.
+    """
+    codes = matches.select("system", "code").where("system is not null and code is not null").distinct()
+    few = codes.limit(most_in_row + 1).collect()
+    if len(few) <= most_in_row:
+        by_system: dict[str, list[str]] = {}
+        for row in few:
+            by_system.setdefault(row.system, []).append(row.code)
+
+        def is_match(c: Column) -> Column:
+            found = F.lit(False)
+            for system, own in by_system.items():
+                found = found | ((c.system == system) & c.code.isin(own))
+            return found
+
+        return df.withColumn(flag, F.coalesce(F.exists(codings, is_match), F.lit(False))).drop(codings)
+    hits = matching_codings(df, F.col(codings), codes.withColumn("label", F.lit(flag)), [key]).select(F.col(key).alias("_key")).distinct()
+    return df.join(hits, df[key] == hits._key, "left").withColumn(flag, F.col("_key").isNotNull()).drop("_key", codings)

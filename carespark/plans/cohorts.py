@@ -25,6 +25,7 @@ from carespark.operators.terminology import (
     concepts_of,
     edges_of,
     expand_value_sets,
+    flag_coded,
     levels_from_roots,
     matching_codings,
     strict_reach,
@@ -42,14 +43,12 @@ SUBSUMING_CONCEPT = Concept(SNOMED, "300000017", "TARGET")
 
 def conditions_below(conditions: DataFrame, edges: DataFrame, concept: Concept) -> DataFrame:
     """Conditions with a coding at or below ``concept``: id, reference, text."""
-    targets, n = at_or_below(edges, [concept])
+    targets, _ = at_or_below(edges, [concept])
     rows = conditions.select(
         "id", F.col("subject.reference").alias("reference"), F.col("code.text").alias("text"),
         coding_keys("code").alias("coding"),
     )
-    return matching_codings(rows, F.col("coding"), targets, ["id", "reference", "text"], n).drop(
-        "label"
-    ).dropDuplicates(["id"])
+    return flag_coded(rows, "coding", targets, "found").where("found").drop("found")
 
 
 def heart_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +72,14 @@ def covid_immunizations(spark: SparkSession, data_dir: str) -> DataFrame:
         coding_keys("vaccineCode").alias("coding"),
     )
     members = value_set(read_table(spark, data_dir, "valueset_members"), COVID_VACCINES)
-    return matching_codings(imm, F.col("coding"), members, ["id", "reference", "text"]).drop(
-        "label"
-    ).dropDuplicates(["id"])
+    return flag_coded(imm, "coding", members, "found").where("found").drop("found")
 
 
 def immunization_member_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every immunization with a flag for COVID-19 value-set membership."""
     imm = read_immunizations(spark, data_dir)
     members = value_set(read_table(spark, data_dir, "valueset_members"), COVID_VACCINES)
-    hits = matching_codings(
-        imm.select("id", coding_keys("vaccineCode").alias("coding")), F.col("coding"), members, ["id"]
-    ).select("id", F.lit(True).alias("is_covid"))
-    every = imm.select("id", F.lit(False).alias("is_covid"))
-    return every.unionByName(hits).groupBy("id").agg(F.bool_or("is_covid").alias("is_covid"))
+    return flag_coded(imm.select("id", coding_keys("vaccineCode").alias("coding")), "coding", members, "is_covid")
 
 
 def distinct_condition_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

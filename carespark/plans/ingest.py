@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark import storage
+from carespark.functions.references import versioned_id
 from carespark.operators.joins import small_side
 from carespark.operators.merge import changed_rows, merge_by_id
 from carespark.plans.risk import US_RISK_VIEW_SQL, build_risk_view
@@ -49,22 +50,43 @@ EXPORT_TYPES = ["Patient", "Condition", "Observation", "Immunization"]
 EXPORT_SINCE = "2024-06-01T00:00:00Z"
 
 
-def ndjson_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted export lines with their type, id, join key and meta."""
-    return accepted(read_table(spark, data_dir, "ndjson_lines")).select(
-        "file", "line_no", "resource_type", "id", "id_versioned", "version_id", "last_updated"
-    )
+def encode_lines(lines: DataFrame, schema: str, lake_root: str, types: list[str] = MERGED_TYPES) -> DataFrame:
+    """Save exported lines as one typed table per resource type in ``schema``; returns the accepted lines.
+
+    Each table has the fixed schema of its type and the join key
+    ``id_versioned``; every accepted line gives a row, repeats included.
+    Rejected lines go to the table ``quarantine``, with a reason.  The lines
+    are parsed once and kept for the tables, which are written side by side.
+    """
+    spark = lines.sparkSession
+    known = classify(lines).withColumns(meta_columns())
+    batch = staged(known.select("file", "line_no", "resource_type", "id", versioned_id(F.col("resource_type"), F.col("id")).alias("id_versioned"), "version_id", "last_updated", "value", "reason"), "lines")
+    ensure_schema(spark, schema, lake_root)
+
+    def save(rtype: str | None) -> None:
+        if rtype is None:
+            rows, name = batch.where("reason is not null").select("file", "line_no", "value", "reason"), "quarantine"
+        else:
+            own = batch.where(F.col("reason").isNull() & (F.col("resource_type") == rtype))
+            rows, name = decode(own, rtype, keep=["id_versioned"]), RESOURCE_TABLES[rtype]
+        replace_table(rows, f"{schema}.{name}", lake_root)
+
+    with ThreadPoolExecutor(max_workers=len(types) + 1) as pool:
+        list(pool.map(save, [None, *types]))
+    return batch.where("reason is null").drop("reason", "value")
 
 
-def typed_resources(lines: DataFrame, resource_type: str) -> DataFrame:
-    """Typed rows of one resource type from accepted lines, with ``id_versioned``."""
-    ok = accepted(lines).where(F.col("resource_type") == F.lit(resource_type))
-    return decode(ok, resource_type).withColumn("id_versioned", F.concat(F.lit(resource_type + "/"), F.col("id")))
+def ndjson_encode(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Save the exported lines as typed tables; accepted lines with their type, id, join key and meta."""
+    return encode_lines(read_table(spark, data_dir, "ndjson_lines"), schema or run_schema("carespark_typed"), fresh_dir(spark, "lake"))
 
 
-def ndjson_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines that cannot be read as resources, with a reason."""
-    return rejected(read_table(spark, data_dir, "ndjson_lines")).select("file", "line_no", "value", "reason")
+def ndjson_quarantine(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Set aside export lines that cannot be read as resources, with a reason, in a table of their own."""
+    table, root = f"{schema or run_schema('carespark_rejected')}.quarantine", fresh_dir(spark, "lake")
+    ensure_schema(spark, table.split(".")[0], root)
+    replace_table(rejected(read_table(spark, data_dir, "ndjson_lines")).select("file", "line_no", "value", "reason"), table, root)
+    return spark.table(table)
 
 
 def select_export(lines: DataFrame, types: list[str], since: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carespark.functions.collections import first_present
 from carespark.functions.references import patient_key
+from carespark.operators.joins import spread_left_join
 from carespark.operators.reverse import known_patient_rows
 from carespark.plans.risk import area_code
 from carespark.schemas import RESOURCE_TABLES
@@ -160,12 +161,10 @@ def approx_patients_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def responses_with_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each questionnaire response with the patient it is about (if any)."""
     r = read_table(spark, data_dir, "responses").select(
-        "id", F.col("subject.reference").alias("subject")
-    ).withColumn("_key", patient_key(F.col("subject")))
-    p = read_table(spark, data_dir, "patients").select(
-        F.col("id").alias("patient_id"), "gender", "birthDate"
+        "id", F.col("subject.reference").alias("subject"), patient_key(F.col("subject.reference")).alias("_key")
     )
-    return r.join(p, r._key == p.patient_id, "left").select("id", "subject", "patient_id", "gender", "birthDate")
+    p = read_table(spark, data_dir, "patients").select(F.col("id").alias("_key"), F.col("id").alias("patient_id"), "gender", "birthDate")
+    return spread_left_join(r, p, "_key").select("id", "subject", "patient_id", "gender", "birthDate")
 
 
 def responses_by_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:

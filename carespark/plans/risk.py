@@ -23,7 +23,8 @@ from carespark.functions.codings import coding_keys
 from carespark.functions.codings import LOINC, SNOMED
 from carespark.functions.collections import first_present, item_at
 from carespark.functions.dates import calendar_day
-from carespark.functions.references import patient_key
+from carespark.functions.references import patient_key, register_patient_key
+from carespark.operators.joins import small_side
 from carespark.operators.quantities import canonicalize, exceeds, in_range
 from carespark.operators.reverse import attach_flags, flags_by_patient
 from carespark.operators.terminology import Concept, at_or_below, matching_codings, value_set
@@ -159,21 +160,21 @@ def covid_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_risk_view(**_inputs(spark, data_dir))
 
 
-# The risk view in Spark SQL.  Each child table is read once and gives its rows'
-# findings as bits; a patient's bits are combined before the one join.
+# The risk view in Spark SQL.  Each child table is read once and joined with the
+# codes that count, whose bits say what they show; a patient's bits are combined
+# before the one join with the patients.
 RISK_VIEW_SPARK_SQL = """
-WITH findings AS (
-  SELECT patient_key(subject.reference) AS patient,
-         if(is_heart_disease(code.coding), 1, 0) + if(is_kidney_disease(code.coding), 2, 0) AS bits
-  FROM {conditions}
+WITH coded AS (
+  SELECT patient_key(subject.reference) AS patient, 3 AS allowed, explode(code.coding) AS c FROM {conditions}
   UNION ALL
-  SELECT patient_key(subject.reference), 4 FROM {observations}
-  WHERE valueQuantity.value > 30 AND is_body_mass_index(code.coding)
+  SELECT patient_key(subject.reference), 4, explode(code.coding) FROM {observations} WHERE valueQuantity.value > 30
   UNION ALL
-  SELECT patient_key(patient.reference), 8 FROM {immunizations}
-  WHERE is_covid_vaccine(vaccineCode.coding)
+  SELECT patient_key(patient.reference), 8, explode(vaccineCode.coding) FROM {immunizations}
 ),
-known AS (SELECT patient, bit_or(bits) AS bits FROM findings WHERE bits > 0 GROUP BY patient)
+known AS (
+  SELECT patient, bit_or(allowed & bits) AS bits
+  FROM coded JOIN {codes} k ON c.system = k.system AND c.code = k.code GROUP BY patient
+)
 SELECT id, gender, birthDate, get(address, 0).postalCode AS postalCode,
        coalesce(bits & 1 > 0, false) AS hasHD,
        coalesce(bits & 2 > 0, false) AS hasCKD,
@@ -183,29 +184,26 @@ FROM {patients} LEFT JOIN known ON id = patient
 """
 
 
-def register_view_functions(spark: SparkSession, edges: DataFrame, members: DataFrame) -> None:
-    """SQL functions the SQL twin calls, over codings read with keys only."""
-    from carespark.functions.references import register_patient_key
-    from carespark.functions.terminology import CODING_KEYS_ARRAY_SQL_TYPE, register_member_of, register_subsumed_by
-
-    register_patient_key(spark)
-    keys = CODING_KEYS_ARRAY_SQL_TYPE
-    register_subsumed_by(spark, "is_heart_disease", edges, HEART_DISEASE, keys)
-    register_subsumed_by(spark, "is_kidney_disease", edges, KIDNEY_DISEASE, keys)
-    register_subsumed_by(spark, "is_body_mass_index", edges, BODY_MASS_INDEX, keys)
-    register_member_of(spark, "is_covid_vaccine", members, COVID_VACCINES, keys)
+def finding_codes(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Every code that sets a risk flag: (system, code, bits), with one bit for each flag of the view in order."""
+    targets, _ = at_or_below(edges, [HEART_DISEASE, KIDNEY_DISEASE, BODY_MASS_INDEX])
+    codes = targets.unionByName(value_set(members, COVID_VACCINES, "VAX"))
+    bit = F.lit(0)
+    for place, label in enumerate(FLAG_LABELS.values()):
+        bit = F.when(F.col("label") == label, F.lit(1 << place)).otherwise(bit)
+    return small_side(codes.groupBy("system", "code").agg(F.bit_or(bit).alias("bits")))
 
 
 def covid_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twin of the risk view in Spark SQL: every patient, postal code of
     address 0, BMI compared as a raw number."""
     t = _inputs(spark, data_dir)
-    register_view_functions(spark, t["concept_edges"], t["valueset_members"])
+    register_patient_key(spark)
+    t["codes"] = finding_codes(t["concept_edges"], t["valueset_members"])
     names = {}
-    for name in ["patients", "conditions", "observations", "immunizations"]:
-        view = f"risk_sql_{name}"
-        t[name].createOrReplaceTempView(view)
-        names[name] = view
+    for name in ["patients", "conditions", "observations", "immunizations", "codes"]:
+        names[name] = f"risk_sql_{name}"
+        t[name].createOrReplaceTempView(names[name])
     return spark.sql(RISK_VIEW_SPARK_SQL.format(**names))
 
 
