@@ -6,7 +6,8 @@ automaton finds all pieces in one pass over each text; around every hit,
 Myers' bit-parallel algorithm computes the edit distance of the whole item.
 
 Texts and items are compared by their letters and digits, in lower case, with
-one space for anything between.  The benchmark is applied in blocks of bounded
+one space for anything between and around them, so that an item is found as whole
+words.  Items count with or without an id.  The benchmark is applied in blocks of bounded
 size, each shared with all tasks.  Null and empty texts and items match nothing.
 """
 
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.llm.text import with_text_columns
+from carespark.llm.text import free_name, with_text_columns
 
 ERROR_SHARE = 0.05
 BLOCK_CHARS = 4_000_000
@@ -29,8 +30,14 @@ LEAKS = "array<struct<item_id:long,distance:int>>"
 
 
 def normalized(texts: pa.Array) -> list[str]:
+    """Words in lower case with a space before, between and after them; empty without words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
-    return pc.utf8_trim(plain, " ").to_pylist()
+    return [f" {t} " if t else "" for t in pc.utf8_trim(plain, " ").to_pylist()]
+
+
+def errors_allowed(item: str, error_share: float) -> int:
+    """Edits that a copy of a normalized item may have; the spaces around it do not count."""
+    return int((len(item) - 2) * error_share)
 
 
 def least_distance(pattern: str, text: str) -> int:
@@ -56,10 +63,10 @@ def least_distance(pattern: str, text: str) -> int:
 
 
 @lru_cache(maxsize=2)
-def _automaton(items: tuple[tuple[int, str], ...], error_share: float) -> ahocorasick.Automaton:
+def _automaton(items: tuple[tuple[int | None, str], ...], error_share: float) -> ahocorasick.Automaton:
     pieces: dict[str, list[tuple[int, int]]] = {}
     for number, (_, text) in enumerate(items):
-        count = int(len(text) * error_share) + 1
+        count = errors_allowed(text, error_share) + 1
         cuts = [len(text) * k // count for k in range(count + 1)]
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
             pieces.setdefault(text[begin:end], []).append((number, end))
@@ -70,14 +77,14 @@ def _automaton(items: tuple[tuple[int, str], ...], error_share: float) -> ahocor
     return automaton
 
 
-def leaks_in(text: str, items: tuple[tuple[int, str], ...], error_share: float) -> list[dict[str, int]]:
+def leaks_in(text: str, items: tuple[tuple[int | None, str], ...], error_share: float) -> list[dict[str, int | None]]:
     """Items with a copy in a normalized text, and the distance of the first one found."""
     found: dict[int, int] = {}
     tried = set()
     for last, places in _automaton(items, error_share).iter(text):
         for number, end in places:
             item = items[number][1]
-            errors = int(len(item) * error_share)
+            errors = errors_allowed(item, error_share)
             begin = last + 1 - end
             if number in found or (number, begin) in tried or begin < -errors or begin + len(item) > len(text) + errors:
                 continue
@@ -88,10 +95,10 @@ def leaks_in(text: str, items: tuple[tuple[int, str], ...], error_share: float)
     return [{"item_id": items[n][0], "distance": d} for n, d in sorted(found.items())]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int | None, str], ...]]:
     """Normalized items in blocks of a few million characters."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator():
+    for row in benchmark.select("item_id", "text").toLocalIterator():
         text = normalized(pa.array([row.text], pa.string()))[0]
         if text:
             block.append((row.item_id, text))
@@ -103,10 +110,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
         yield tuple(block)
 
 
-def with_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, keep: list[str] | None = None) -> DataFrame:
-    """Add ``leaks``: the benchmark items found in each text, with their edit distance."""
-    columns = [c for c in (documents.columns if keep is None else keep) if c != "leaks"]
-    found = documents.withColumn("leaks", F.array().cast(LEAKS))
+def with_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, keep: list[str] | None = None, name: str = "leaks") -> DataFrame:
+    """Add the column ``name``: the benchmark items found in each text, with their edit distance.
+
+    A column of that name is replaced.
+    """
+    columns = [c for c in (documents.columns if keep is None else keep) if c != name]
+    new = free_name(documents, "_new")
+    found = documents.withColumn(name, F.array().cast(LEAKS))
     for items in _blocks(benchmark):
         shared = documents.sparkSession.sparkContext.broadcast(items)
 
@@ -114,13 +125,14 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float =
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
             return [pa.array([leaks_in(t, shared.value, error_share) if t else [] for t in normalized(texts)], kind)]
 
-        found = with_text_columns(found, f"_new {LEAKS}", lambda search=search: search).withColumn("leaks", F.concat("leaks", "_new")).drop("_new")
-    return found.select(*columns, "leaks")
+        found = with_text_columns(found, f"{new} {LEAKS}", lambda search=search: search).withColumn(name, F.concat(name, new)).drop(new)
+    return found.select(*columns, name)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item, as they were."""
-    return with_leaks(documents, benchmark, error_share).where(F.size("leaks") == 0).select(documents.columns)
+    """The documents that hold no benchmark item, with all their columns as they were."""
+    name = free_name(documents, "_leaks")
+    return with_leaks(documents, benchmark, error_share, name=name).where(F.size(name) == 0).drop(name)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

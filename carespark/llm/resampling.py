@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.llm.tables import VECTOR_SCHEMA, stored, summed, vector_rows
-from carespark.llm.text import Words, gram_hashes, slices, with_text_columns
+from carespark.llm.text import Words, free_name, gram_hashes, slices, with_text_columns
 
 FEATURES = 10_000
 LABELLED_ROWS = 20_000
@@ -73,16 +73,17 @@ def log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     return np.log(share) - np.log((raw * share).sum() / raw.sum())
 
 
-def with_log_weights(documents: DataFrame, ratios: np.ndarray, keep: list[str] | None = None) -> DataFrame:
-    """Add ``log_weight``, the logarithm of each document's importance weight."""
+def with_log_weights(documents: DataFrame, ratios: np.ndarray, keep: list[str] | None = None, name: str = "log_weight") -> DataFrame:
+    """Add the column ``name``, the logarithm of each document's importance weight; equal texts weigh the same."""
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
         features, begins = _features(texts)
-        total = np.concatenate(([0.0], np.cumsum(shared.value[features])))
-        return [pa.array(total[begins[1:]] - total[begins[:-1]])]
+        # Each text is summed by itself, so that no rounding carries over from others.
+        totals = np.add.reduceat(np.append(shared.value[features], 0.0), begins[:-1]) if len(texts) else np.zeros(0)
+        return [pa.array(np.where(np.diff(begins) > 0, totals, 0.0))]
 
-    return with_text_columns(documents, "log_weight double", lambda: weigh, keep=keep)
+    return with_text_columns(documents, f"{name} double", lambda: weigh, keep=keep)
 
 
 def gumbel_key(log_weight: str = "log_weight", key: str = "doc_id", seed: int = 0) -> Column:
@@ -120,7 +121,8 @@ def resampled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the sample takes, as they were."""
     ratios = log_ratios(documents, labels)
     weights = stored(with_log_weights(documents, ratios, keep=["doc_id"]).withColumn("sort_key", gumbel_key()), "weights")
-    return with_log_weights(documents, ratios).where(gumbel_key() >= _threshold(weights)).select(documents.columns)
+    name = free_name(documents, "_log_weight")
+    return with_log_weights(documents, ratios, name=name).where(gumbel_key(name) >= _threshold(weights)).drop(name)
 
 
 def document_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.llm.text import with_text_columns
+from carespark.llm.text import free_name, with_text_columns
 
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
@@ -121,10 +121,10 @@ def without_secrets(documents: DataFrame, vocabulary: str | None = None, mask: s
         likely = pc.fill_null(pc.match_substring_regex(texts, _ANY), False).to_pylist()
         return [pa.array([masked(t, secrets_of(t, ranks), mask) if some else t for t, some in zip(texts.to_pylist(), likely, strict=True)], pa.string())]
 
-    renamed = documents.withColumnRenamed("text", "_raw_text")
-    masked_texts = with_text_columns(renamed, "text string", lambda: clean, "_raw_text")
+    raw = free_name(documents, "_raw_text")
+    masked_texts = with_text_columns(documents.withColumnRenamed("text", raw), "text string", lambda: clean, raw)
     if "n_chars" in documents.columns:
-        changed = ~F.col("text").eqNullSafe(F.col("_raw_text"))
+        changed = ~F.col("text").eqNullSafe(F.col(raw))
         masked_texts = masked_texts.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
     return masked_texts.select(documents.columns)
 

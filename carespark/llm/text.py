@@ -112,6 +112,14 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """The name, or a longer one if the table has such a column already."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(documents: DataFrame, columns: str, compute: Callable[[], Callable[[pa.Array], list[pa.Array]]], text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add columns that a function computes from whole texts.
 

@@ -7,11 +7,13 @@ when it is denied ("not an idiot") or someone else's words ("he said: idiot").
 A text's weight is the sum over its clauses; a logistic curve turns it into a
 probability.
 
-A threat counts once someone is addressed, before or after it in the clause.
+A threat counts if someone is addressed soon after it, or before it while the
+verb has no other object: "I will kill you", but not "kill the process before you go".
 
 The insults and their weights come from labelled texts, as word beginnings
 that are far more common in toxic texts, or whole words if they are short; a
-short list of known ones is always included.  Null and empty texts have weight 0.
+short list of known ones is always included.  Null and empty texts have weight 0;
+very long texts are read whole, and repeated rows get the same score.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +43,115 @@ SURPRISE = 12.0
 
 # Known insults, and words that mark the other parts of the grammar, in English, German, French and Spanish.
 INSULTS = "idiot moron imbecile scum loser bastard arschloch dummkopf connard salaud pendejo cabrón".split()
-THREATS = "kill hurt destroy strangle stab shoot töten umbringen tuer frapper matar".split()
 TARGETS = "you your you're he she they him her them du dich dein ihr euch tu toi vous ton tú te usted ustedes".split()
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says called calls wrote quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
+DETERMINERS = "the a an this that these my our its der die das den dem ein eine le la les un une el los las una".split()
+
+# Beginnings of threatening verbs with the endings they take.
+THREAT_FORMS = {
+    "kill hurt destroy murder shoot stab stabb": "- s ed ing",
+    "strangl": "e es ed ing",
+    "töt erschlag erwürg umbring": "e en et t",
+    "tu frapp étrangl": "e er es ez erai",
+    "mat golpe estrangul": "o ar as aré",
+}
+THREATS = frozenset(stem + ending.strip("-") for stems, endings in THREAT_FORMS.items() for stem in stems.split() for ending in endings.split())
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+_ELIDED = re.compile(r"^(?:[cdjlmnst]|qu)'(?=\w\w)")
 _CLAUSE = re.compile(r"[.!?;:\n]+(?=\s|$)")
 
 
+def words_of(text: str) -> list[str]:
+    """Words of a lower-case text, without a French article or pronoun joined to them."""
+    return [_ELIDED.sub("", w) if "'" in w else w for w in _WORD.findall(text)]
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """A weighted finite-state machine that reads the kinds of a clause's words.
+
+    ``arcs`` give, for a state and a kind, the states that may follow and the
+    factor by which each changes the word's weight.  The kind ``*`` stands for
+    all others.  A reading counts if it ends in one of ``finals``.
+    """
+
+    starts: tuple[str, ...]
+    finals: frozenset[str]
+    arcs: dict[tuple[str, str], tuple[tuple[str, float], ...]]
+
+    def after(self, state: str, kind: str) -> tuple[tuple[str, float], ...]:
+        return self.arcs.get((state, kind), self.arcs.get((state, "*"), ()))
+
+
+# An insult counts as it stands.
+INSULT = Transducer(("any",), frozenset({"any"}), {("any", "*"): (("any", 1.0),)})
+
+# A threat counts if a target comes within two words after it, or came before and nothing else is named as its object.
+THREAT = Transducer(("calm", ), frozenset({"calm", "aimed", "open"}), {
+    ("calm", "threat"): (("calm", 0.0), ("wait 2", 1.0)),
+    ("calm", "target"): (("aimed", 1.0),),
+    ("calm", "*"): (("calm", 1.0),),
+    ("wait 2", "target"): (("aimed", 1.0),), ("wait 2", "determiner"): (), ("wait 2", "*"): (("wait 1", 1.0),),
+    ("wait 1", "target"): (("aimed", 1.0),), ("wait 1", "*"): (),
+    ("aimed", "threat"): (("aimed", 0.0), ("open", 1.0), ("wait 2", 1.0)),
+    ("aimed", "*"): (("aimed", 1.0),),
+    ("open", "determiner"): (), ("open", "target"): (("aimed", 1.0),), ("open", "*"): (("open", 1.0),),
+})
+
+# Abuse weighs more in a clause that names someone, wherever it does.
+TARGET = Transducer(("nobody", "someone?"), frozenset({"nobody", "someone"}), {
+    ("nobody", "*"): (("nobody", 1.0),),
+    ("someone?", "target"): (("someone", 1.2),), ("someone?", "*"): (("someone?", 1.2),),
+    ("someone", "*"): (("someone", 1.2),),
+})
+
+# A denial reaches three words far.
+NEGATION = Transducer(("0",), frozenset("0123"), {
+    **{(state, "negation"): (("3", 1.0),) for state in "0123"},
+    ("0", "*"): (("0", 1.0),),
+    **{(state, "*"): ((str(int(state) - 1), 0.7),) for state in "123"},
+})
+
+# What follows a verb of speech is somebody else's.
+REPORTED_SPEECH = Transducer(("own",), frozenset({"own", "reported"}), {
+    ("own", "report"): (("reported", 1.0),), ("own", "*"): (("own", 1.0),), ("reported", "*"): (("reported", 0.7),),
+})
+
+
+class Composition:
+    """Transducers that read the same words together; a word's weight passes through all of them."""
+
+    def __init__(self, *parts: Transducer) -> None:
+        self.parts = parts
+        self.known: dict[tuple[tuple[str, ...], str], list[tuple[tuple[str, ...], float]]] = {}
+
+    def after(self, states: tuple[str, ...], kind: str) -> list[tuple[tuple[str, ...], float]]:
+        if (states, kind) not in self.known:
+            ways = product(*(part.after(state, kind) for part, state in zip(self.parts, states, strict=True)))
+            self.known[states, kind] = [(tuple(s for s, _ in way), prod(f for _, f in way)) for way in ways]
+        return self.known[states, kind]
+
+    def weight(self, symbols: list[tuple[str, float]]) -> float:
+        """Weight of the heaviest reading of a clause."""
+        best = dict.fromkeys(product(*(part.starts for part in self.parts)), 0.0)
+        for kind, weight in symbols:
+            new: dict[tuple[str, ...], float] = {}
+            for states, total in best.items():
+                for following, factor in self.after(states, kind):
+                    new[following] = max(new.get(following, 0.0), total + weight * factor)
+            best = new
+        return max((w for states, w in best.items() if all(s in p.finals for s, p in zip(states, self.parts, strict=True))), default=0.0)
+
+
+ABUSE = Composition(INSULT, THREAT, TARGET, NEGATION, REPORTED_SPEECH)
+_KINDS = {w: kind for kind, words in (("determiner", DETERMINERS), ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS)) for w in words}
+
+
 @dataclass
 class Grammar:
-    """Weighted insults and threats, with the machine that composes them."""
+    """Weighted insults and threats, read by the composed transducers."""
 
     insults: dict[str, float]
     slope: float = 1.0
@@ -59,7 +160,7 @@ class Grammar:
 
     def trigger(self) -> str:
         """A pattern that every text of any weight matches."""
-        ends = lambda s: r"(?:$|[^\pL\pN])" if len(s) < min(STEM_LENGTHS) else ""
+        ends = lambda s: r"(?:$|[^\pL\pN])" if len(s) < min(STEM_LENGTHS) or s in THREATS else ""
         return r"(?:^|[^\pL\pN])(?:" + "|".join(re.escape(s) + ends(s) for s in sorted({*self.insults, *THREATS})) + ")"
 
     def insult(self, word: str) -> float:
@@ -71,29 +172,19 @@ class Grammar:
             self._found[word] = max((self.insults[b] for b in beginnings if b in self.insults), default=0.0)
         return self._found[word]
 
-    def clause(self, words: list[str]) -> float:
-        """Weight of one clause: states carry over how far a denial reaches, whether speech is reported, and threats still without a target."""
-        total, pending, denied, reported, aimed = 0.0, 0.0, 0, 1.0, 1.0
-        for word in words:
-            if word in NEGATIONS:
-                denied = 3
-                continue
-            if word in REPORTS:
-                reported = 0.7
-            elif word in TARGETS:
-                aimed = 1.2
-            share = reported * (0.7 if denied else 1.0)
-            if insult := self.insult(word):
-                total += insult * share
-            elif word in THREATS:
-                pending += STRONG * share
-            if aimed > 1:
-                total, pending = total + pending, 0.0
-            denied = max(0, denied - 1)
-        return total * aimed
+    def symbol(self, word: str) -> tuple[str, float]:
+        """The kind of a word and its weight before the transducers read it."""
+        if word in _KINDS:
+            return _KINDS[word], 0.0
+        if word in THREATS:
+            return "threat", STRONG
+        weight = self.insult(word)
+        return ("insult" if weight else "other"), weight
 
     def weight(self, text: str) -> float:
-        return sum(self.clause(_WORD.findall(clause)) for clause in _CLAUSE.split(text.lower()))
+        """The sum over all clauses that have an insult or a threat."""
+        clauses = ([self.symbol(w) for w in words_of(clause)] for clause in _CLAUSE.split(text.lower()))
+        return sum(ABUSE.weight(symbols) for symbols in clauses if any(weight for _, weight in symbols))
 
     def probability(self, weight: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.offset + self.slope * np.log1p(weight))))
@@ -101,7 +192,8 @@ class Grammar:
 
 def _stems(words: set[str]) -> set[str]:
     """Beginnings of long words, and short words whole, except those with another part in the grammar."""
-    short = {w for w in words if len(w) < min(STEM_LENGTHS)}.difference(TARGETS, NEGATIONS, REPORTS)
+    words = words.difference(THREATS, _KINDS)
+    short = {w for w in words if len(w) < min(STEM_LENGTHS)}
     return short | {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
 
 
@@ -112,7 +204,7 @@ def _insults(sample: DataFrame) -> dict[str, float]:
         seen = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                seen[toxic].update(_stems(set(_WORD.findall((text or "").lower()))))
+                seen[toxic].update(_stems(set(words_of((text or "").lower()))))
         stems = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([s[x] for x in stems], pa.int64()) for s in seen)], ["stem", "clean", "toxic"])
 

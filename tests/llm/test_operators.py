@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -36,8 +38,8 @@ def test_odd_and_empty_tables(spark, texts):
     assert toxicity.toxicity(docs, marks, F.col("doc_id") % 5 == 0).count() == len(texts)
     assert set(resampling.resampled(docs, marks).columns) == set(docs.columns)
     kept = {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()}
-    assert kept == {i for i, t in enumerate(texts) if i not in (5, 6, 7)}
-    assert mixing.repeated(docs).columns == [*[c for c in docs.columns if c != "size"], "copy"]
+    assert kept == {i for i, t in enumerate(texts) if i not in (3, 5, 6, 7)}
+    assert mixing.repeated(docs).columns == [*docs.columns, "copy"]
     scores = language_model.text_scores(docs, F.col("doc_id") % 5 == 1).collect()
     assert len(scores) == len(texts) and all(np.isfinite(r.score) and np.isfinite(r.base_score) for r in scores)
 
@@ -198,3 +200,69 @@ def test_pages_with_left_out_tags_keep_their_text(page, text):
 @pytest.mark.parametrize("tags", ["<ul>", "<ul><li>", "<table>", "<table><td>", "<table><div>", "<div>"])
 def test_deeply_nested_pages_keep_their_text(tags):
     assert "end" in html_text.visible_text(tags * 2000 + "end")
+
+
+def test_threats_need_a_target_and_any_form_of_the_verb_counts():
+    # Invented sentences.
+    grammar = toxicity.Grammar({"idiot": 3.5})
+    threat = grammar.weight("I will strangle you")
+    assert grammar.weight("you killed it") == grammar.weight("I'll be killing you") == threat > 0
+    assert grammar.weight("kill the process before you restart") == 0 < threat
+    assert grammar.weight("l'idiot") == grammar.weight("an idiot") == 3.5
+    assert 0 < grammar.weight("he said idiot") < grammar.weight("you idiot")
+    assert 0 < grammar.weight("not an idiot") < grammar.weight("an idiot")
+
+
+def test_composed_transducers_take_the_heaviest_reading():
+    dice, kinds = random.Random(2), ["insult", "threat", "target", "negation", "report", "determiner", "other"]
+
+    def readings(part, words):
+        """Every accepted reading of one transducer, as factors of the words."""
+        paths = [(s, ()) for s in part.starts]
+        for kind, _ in words:
+            paths = [(to, (*done, f)) for state, done in paths for to, f in part.after(state, kind)]
+        return {done for state, done in paths if state in part.finals}
+
+    for _ in range(300):
+        words = [(k, dice.random() if k in ("insult", "threat") else 0.0) for k in dice.choices(kinds, k=dice.randrange(7))]
+        ways = itertools.product(*(readings(part, words) for part in toxicity.ABUSE.parts))
+        want = max(sum(w * math.prod(f[i] for f in way) for i, (_, w) in enumerate(words)) for way in ways)
+        assert toxicity.ABUSE.weight(words) == pytest.approx(want)
+
+
+def test_benchmark_items_are_whole_words_with_or_without_an_id(spark):
+    docs = table(spark, ["a party in town", "the art of it", "ART", "no id here either"])
+    bench = spark.createDataFrame([(1, "art"), (None, "id here")], "item_id long, text string")
+    found = decontamination.with_leaks(docs, bench).orderBy("doc_id").collect()
+    assert [[x.item_id for x in r.leaks] for r in found] == [[], [1], [1], [None]]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_raw_text", "log_weight", "_log_weight", "leaks", "_leaks", "_new", "size", "source_size", "target", "copies", "row", "n"]
+    docs = table(spark, [BASE, "some other text", "one more"]).drop("size", "node")
+    docs = docs.select("*", *[F.lit(f"kept {n}").alias(n) for n in names])
+    bench = spark.createDataFrame([(1, "nowhere to be found")], "item_id long, text string")
+    for result in (secrets.without_secrets(docs), resampling.resampled(docs, labels(spark, 3)), decontamination.without_leaks(docs, bench), mixing.repeated(docs).drop("copy"), similarity.one_of_each_group(docs, 5, 80)):
+        assert result.columns == docs.columns
+        assert result.exceptAll(docs.select("*").crossJoin(spark.range(3)).drop("id")).count() == 0
+
+
+def test_equal_texts_weigh_the_same(spark):
+    dice = np.random.default_rng(0)
+    texts = [BASE if k % 2 else " ".join(f"w{dice.integers(900)}" for _ in range(k)) for k in range(60)]
+    weights = resampling.with_log_weights(table(spark, texts).coalesce(1), dice.normal(size=resampling.FEATURES)).collect()
+    assert len({r.log_weight for r in weights if r.text == BASE}) == 1
+    assert next(r.log_weight for r in weights if not r.text) == 0
+
+
+def test_every_source_comes_near_its_target(spark, tmp_path):
+    dice = random.Random(8)
+    rows = [(k, " ".join(["w"] * dice.randrange(1, 60)), f"s{int(dice.random() ** 3 * 9)}" if k % 9 else None) for k in range(900)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = mixing.mixture_sizes(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and all(r.taken <= 3 * r.size for r in found)
+    for target, size in {(r.target, r.source_size) for r in found}:
+        own = [r for r in found if (r.target, r.source_size) == (target, size)]
+        assert abs(sum(r.taken for r in own) - target) <= 60
+        assert {r.taken // r.size for r in own} <= {int(target / own[0].source_size), int(target / own[0].source_size) + 1}
+    assert found == mixing.mixture_sizes(spark, str(tmp_path)).collect()
