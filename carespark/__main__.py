@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from carespark.plans import bundles, cohorts, extensions, ingest, observations, patients, questionnaires, risk, terminology_sql
+from carespark.plans import bundles, cohorts, extensions, ingest, observations, patients, questionnaires, records, risk, studies, terminology_sql, view_refresh
 
 # Batch jobs by name; streaming jobs take a source folder and are run from Python.
 JOBS = {
@@ -75,6 +75,12 @@ JOBS = {
     "bundle_encode": bundles.bundle_encode,
     "bundle_observation_values": bundles.bundle_observation_values,
     "late_bundle_files": bundles.late_bundle_files,
+    "bmi_from_measurements": observations.bmi_from_measurements,
+    "response_form_check": questionnaires.response_form_check,
+    "matched_controls": studies.matched_controls,
+    "deidentified_risk_view": studies.deidentified_risk_view,
+    "patient_record_bundles": records.patient_record_bundles,
+    "risk_view_refresh": view_refresh.risk_view_refresh,
 }
 
 

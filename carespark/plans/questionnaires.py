@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carespark.operators.joins import BROADCAST_ROW_LIMIT, checked_rows, spread_left_join
 from carespark.operators.questionnaires import answer_at, all_items, item_levels, level1_items, unnest_levels
 from carespark.sources.tables import read_table
 
@@ -135,6 +136,55 @@ def multi_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Bits for the kinds of answer values, and the kinds each question type takes; other types take every kind.
+_VALUE_BITS = {"valueString": 1, "valueBoolean": 2, "valueDecimal": 4}
+_TAKEN_BITS = {"string": 1, "text": 1, "choice": 1, "boolean": 2, "decimal": 4, "group": 0, "display": 0}
+
+
+def form_problems(responses: DataFrame, questionnaires: DataFrame) -> DataFrame:
+    """Check responses against the forms they answer: one row per response, linkId and problem.
+
+    ``unknown form`` stands alone, without a linkId.  Otherwise an item can be
+    an ``unknown question``, or hold an answer of the ``wrong type``.  Rows of
+    ``questionnaires`` with the same url make one form; if it repeats a
+    linkId, an answer is right when one of these questions takes it.
+
+    Forms become one row each, with a map of their questions, so a response is
+    joined once and checked within its row.
+    """
+    takes = F.lit(sum(_VALUE_BITS.values()))
+    for kind, bits in _TAKEN_BITS.items():
+        takes = F.when(F.col("question.type") == kind, bits).otherwise(takes)
+    questions = (
+        questionnaires.where("url is not null")
+        .select("url", F.explode_outer(all_items(questionnaires, item_levels(questionnaires), ["linkId", "type"])).alias("question"))
+        .groupBy("url", F.col("question.linkId").alias("linkId"))
+        .agg(F.bit_or(takes).alias("takes"))
+    )
+    question = F.when(F.col("linkId").isNotNull(), F.struct("linkId", "takes"))
+    forms = questions.groupBy(F.col("url").alias("questionnaire")).agg(F.map_from_entries(F.collect_list(question)).alias("form"))
+    given = responses.select("id", "questionnaire", all_items(responses, item_levels(responses), ["linkId", "answer"]).alias("items"))
+    few = checked_rows(questions, BROADCAST_ROW_LIMIT) <= BROADCAST_ROW_LIMIT
+    joined = given.join(F.broadcast(forms), "questionnaire", "left") if few else spread_left_join(given, forms, "questionnaire")
+
+    def problem(item):
+        takes = F.try_element_at("form", item["linkId"])
+        wrong = F.lit(False)
+        for name, bit in _VALUE_BITS.items():
+            wrong = wrong | (F.exists(item["answer"].getField(name), lambda value: value.isNotNull()) & (takes.bitwiseAND(F.lit(bit)) == 0))
+        found = F.when(takes.isNull(), "unknown question").when(wrong, "wrong type")
+        return F.struct(item["linkId"].alias("linkId"), found.alias("problem"))
+
+    unknown = F.array(F.struct(F.lit(None).cast("string").alias("linkId"), F.lit("unknown form").alias("problem")))
+    problems = F.array_distinct(F.filter(F.transform("items", problem), lambda p: p["problem"].isNotNull()))
+    return joined.select("id", F.explode(F.when(F.col("form").isNull(), unknown).otherwise(problems)).alias("p")).select("id", "p.linkId", "p.problem")
+
+
+def response_form_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses to unknown forms, with questions their form lacks, or with answers of the wrong type."""
+    return form_problems(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "questionnaires"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -211,3 +261,31 @@ FROM questionnaires WHERE len({level}) > 0"""
 
 
 QUESTIONNAIRE_DEPTH_OVERFLOW_SQL = _depth_sql()
+
+
+def _form_items_sql() -> str:
+    """Every question of every form, level by level."""
+    parts = []
+    for depth in range(7):
+        joins = "".join(f", unnest({'q' if k == 0 else f'i{k - 1}'}.item) AS t{k}(i{k})" for k in range(depth + 1))
+        parts.append(f"SELECT q.url, i{depth}.linkId AS linkId, i{depth}.type AS type FROM questionnaires q{joins}")
+    return " UNION ALL ".join(parts)
+
+
+RESPONSE_FORM_CHECK_SQL = f"""WITH questions AS ({_form_items_sql()}),
+items AS (SELECT i.id, i.linkId, i.answer, r.questionnaire FROM ({_ALL_RESPONSE_ITEMS_SQL}) i JOIN responses r USING (id)
+          WHERE r.questionnaire IN (SELECT url FROM questionnaires WHERE url IS NOT NULL)),
+given AS (SELECT id, questionnaire, linkId, unnest(answer) AS a FROM items),
+kinds AS (SELECT id, questionnaire, linkId, 'string' AS kind FROM given WHERE a.valueString IS NOT NULL
+          UNION ALL SELECT id, questionnaire, linkId, 'boolean' FROM given WHERE a.valueBoolean IS NOT NULL
+          UNION ALL SELECT id, questionnaire, linkId, 'decimal' FROM given WHERE a.valueDecimal IS NOT NULL)
+SELECT id, NULL AS linkId, 'unknown form' AS problem FROM responses r WHERE NOT EXISTS (SELECT 1 FROM questionnaires q WHERE q.url = r.questionnaire)
+UNION ALL
+SELECT DISTINCT id, linkId, 'unknown question' FROM items i
+WHERE NOT EXISTS (SELECT 1 FROM questions q WHERE q.url = i.questionnaire AND q.linkId = i.linkId)
+UNION ALL
+SELECT DISTINCT id, linkId, 'wrong type' FROM kinds k
+WHERE EXISTS (SELECT 1 FROM questions q WHERE q.url = k.questionnaire AND q.linkId = k.linkId)
+  AND NOT EXISTS (SELECT 1 FROM questions q WHERE q.url = k.questionnaire AND q.linkId = k.linkId AND
+    (q.type IS NULL OR q.type NOT IN ('string', 'text', 'choice', 'boolean', 'decimal', 'group', 'display')
+     OR (k.kind = 'string' AND q.type IN ('string', 'text', 'choice')) OR k.kind = q.type AND k.kind <> 'string'))"""
