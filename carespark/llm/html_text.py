@@ -1,13 +1,16 @@
 """Render the visible text of web pages in the order and layout readers see.
 
 A tree builder adds the tags that HTML lets authors leave out.  Visibility rules
-drop scripts, styles and hidden elements.  What remains is laid out in lines:
-blocks begin on their own line, paragraphs and headings keep a blank line
-around them, list items get a bullet or number, and table cells are padded so
-that columns line up.  What stands in a table outside its cells comes before
-the table, as in browsers; what stands in a list outside its items is indented.
-
-Null and empty pages give an empty text.
+drop scripts, styles and hidden elements, but keep what a hidden element shows
+again.  What remains is laid out in lines: blocks begin on their own line,
+paragraphs and headings keep a blank line around them, preformatted text keeps
+its lines and spaces, list items get a bullet or their number, and table cells
+are padded so that columns line up, also below cells that span several.  What
+stands in a table outside its cells comes before the table, as in browsers;
+what stands in a list outside its items is indented.
+
+Null and empty pages give an empty text.  Pages are rendered whole, however
+long, and repeated rows get the same text.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carespark.llm.text import with_text_columns
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title meta link datalist object iframe svg math audio video canvas select textarea".split())
+UNSEEN = frozenset("head script style template noscript title meta link datalist object iframe math audio video canvas desc defs metadata".split())
 BLOCKS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tr ul caption thead tbody tfoot".split())
+OWN_LINE = BLOCKS | {"option", "optgroup", "textarea"}
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote table ul ol dl figure".split())
 # A start tag ends an open element of these names, up to the given parents.
 ENDED_BY = {
@@ -45,7 +49,11 @@ TABLE_PARTS = {
 }
 # Elements that end before anything but these.
 HOLDS_ONLY = {"head": frozenset("title meta link base script style noscript template".split()), "colgroup": frozenset({"col", "template"})}
-_HIDDEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+_NO_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+_WHOLE_NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
+WIDEST_SPAN, TALLEST_SPAN = 1000, 65534
+"""The most columns and rows that one cell can span in HTML."""
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 MOST_NESTED = 200
 """Deeper elements join the one at this depth, so that layout never recurses without end."""
@@ -56,10 +64,16 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    shown: bool = True
+    """Whether text directly in the element shows; unlike ``visible``, elements inside can differ."""
 
     @property
     def visible(self) -> bool:
-        return self.tag not in UNSEEN and "hidden" not in self.attributes and not _HIDDEN.search(self.attributes.get("style") or "")
+        return self.tag not in UNSEEN and "hidden" not in self.attributes and not _NO_DISPLAY.search(self.attributes.get("style") or "")
+
+    def number(self, attribute: str, default: int) -> int:
+        found = _WHOLE_NUMBER.match(self.attributes.get(attribute) or "")
+        return int(found[1]) if found else default
 
 
 class TreeBuilder(HTMLParser):
@@ -80,6 +94,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def _add(self, element: Element) -> None:
+        own = _VISIBILITY.findall(element.attributes.get("style") or "")
+        element.shown = own[-1].lower() == "visible" if own else self.open[-1].shown
         self.open[-1].children.append(element)
         if element.tag not in VOID and len(self.open) < MOST_NESTED:
             self.open.append(element)
@@ -128,7 +144,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_before(None)
-        self.open[-1].children.append(data)
+        if self.open[-1].shown:
+            self.open[-1].children.append(data)
 
 
 class _Lines:
@@ -182,26 +199,69 @@ def _table(table: Element, out: _Lines) -> None:
         if isinstance(child, Element) and child.tag == "caption" and child.visible:
             _lay_out(child, out)
             out.end()
-    grid = [[" ".join(rendered(cell).split()) for cell in row.children if isinstance(cell, Element) and cell.tag in ("td", "th") and cell.visible] for row in _rows(table)]
-    widths = [max(len(row[k]) for row in grid if k < len(row)) for k in range(max(map(len, grid), default=0))]
+    grid = list(_placed(_rows(table)))
+    cells = [cell for row in grid for cell in row]
+    widths = [0] * max((column + 1 for column, _, _ in cells), default=0)
+    for column, span, text in cells:
+        if span == 1:
+            widths[column] = max(widths[column], len(text))
+    for column, span, text in cells:
+        spanned = widths[column : column + span]
+        widths[column + len(spanned) - 1] += max(0, len(text) - sum(spanned) - 2 * (len(spanned) - 1))
+    begins = [0, *accumulate(width + 2 for width in widths)]
     for row in grid:
-        line = "  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip()
+        line = ""
+        for column, _, text in row:
+            line = line.ljust(begins[column]) + text if text else line
         if line:
             out.put(line)
 
 
+def _placed(rows: Iterator[Element]) -> Iterator[list[tuple[int, int, str]]]:
+    """Column, spanned columns and text of the cells of each row, beside cells that reach down into it."""
+    taken: dict[int, int] = {}
+    for row in rows:
+        placed, column, below = [], 0, {c: left - 1 for c, left in taken.items() if left > 1}
+        for cell in row.children:
+            if isinstance(cell, Element) and cell.tag in ("td", "th") and cell.visible:
+                while column in taken:
+                    column += 1
+                across = min(max(cell.number("colspan", 1), 1), WIDEST_SPAN)
+                down = min(cell.number("rowspan", 1), TALLEST_SPAN) or TALLEST_SPAN
+                if down > 1:
+                    below |= dict.fromkeys(range(column, column + across), down - 1)
+                placed.append((column, across, " ".join(rendered(cell).split())))
+                column += across
+        taken = below
+        yield placed
+
+
 def _list(items: Element, out: _Lines) -> None:
-    number = 0
+    number = items.number("start", 1) - 1
     for is_item, group in groupby(items.children, lambda c: isinstance(c, Element) and c.tag == "li"):
         for item in group if is_item else [Element("div", children=list(group))]:
             if not item.visible:
                 continue
-            number += is_item
+            number = item.number("value", number + 1) if is_item else number
             mark = "  " if not is_item else f"{number}. " if items.tag == "ol" else "- "
             for k, line in enumerate(line for line in rendered(item).split("\n") if line):
                 out.put((mark if k == 0 else " " * len(mark)) + line)
 
 
+def _as_written(element: Element) -> str:
+    """Text of a preformatted element with its own line breaks and spaces."""
+    parts = []
+    for child in element.children:
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append("\n")
+        elif child.visible:
+            inner = _as_written(child)
+            parts.append(f"\n{inner}\n" if child.tag in BLOCKS else inner)
+    return "".join(parts)
+
+
 def _lay_out(element: Element, out: _Lines) -> None:
     for child in element.children:
         if isinstance(child, str):
@@ -209,15 +269,15 @@ def _lay_out(element: Element, out: _Lines) -> None:
         elif child.tag == "br":
             out.end()
         elif child.visible:
-            block, spaced = child.tag in BLOCKS, child.tag in SPACED
+            block, spaced = child.tag in OWN_LINE, child.tag in SPACED
             if block:
                 out.end(spaced)
             if child.tag == "table":
                 _table(child, out)
             elif child.tag in ("ul", "ol"):
                 _list(child, out)
-            elif child.tag == "pre":
-                for line in "".join(c if isinstance(c, str) else rendered(c) for c in child.children).strip("\n").split("\n"):
+            elif child.tag in ("pre", "textarea"):
+                for line in _as_written(child).replace("\r\n", "\n").strip("\n").split("\n"):
                     out.put(line.rstrip())
             else:
                 _lay_out(child, out)

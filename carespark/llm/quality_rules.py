@@ -2,7 +2,8 @@
 
 Each rule names a statistic and the range it may lie in.  The table compiles
 into one projection of built-in functions over the text, so that all rules
-cost one pass and no shuffle.  Null and empty texts have no words and fail.
+cost one pass and no shuffle.  Null and empty texts have no words and fail.  Texts
+count whole, however long, and repeated rows get the same verdict.
 """
 
 from __future__ import annotations
@@ -23,9 +24,15 @@ STOP_WORDS = (
 ).split()
 
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A statistic that must lie between two values, either of which may be open."""
+    """A statistic that must lie between two values, either of which may be open.
+
+    A rule holds for texts that do not have the statistic.
+    """
 
     statistic: str
     low: float | None = None
@@ -33,7 +40,8 @@ class Rule:
 
     def holds(self) -> Column:
         value = F.col(self.statistic)
-        return (F.lit(True) if self.low is None else value >= self.low) & (F.lit(True) if self.high is None else value <= self.high)
+        within = (F.lit(True) if self.low is None else value >= self.low) & (F.lit(True) if self.high is None else value <= self.high)
+        return F.coalesce(within, F.lit(True))
 
 
 RULES = (
@@ -81,11 +89,16 @@ def _repeated_words(words: str) -> Column:
     return F.when(F.size(words) > 3, bind(windows, counted)).otherwise(0).cast("long")
 
 
-def with_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts and ratios that rules refer to; columns of those names are replaced."""
+def with_statistics(documents: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
+    """Add the counts and ratios that rules refer to; columns of those names are replaced.
+
+    ``language`` may name a column with language codes.  Texts in a language
+    without a list of stop words then have no ``stop_word_share``.
+    """
     filled = F.coalesce(F.col(text), F.lit(""))
     has_word = "[^\\x20\\x09-\\x0D]"
     per_word = lambda value: F.when(F.col("n_words") > 0, value / F.col("n_words")).otherwise(0.0)
+    unlisted = ~F.substring_index(F.lower(language), "-", 1).isin(*STOP_WORD_LANGUAGES) if language else F.lit(False)
     counts = (
         documents.withColumn("_words", F.filter(F.split(filled, f"{SPACE_CLASS}+"), lambda w: w != ""))
         .withColumn("_lines", F.filter(F.split(filled, "\n"), lambda line: line.rlike(has_word)))
@@ -108,27 +121,27 @@ def with_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
             "repeated_share": per_word(F.col("n_repeat_words")),
             "mean_word_length": per_word(F.col("word_chars")),
             "symbols_per_word": per_word(F.col("n_symbols")),
-            "stop_word_share": per_word(F.col("n_stop_words")),
+            "stop_word_share": F.when(unlisted, None).otherwise(per_word(F.col("n_stop_words"))),
             "duplicate_line_share": F.when(F.col("n_lines") > 0, F.col("n_dup_lines") / F.col("n_lines")).otherwise(0.0),
             "shouted_share": F.when(F.col("word_chars") > 0, F.col("n_upper") / F.col("word_chars")).otherwise(0.0),
         }
     )
 
 
-def judged(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judged(documents: DataFrame, rules: tuple[Rule, ...] = RULES, language: str | None = None) -> DataFrame:
     """Add the statistics and ``kept``: whether every rule holds."""
     verdict = F.lit(True)
     for rule in rules:
         verdict = verdict & rule.holds()
-    return with_statistics(documents).withColumn("kept", verdict)
+    return with_statistics(documents, language=language).withColumn("kept", verdict)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document; ``base_failed`` tells the length and repetition limits apart."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        judged(documents)
+        judged(documents, language="lang")
         .withColumn("base_failed", failed)
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

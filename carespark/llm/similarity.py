@@ -15,8 +15,10 @@ the smallest id that links reach.
    inequality, a node can only have links into the cell of another pivot if
    that pivot is at most two radii farther than its own.  Such boundary nodes
    visit that cell as well.  Cells with many nodes are joined block by block.
-4. Within a block all distances are exact.  A block returns one link per node,
-   to the smallest node it reaches there, not all pairs.
+4. Within a block, pivots divide the nodes in the same way, again and again,
+   until cells are small or hold only near copies of each other.  Distances in
+   a cell are exact.  A block returns one link per node, to the smallest node
+   it reaches there, not all pairs.
 
 Null and empty texts have an empty set and no links.  Texts of fewer words than
 a shingle count as one shingle.  Nodes are told apart by 64-bit digests.
@@ -41,6 +43,10 @@ COUNT_SLOTS = 1 << 20
 BLOCK_NODES = 400
 BLOCK_SHINGLES = 500_000
 MOST_PIVOTS = 16
+CELL_PAIRS = 64
+"""Cells with at most so many pairs are compared without pivots of their own."""
+FAR = 0.5
+"""Sets farther than this from every pivot go on to pivots of their own."""
 _FILTER_BITS = 1 << 24
 _SIZE_STEP = 1.6
 
@@ -290,6 +296,42 @@ def overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def close_pairs(sets: list[np.ndarray], home: np.ndarray, guest: np.ndarray, percent: int) -> np.ndarray:
+    """Which home sets are linked to which guest sets, given by their places in ``sets``.
+
+    Pivots deal home sets to the cell of the nearest one, and sets far from all
+    pivots to one more cell.  By the triangle inequality a guest has links only
+    into cells whose pivot is at most two radii farther than its nearest, and
+    at most one radius farther than the cell reaches; and into the far cell
+    only if it is at most one radius closer to a pivot than ``FAR``.  Such
+    guests visit.  Cells are joined in the same way while that saves pairs.
+    """
+    linked = np.zeros((len(home), len(guest)), bool)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    radius = 1 - percent / 100 + 1e-9
+    waiting = [(np.arange(len(home)), np.arange(len(guest)))]
+    while waiting:
+        rows, columns = waiting.pop()
+        if len(rows) * len(columns) > CELL_PAIRS:
+            members, at = np.unique(np.concatenate((home[rows], guest[columns])), return_inverse=True)
+            pivots = members[:: -(-len(members) // min(MOST_PIVOTS, math.isqrt(len(members))))]
+            shared = overlaps([sets[i] for i in members], [sets[i] for i in pivots])
+            distance = 1 - shared / (sizes[members][:, None] + sizes[pivots][None, :] - shared)
+            from_home, from_guest = distance[at[: len(rows)]], distance[at[len(rows) :]]
+            own, nearest, nearest_to_guest = from_home.argmin(axis=1), from_home.min(axis=1), from_guest.min(axis=1)
+            cells = [(rows[nearest > FAR], columns[nearest_to_guest > FAR - radius])]
+            for k in range(len(pivots)):
+                inside = (own == k) & (nearest <= FAR)
+                reach = nearest[inside].max(initial=0)
+                cells.append((rows[inside], columns[from_guest[:, k] <= np.minimum(nearest_to_guest + 2 * radius, reach + radius)]))
+            if sum(len(r) * len(c) for r, c in cells) <= 0.8 * len(rows) * len(columns):
+                waiting += [(r, c) for r, c in cells if len(r) and len(c)]
+                continue
+        shared = overlaps([sets[i] for i in home[rows]], [sets[i] for i in guest[columns]])
+        linked[np.ix_(rows, columns)] = 100 * shared >= percent * (sizes[home[rows]][:, None] + sizes[guest[columns]][None, :] - shared)
+    return linked
+
+
 def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
     def join(block: pa.Table) -> pa.Table:
         nodes = block.column("node").to_numpy()
@@ -300,8 +342,7 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
         if not len(home) or not len(guest):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         sets = [values[at[i] : at[i + 1]] for i in range(len(nodes))]
-        shared = overlaps([sets[i] for i in home], [sets[i] for i in guest])
-        close = 100 * shared >= percent * (sizes[home][:, None] + sizes[guest][None, :] - shared)
+        close = close_pairs(sets, home, guest, percent)
         left, right, top = nodes[home].copy(), nodes[guest].copy(), np.iinfo(np.int64).max
         while True:
             new_left = np.minimum(left, np.where(close, right[None, :], top).min(axis=1))

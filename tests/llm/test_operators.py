@@ -266,3 +266,41 @@ def test_every_source_comes_near_its_target(spark, tmp_path):
         assert abs(sum(r.taken for r in own) - target) <= 60
         assert {r.taken // r.size for r in own} <= {int(target / own[0].source_size), int(target / own[0].source_size) + 1}
     assert found == mixing.mixture_sizes(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<pre><code>def f():\n    return 1</code><br>end<b hidden>no</b></pre>", "def f():\n    return 1\nend"),
+        ("<p>Pick <select><option>red<option>blue</select><textarea>a\n  b</textarea><svg><title>no</title><text>label</text></svg>", "Pick\nred\nblue\na\n  b\nlabel"),
+        ("<div style='visibility: hidden'>no<p style='visibility:visible'>yes</p><i>no</i></div>", "yes"),
+        ("<div style='display:none'>no<p style='visibility:visible'>no</p></div>yes", "yes"),
+        ("<ol start=3><li>c<li value=7>g<li>h</ol>", "3. c\n7. g\n8. h"),
+        ("<table><tr><th colspan=2>wide heading<th>z<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>", "wide heading  z\na  b          c\n   d          e"),
+        ("<table><tr><td colspan=99999999999>all<tr><td rowspan=0>a<td>b<tr><td>c</table>", "all\na  b\n   c"),
+    ],
+)
+def test_layout_of_spans_numbers_and_kept_spaces(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_pivots_find_every_link_with_fewer_comparisons(percent, monkeypatch):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for _ in range(40):  # groups of near copies, some of which share a passage
+        base = np.concatenate((rng.integers(0, 2**60, 150), np.arange(20) * rng.integers(0, 2)))
+        sets += [np.unique(np.concatenate((base[rng.random(len(base)) > 0.08 * rng.random()], rng.integers(0, 2**60, rng.integers(0, 9))))).astype(np.uint64) for _ in range(rng.integers(1, 12))]
+    places = np.arange(len(sets))
+    home, guest = places[places % 3 > 0], places[places % 5 > 0]
+    want = np.array([[100 * len(np.intersect1d(sets[i], sets[j])) >= percent * len(np.union1d(sets[i], sets[j])) for j in guest] for i in home])
+    compared, plain = [], similarity.overlaps
+    monkeypatch.setattr(similarity, "overlaps", lambda a, b: compared.append(len(a) * len(b)) or plain(a, b))
+    assert (similarity.close_pairs(sets, home, guest, percent) == want).all() and want.sum() > len(home)
+    assert sum(compared) < len(home) * len(guest) / 2
+
+
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    text = " ".join(f"sana{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "fi"), (2, text, "en-GB"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality_rules.judged(docs, language="lang").collect()} == {1: True, 2: False, 3: False}
