@@ -59,7 +59,7 @@ MOST_NESTED = 200
 """Deeper elements join the one at this depth, so that layout never recurses without end."""
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
@@ -69,7 +69,9 @@ class Element:
 
     @property
     def visible(self) -> bool:
-        return self.tag not in UNSEEN and "hidden" not in self.attributes and not _NO_DISPLAY.search(self.attributes.get("style") or "")
+        if self.tag in UNSEEN:
+            return False
+        return not self.attributes or not ("hidden" in self.attributes or _NO_DISPLAY.search(self.attributes.get("style") or ""))
 
     def number(self, attribute: str, default: int) -> int:
         found = _WHOLE_NUMBER.match(self.attributes.get(attribute) or "")
@@ -94,7 +96,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def _add(self, element: Element) -> None:
-        own = _VISIBILITY.findall(element.attributes.get("style") or "")
+        style = element.attributes.get("style")
+        own = _VISIBILITY.findall(style) if style else None
         element.shown = own[-1].lower() == "visible" if own else self.open[-1].shown
         self.open[-1].children.append(element)
         if element.tag not in VOID and len(self.open) < MOST_NESTED:
