@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.functions.references import patient_key
+from carespark.operators.joins import small_side
 from carespark.operators.ordering import numbered_within
-from carespark.operators.reverse import rows_of_known_patients
 from carespark.schemas import RESOURCE_TABLES
+from carespark.session import staged
 from carespark.sources.tables import read_table
 
 # Resource types of a record after its Patient, in their order, with the field that names the patient.
@@ -26,16 +27,28 @@ def record_bundles(patients: DataFrame, linked: dict[str, DataFrame], page_size:
     """The record of each patient in pages of at most ``page_size`` resources.
 
     The Patient comes first, then the resources that name it, by type and id.
-    Fields that are NULL are left out, and decimals keep all their digits.  No
-    task holds more of a patient than its share of rows and single pages.
+    Fields that are NULL are left out, and decimals keep all their digits.  A
+    record that fits one page is put in order there, so its resources move
+    once.  Longer ones are numbered first; no task holds more of such a patient
+    than its share of rows and single pages.
     """
     children = None
     for rtype, link in LINKED_TYPES.items():
         rows = _documents(linked[rtype], rtype, patient_key(F.col(f"{link}.reference")))
         children = rows if children is None else children.unionByName(rows)
-    record = _documents(patients, "Patient", F.col("id")).unionByName(rows_of_known_patients(children, patients))
-    pages = numbered_within(record, ["patient_id"], ["place", "id"]).withColumn("page", (F.floor((F.col("number") - 1) / page_size) + 1).cast("int"))
-    entries = F.sort_array(F.collect_list(F.struct("number", "resource")))
+    record = _documents(patients, "Patient", F.col("id")).unionByName(children.where(F.col("patient_id").isNotNull()))
+    sizes = record.groupBy("patient_id").agg(F.count("*").alias("resources"), F.bool_or(F.col("place") == 0).alias("known"))
+    others = staged(sizes.where(~F.col("known") | (F.col("resources") > page_size)), "record-sizes")
+    long = small_side(others.where("known").select("patient_id"))
+    single = record.join(small_side(others.select("patient_id")), "patient_id", "left_anti").withColumn("page", F.lit(1)).repartition("patient_id")
+    numbered = numbered_within(record.join(long, "patient_id", "left_semi"), ["patient_id"], ["place", "id"])
+    several = numbered.withColumn("page", (F.floor((F.col("number") - 1) / page_size) + 1).cast("int"))
+    return _bundles(single, ["place", "id"]).unionByName(_bundles(several, ["number"]))
+
+
+def _bundles(pages: DataFrame, order: list[str]) -> DataFrame:
+    """One Bundle document for each page of a patient."""
+    entries = F.sort_array(F.collect_list(F.struct(*order, "resource")))
     entry = F.array_join(F.transform("entries", lambda e: F.concat(F.lit('{"resource":'), e["resource"], F.lit("}"))), ",")
     return pages.groupBy("patient_id", "page").agg(entries.alias("entries")).select(
         "patient_id", "page", F.size("entries").alias("resources"),

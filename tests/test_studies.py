@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carespark.operators.ordering import numbered_within, with_latest
+from carespark.plans import records
 from carespark.plans.ingest import run_schema
 from carespark.plans.questionnaires import form_problems
 from carespark.plans.records import LINKED_TYPES, record_bundles
@@ -80,6 +81,17 @@ def test_records_are_divided_into_pages_that_keep_every_digit(spark):
     assert entries[5]["valueQuantity"] == {"value": Decimal(value)}
 
 
+def test_only_records_of_several_pages_are_numbered(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(records, "numbered_within", lambda rows, *a: numbered.append(rows) or numbered_within(rows, *a))
+    patients = resources(spark, "Patient", [{"id": "long"}, {"id": "full"}, {"id": "alone"}])
+    conditions = resources(spark, "Condition", [{"id": f"{p}{k}", "subject": {"reference": f"Patient/{p}"}} for p, n in (("long", 3), ("full", 2)) for k in range(n)])
+    linked = {t: resources(spark, t, []) for t in LINKED_TYPES} | {"Condition": conditions}
+    got = {(r.patient_id, r.page): r.resources for r in record_bundles(patients, linked, page_size=3).collect()}
+    assert got == {("long", 1): 3, ("long", 2): 1, ("full", 1): 3, ("alone", 1): 1}
+    assert {r.patient_id for rows in numbered for r in rows.collect()} == {"long"}
+
+
 def test_answers_are_checked_against_their_form(spark):
     forms = resources(spark, "Questionnaire", [
         {"id": "1", "url": "u", "item": [{"linkId": "a", "type": "group", "item": [{"linkId": "b", "type": "boolean"}, {"linkId": "c", "type": "date"}]}]},
