@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from carespark.llm.tables import VECTOR_SCHEMA, components, stored, summed, vector_rows
+from carespark.llm.tables import VECTOR_SCHEMA, components, shuffled, stored, summed, vector_rows
 from carespark.llm.text import Words, gram_hashes, mixed, slices, with_text_columns
 
 COUNT_SLOTS = 1 << 20
@@ -180,7 +180,7 @@ def _regions(marks: DataFrame, signatures: DataFrame) -> DataFrame:
     tied = components(marks.withColumn("low", F.min("node").over(W.partitionBy("mark"))).select(F.col("node").alias("a"), F.col("low").alias("b")))
     members = tied.select("node", F.col("root").alias("region")).unionByName(tied.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct())
     sizes = signatures.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
-    sized = stored(members.join(sizes, "node"), "members")
+    sized = stored(members.join(shuffled(sizes), "node"), "members")
     return stored(sized.join(sized.groupBy("region").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("total")), "region"), "regions")
 
 
@@ -190,10 +190,9 @@ def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
     A bitmap of fixed size keeps most other texts out of the shuffle.
     """
     slot = F.pmod("node", F.lit(_FILTER_BITS))
-    rows = regions.groupBy(F.shiftrightunsigned(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {_FILTER_BITS}) & 63 as int))")).alias("bits")).collect()
+    rows = regions.groupBy(F.shiftrightunsigned(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {_FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
-    if rows:
-        bitmap[[r["at"] for r in rows]] = [r.bits for r in rows]
+    bitmap[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     wanted = documents.sparkSession.sparkContext.broadcast(bitmap)
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +208,7 @@ def _sets_of(documents: DataFrame, regions: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
     found = documents.select("text").mapInArrow(some, "node long, shingles array<long>")
-    return found.join(regions, "node").dropDuplicates(["node"])
+    return found.join(shuffled(regions), "node").dropDuplicates(["node"])
 
 
 def _blocks(documents: DataFrame, regions: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
@@ -234,10 +233,10 @@ def _blocks(documents: DataFrame, regions: DataFrame, words: int, percent: int,
         before = left
         regions = _regions(_marks_within(large, percent, common), large)
         sets = large.select("node", "shingles")
-        blocks = blocks.unionByName(whole(sets.join(regions.where(small), "node")))
+        blocks = blocks.unionByName(whole(sets.join(shuffled(regions.where(small)), "node")))
         rest = regions.where(f"not ({small})")
         left = amount(rest)
-        large = stored(sets.join(rest, "node"), "large-regions")
+        large = stored(sets.join(shuffled(rest), "node"), "large-regions")
         if 10 * left > 9 * before:
             return blocks.unionByName(_cells(large, 1 - percent / 100))
     return blocks
@@ -369,11 +368,11 @@ def linked_documents(documents: DataFrame, words: int = 5, percent: int = 80, ke
     regions = _regions(_marks(texts, words, percent, common), signatures)
     links = _blocks(texts, regions, words, percent, common).groupBy("region", "cell", "home_block", "guest_block").applyInArrow(_linked(percent), "a long, b long")
     roots = components(links)
-    ids = signatures.where("node is not null").groupBy("node").agg(F.min(key).alias("id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ids = signatures.where("node is not null").groupBy("node").agg(F.min(key).alias("id")).join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = stored(ids, "ids")
     several = ids.join(roots.select("root").distinct(), "root", "left_semi").groupBy("root").agg(F.min("id").alias("least"))
     named = ids.join(several, "root", "left").select("node", "root", F.coalesce("least", "id").alias("component_id"))
-    return signatures.join(named, "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node", "root")
+    return signatures.join(shuffled(named), "node", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), "node", "root")
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

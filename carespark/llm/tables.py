@@ -22,6 +22,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Keep a side of a join that grows with the collection out of the driver's memory.
+
+    Spark would broadcast it while it is below a limit, and many such joins
+    run at the same time.
+    """
+    return side.hint("shuffle_merge")
+
+
 VECTOR_CHUNK = 1 << 12
 VECTOR_SCHEMA = "chunk int, amounts array<double>"
 
@@ -53,8 +62,9 @@ def summed(vectors: DataFrame, size: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([row], pa.list_(pa.float64()))], ["chunk", "amounts"])
 
     out = np.zeros(-(-size // VECTOR_CHUNK) * VECTOR_CHUNK)
-    for row in vectors.repartition("chunk").mapInArrow(add, VECTOR_SCHEMA).collect():
-        out[row.chunk * VECTOR_CHUNK : (row.chunk + 1) * VECTOR_CHUNK] = row.amounts
+    for part in vectors.repartition("chunk").mapInArrow(add, VECTOR_SCHEMA).toArrow().to_batches():
+        rows = part.column("amounts").flatten().to_numpy().reshape(-1, VECTOR_CHUNK)
+        out.reshape(-1, VECTOR_CHUNK)[part.column("chunk").to_numpy()] = rows
     return out[:size]
 
 
@@ -66,13 +76,13 @@ def _lowest(edges: DataFrame) -> DataFrame:
 def _larger_to_lowest(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of every node to the smallest one around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+    return both.join(shuffled(_lowest(both)), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
 
 
 def _smaller_to_lowest(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest one."""
     low = _lowest(edges)
-    others = edges.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    others = edges.join(shuffled(low), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return others.unionByName(low.withColumnRenamed("low", "b")).distinct()
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carespark.llm import decontamination, html_text, language_model, mixing, personal_data, quality_rules, recurrent, resampling, secrets, similarity, toxicity
+from carespark.llm import decontamination, html_text, language_model, mixing, personal_data, quality_rules, recurrent, resampling, secrets, similarity, tables, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, node string"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -64,6 +64,13 @@ def test_similarity_matches_brute_force(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_growing_sides_are_not_broadcast(spark):
+    edges = spark.createDataFrame([(k + 1, k) for k in range(5)], "a long, b long")
+    for step in (tables._larger_to_lowest, tables._smaller_to_lowest):
+        plan = step(edges)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_repeated_rows_leave_one(spark):
     docs = table(spark, ODD)
     kept = similarity.one_of_each_group(docs.unionByName(docs), 5, 80).collect()
