@@ -24,8 +24,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,9 @@ WORK = 64
 LONG_TEXT = 400_000
 """From this many characters on, a text could hold more white space than the faster encoder's stack does."""
 
+LINKS_AT_ONCE = 200_000
+"""Links whose counts are looked up together; one text with more is looked up by itself."""
+
 # How the byte-level vocabulary cuts a text into words before it joins bytes.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -77,8 +80,14 @@ class ByteEncoder:
         for token, number in ranks.items():
             self.tokens[number] = token
         self.fast = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.slow = Tokenizer.from_file(path)
-        self.slow.encode_special_tokens = True
+        self.path = path
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        """Read only when a very long text comes."""
+        slow = Tokenizer.from_file(self.path)
+        slow.encode_special_tokens = True
+        return slow
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.fast.encode_ordinary(t) if len(t) < LONG_TEXT else self.slow.encode(t, add_special_tokens=False).ids for t in texts]
@@ -228,6 +237,17 @@ class LinkCounts:
         return self.counts[at], self.best[at]
 
 
+def link_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with a bounded number of links, so that memory does not follow the length of texts."""
+    ends = np.cumsum(batch.column("linked_a").value_lengths().to_numpy(zero_copy_only=False))
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + LINKS_AT_ONCE, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def with_link_counts(texts: DataFrame) -> DataFrame:
     """Add ``n_groups``, ``n_best`` and ``count_sum`` to aligned texts, and drop their links.
 
@@ -244,7 +264,7 @@ def with_link_counts(texts: DataFrame) -> DataFrame:
         schema = schema.add(name, "long")
 
     def add(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in link_parts(whole)):
             links = batch.column("linked_a")
             counts, best = shared.value.of(links.flatten().to_numpy(), batch.column("linked_b").flatten().to_numpy())
             ends = np.append(0, np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False)))

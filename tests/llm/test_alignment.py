@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -89,3 +90,11 @@ def test_both_byte_encoders_agree():
         text = "".join(chr(dice.choice(dice.choice(kinds))) for _ in range(dice.randrange(1, 30)))
         assert encoder.encode([text])[0] == encoder.slow.encode(text, add_special_tokens=False).ids
     assert len(encoder.encode([" " * (1 << 21)])[0]) > 0
+
+
+def test_links_are_looked_up_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(alignment, "LINKS_AT_ONCE", 5)
+    lengths = [2, 3, 0, 9, 1, 4, 1]
+    batch = pa.RecordBatch.from_arrays([pa.array([[0] * n for n in lengths], pa.list_(pa.int32()))], ["linked_a"])
+    assert [p.column(0).value_lengths().to_pylist() for p in alignment.link_parts(batch)] == [[2, 3, 0], [9], [1, 4], [1]]
+    assert not list(alignment.link_parts(batch.slice(0, 0)))
