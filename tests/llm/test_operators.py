@@ -67,7 +67,9 @@ def test_similarity_matches_brute_force(spark):
 def test_growing_sides_are_not_broadcast(spark):
     edges = spark.createDataFrame([(k + 1, k) for k in range(5)], "a long, b long")
     for step in (tables._larger_to_lowest, tables._smaller_to_lowest):
-        plan = step(edges)._jdf.queryExecution().executedPlan().toString()
+        tied = step(edges)
+        tied.collect()  # joins are chosen anew while the plan runs
+        plan = tied._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
