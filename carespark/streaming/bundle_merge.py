@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carespark.functions.documents import with_parsed
 from carespark.plans.ingest import merge_into_tables, save_risk_view
 from carespark.plans.risk import VIEW_COLUMNS, score
+from carespark.session import staged
 from carespark.sources import bundles as bd
 from carespark.sources.ndjson import parse_instant
 from carespark.streaming.jobs import run_append
@@ -43,19 +44,23 @@ def winning_versions(streamed: DataFrame, resource_type: str, current: DataFrame
     """The newest streamed version of each resource, unless the table's own is newer.
 
     A resource with very many versions is reduced within each task first.
+    What has streamed in is small beside the table.  It is saved, so that joins
+    know its size and need not move the table's rows.
     """
     resource = F.col(resource_type)
     rank = F.struct(parse_instant(resource.getField("meta").getField("lastUpdated")).alias("instant"), "modified", "path", "entry")
-    newest = (
+    best = (
         streamed.where(F.col("resource_type") == resource_type)
         .groupBy(resource.getField("id").alias("id"))
         .agg(F.max(F.struct(rank.alias("rank"), resource.alias("resource"))).alias("best"))
     )
-    if current is not None:
-        own = current.select(F.col("id").alias("_id"), parse_instant(F.col("meta.lastUpdated")).alias("_instant")).where("_instant is not null")
-        instant = F.col("best.rank.instant")
-        newest = newest.join(own, (newest.id == own._id) & (instant.isNull() | (own._instant > instant)), "left_anti")
-    return newest.select("best.resource.*")
+    newest = staged(best.select("id", "best.rank.instant", "best.resource"), "merge")
+    if current is None:
+        return newest.select("resource.*")
+    touched = current.select("id", "meta.lastUpdated").join(newest.select("id"), "id", "left_semi")
+    own = touched.select(F.col("id").alias("_id"), parse_instant(F.col("lastUpdated")).alias("_instant")).where("_instant is not null")
+    newer = (newest.id == own._id) & (newest.instant.isNull() | (own._instant > newest.instant))
+    return staged(newest.join(own, newer, "left_anti").select("resource.*"), "merge")
 
 
 def merge_streamed(spark: SparkSession, streamed: DataFrame, base: dict[str, DataFrame], schema: str, lake_root: str) -> None:

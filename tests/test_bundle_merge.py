@@ -7,11 +7,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from carespark.operators.merge import merge_by_id
 from carespark.plans.ingest import run_schema
 from carespark.schemas import RESOURCE_TABLES, resource_schema
 from carespark.sources import bundles as bd
 from carespark.sources.ndjson import decode
-from carespark.streaming.bundle_merge import STREAMED_TYPES, merge_streamed, typed_resources, unreadable_documents
+from carespark.streaming.bundle_merge import STREAMED_TYPES, merge_streamed, typed_resources, unreadable_documents, winning_versions
 from carespark.streaming.jobs import run_append
 from tests.conftest import data_dir
 
@@ -58,6 +59,21 @@ def test_versions_compete_the_same_way_in_any_order(spark, tmp_path):
         assert [r.path for r in unreadable_documents(streamed).collect()] == ["broken.json"]
 
 
+def test_few_streamed_resources_are_merged_without_moving_the_table(spark, tmp_path):
+    lines = spark.range(20_000).select(F.format_string('{"id": "made-up-%d", "meta": {"lastUpdated": "2024-01-01"}}', "id").alias("value"))
+    decode(lines, "Patient").write.parquet(str(tmp_path / "patients"))
+    current = spark.read.schema(resource_schema("Patient")).parquet(str(tmp_path / "patients"))
+    streamed = typed_resources(spark.createDataFrame([document(1, patient("made-up-7", "2024-02-01", "wins"), patient("made-up-8", "2023-01-01", "older"))], DOCUMENTS))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        merged = merge_by_id(current, winning_versions(streamed, "Patient", current))
+        assert merged.count() == 20_000 and [r.id for r in merged.where("gender is not null").collect()] == ["made-up-7"]
+        assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_typed_resources_equal_those_of_exported_lines(spark):
     documents = spark.read.parquet(f"{data_dir('sf0.01')}/bundle_files.parquet")
     entries = bd.bundle_entries(documents, keep=["path"])
